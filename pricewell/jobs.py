@@ -11,16 +11,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewell.operators import explore, fill, landed, lookup
 from pricewell.plans import recommend as rec
 from pricewell.plans.ingest import failed_batches as _failed_batches
 from pricewell.plans.transform import forward_fill_prices as _forward_fill_prices
-from pricewell.schema import KEY, VALUES
+from pricewell.schema import VALUES
 from pricewell.sources.store import TableStore
 from pricewell.sources.tables import read_table, table_exists
 from pricewell.workspace import new_workspace
+from pricewell.plans import audit as _audit
+from pricewell.plans import backfill as _backfill
+from pricewell.plans import merges as _merges
+from pricewell.plans.ingest import ingest_landed as _ingest_landed
+from pricewell.plans.transform import incremental_refresh as _incremental_refresh
+from pricewell.schema import PRICE_SCHEMA
+from pricewell.sources.store import import_table
 
 FIVE_YEARS_AS_OF = dt.date(2026, 12, 31)
 
@@ -184,3 +190,100 @@ def ingest_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_distribution_daily(spark: SparkSession, folder: str) -> DataFrame:
     answers = rec.recommend(_requests(spark, folder), _bars(spark, folder))
     return rec.prediction_distribution_daily(answers)
+
+
+# -- jobs that write the stored price table ----------------------------------
+STORED = "stored_prices"
+CLEAN = "clean_prices"
+
+
+def _store_with_prices(spark: SparkSession, folder: str, label: str, warehouse: str | None) -> TableStore:
+    """A store holding the folder's price table (imported once)."""
+    store = TableStore(spark, warehouse or new_workspace(spark, label))
+    import_table(store, STORED, _bars(spark, folder))
+    return store
+
+
+def ingest_landed_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Validate downloads and insert new keys into the stored table; returns the per-download summary."""
+    store = _store_with_prices(spark, folder, "ingest", warehouse)
+    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id="ingest", table=STORED)
+    return summary
+
+
+def resume_ingest_after_stop(spark: SparkSession, folder: str, warehouse: str | None = None, chunks_per_call: int = 3) -> DataFrame:
+    """Run the ingest in slices of ``chunks_per_call`` fetch months, each call resuming the last; returns the table."""
+    store = _store_with_prices(spark, folder, "resume", warehouse)
+    landed_df = _landed(spark, folder)
+    finished = False
+    while not finished:
+        _, finished = _ingest_landed(spark, landed_df, store, run_id="resume", table=STORED, max_chunks=chunks_per_call)
+    return store.read(STORED, PRICE_SCHEMA)
+
+
+def insert_if_absent(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Insert the first valid landed row of each new key; returns the table after."""
+    store = _store_with_prices(spark, folder, "insert", warehouse)
+    return _merges.insert_good_rows(_landed(spark, folder), store, run_id="insert", table=STORED)
+
+
+def upsert_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the last valid landed row of each key; returns the table after."""
+    store = _store_with_prices(spark, folder, "upsert", warehouse)
+    return _merges.upsert_good_rows(_landed(spark, folder), store, table=STORED)
+
+
+def seed_price_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Seed the price table with the three seed bars where their keys are missing; returns the table."""
+    store = _store_with_prices(spark, folder, "seed", warehouse)
+    return _merges.seed_prices(spark, store, table=STORED)
+
+
+def quarantine_bad_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine rule-breaking landed rows and insert the rest; returns the quarantine table."""
+    store = _store_with_prices(spark, folder, "quarantine", warehouse)
+    return _merges.quarantine_then_insert(
+        _landed(spark, folder), store, run_id="quarantine", quarantine_dir=f"{store.root}/quarantined_bars", table=STORED
+    )
+
+
+def restated_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return _merges.restated_bars(_landed(spark, folder), _bars(spark, folder))
+
+
+def stale_tickers(spark: SparkSession, folder: str, as_of: dt.date = FIVE_YEARS_AS_OF, max_age_days: int = 5) -> DataFrame:
+    return _merges.stale_tickers(_landed(spark, folder), _bars(spark, folder), as_of, max_age_days)
+
+
+def load_bars(spark: SparkSession, folder: str, as_of: dt.date = FIVE_YEARS_AS_OF) -> DataFrame:
+    return _backfill.load_bars(_landed(spark, folder), _requests(spark, folder), as_of)
+
+
+def backfill_five_years(spark: SparkSession, folder: str, warehouse: str | None = None, as_of: dt.date = FIVE_YEARS_AS_OF) -> DataFrame:
+    """Ingest five years of landed bars for every ticker requested for ingest; returns the summary."""
+    store = _store_with_prices(spark, folder, "backfill", warehouse)
+    return _backfill.backfill(spark, _landed(spark, folder), _requests(spark, folder), store, "backfill", as_of, STORED)
+
+
+def incremental_refresh_clean(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Fill the clean table, ingest new landed bars, refill only changed tickers; returns the clean table."""
+    store = _store_with_prices(spark, folder, "refresh", warehouse)
+    _forward_fill_prices(spark, store.read(STORED, PRICE_SCHEMA), store, run_id="initial-fill", table=CLEAN)
+    _incremental_refresh(spark, _landed(spark, folder), store, run_id="daily", raw_table=STORED, clean_table=CLEAN)
+    return store.read(CLEAN, PRICE_SCHEMA)
+
+
+def audit_recommendations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append one api audit record per recommendation request; returns the records written."""
+    root = warehouse or new_workspace(spark, "audit")
+    answers = rec.recommend(_requests(spark, folder), _bars(spark, folder))
+    out = _audit.append_audit(_audit.recommendation_audit(answers), f"{root}/audit", "recommendations")
+    return _audit.read_audit(spark, out, _audit.T.StructField("seq", _audit.T.LongType()))
+
+
+def audit_ingest_batches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest the landed downloads and append one ingestion audit record per download; returns the records."""
+    store = _store_with_prices(spark, folder, "audit-ingest", warehouse)
+    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id="ingest", table=STORED)
+    out = _audit.append_audit(_audit.ingest_audit(summary), f"{store.root}/audit", "ingest")
+    return _audit.read_audit(spark, out, _audit.T.StructField("batch_id", _audit.T.LongType()))

@@ -133,3 +133,14 @@ class TableStore:
         gen_dir = self._gen_dir(name, gen)
         df.write.mode("overwrite").parquet(f"{gen_dir}/seg={segment}")
         self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
+
+
+def import_table(store: TableStore, name: str, df: DataFrame) -> bool:
+    """Bring an existing table (for example a plain Parquet price table) into the store once.
+
+    Returns True when it was imported, False when the store already had it.
+    """
+    if store.exists(name):
+        return False
+    store.replace(name, df)
+    return True
