@@ -27,6 +27,12 @@ from pricewell.plans.ingest import ingest_landed as _ingest_landed
 from pricewell.plans.transform import incremental_refresh as _incremental_refresh
 from pricewell.schema import PRICE_SCHEMA
 from pricewell.sources.store import import_table
+from pricewell.operators import features as _features
+from pricewell.operators import logstats as _logstats
+from pricewell.operators import requests as _req_stats
+from pricewell.plans import payloads as _payload_plan
+from pricewell.sources import logs as _log_src
+from pricewell.sources import payloads as _payload_src
 
 FIVE_YEARS_AS_OF = dt.date(2026, 12, 31)
 
@@ -287,3 +293,110 @@ def audit_ingest_batches(spark: SparkSession, folder: str, warehouse: str | None
     summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id="ingest", table=STORED)
     out = _audit.append_audit(_audit.ingest_audit(summary), f"{store.root}/audit", "ingest")
     return _audit.read_audit(spark, out, _audit.T.StructField("batch_id", _audit.T.LongType()))
+
+
+# -- payloads, logs and analytics --------------------------------------------
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "price_payloads")
+
+
+def _logs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "service_logs")
+
+
+def _releases(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "model_releases")
+
+
+def parse_daily_payload(spark: SparkSession, folder: str) -> DataFrame:
+    return _payload_src.parse_daily_payload(_payloads(spark, folder)).drop("fetched_at")
+
+
+def payload_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return _payload_src.payload_parse_failures(_payloads(spark, folder))
+
+
+def ingest_price_payloads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Decode payloads, validate each as a batch and insert new keys; returns the per-payload report."""
+    store = _store_with_prices(spark, folder, "payloads", warehouse)
+    return _payload_plan.ingest_payloads(spark, _payloads(spark, folder), store, run_id="payloads", table=STORED)
+
+
+def parse_service_logs(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the parsed audit table and the quarantine of unparsed lines; returns the parsed table."""
+    root = warehouse or new_workspace(spark, "logs")
+    out, quarantine = f"{root}/audit_lines", f"{root}/quarantined_lines"
+    _log_src.write_parsed_logs(_logs(spark, folder), out, quarantine)
+    return spark.read.parquet(out)
+
+
+def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _logstats.latency_percentiles(_log_src.parse_service_logs(_logs(spark, folder)))
+
+
+def error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return _logstats.error_rates(_logs(spark, folder))
+
+
+def request_traces(spark: SparkSession, folder: str) -> DataFrame:
+    return _logstats.request_traces(_log_src.parse_service_logs(_logs(spark, folder)))
+
+
+def model_served_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    return _logstats.model_served_per_request(_log_src.parse_service_logs(_logs(spark, folder)))
+
+
+def active_model_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    reqs = rec.on_path(_requests(spark, folder), rec.RECOMMENDATION, rec.PREDICT).select("seq", "received_at")
+    return _req_stats.active_model_at(reqs, _releases(spark, folder))
+
+
+def approx_distinct_tickers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return _req_stats.approx_distinct_tickers_per_day(_requests(spark, folder))
+
+
+def top_requested_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    reqs = rec.on_path(_requests(spark, folder), rec.RECOMMENDATION, rec.PREDICT)
+    return _req_stats.top_requested_tickers(reqs)
+
+
+def _known_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    reqs = rec.on_path(_requests(spark, folder), rec.RECOMMENDATION)
+    return lookup.known_tickers(reqs, _bars(spark, folder))
+
+
+def request_data_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _req_stats.request_data_window(_known_recommendations(spark, folder), _bars(spark, folder))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    bars = _bars(spark, folder)
+    feats = _features.rolling_features(bars)
+    return _req_stats.point_in_time_features(_known_recommendations(spark, folder), bars, feats)
+
+
+def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return _features.daily_returns(_bars(spark, folder))
+
+
+def rolling_features(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the feature table; returns it read back."""
+    out = f"{warehouse or new_workspace(spark, 'features')}/features"
+    _features.rolling_features(_bars(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ma_crossover_signal(spark: SparkSession, folder: str) -> DataFrame:
+    return _features.ma_crossover_signal(_bars(spark, folder))
+
+
+def backtest_ma_crossover(spark: SparkSession, folder: str) -> DataFrame:
+    return _features.backtest_ma_crossover(_bars(spark, folder))
+
+
+def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return _features.return_quantiles(_bars(spark, folder))
+
+
+def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
+    return _features.feature_drift_psi(_features.rolling_features(_bars(spark, folder)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewell.operators.ranking import global_rank
+
 
 def distinct_tickers(bars: DataFrame) -> DataFrame:
     """Distinct tickers, compared exactly; their number is the row count."""
@@ -20,19 +22,8 @@ def sorted_tickers(bars: DataFrame) -> DataFrame:
     partition, and shifted by the sizes of the partitions before them; that
     offset table has one row per partition, so broadcasting it is safe.
     """
-    distinct = distinct_tickers(bars)
-    ordered = distinct.repartitionByRange("ticker").sortWithinPartitions("ticker")
-    with_part = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos_in_part", F.row_number().over(Window.partitionBy("_part").orderBy("ticker"))
-    )
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    return with_part.join(F.broadcast(offsets), "_part").select(
-        "ticker", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos_in_part")).cast("int").alias("position")
-    )
+    ranked = global_rank(distinct_tickers(bars), ["ticker"], name="position")
+    return ranked.select("ticker", F.col("position").cast("int").alias("position"))
 
 
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
