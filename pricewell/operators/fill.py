@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from pricewell.schema import VALUES
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+def one_day():
+    """A one-day calendar step for ``sequence`` over dates."""
+    return F.expr("INTERVAL 1 DAY")
 
 
 def _by_ticker(ticker: str = "ticker", date: str = "date"):
@@ -44,7 +46,7 @@ def forward_fill(bars: DataFrame, ticker: str = "ticker", date: str = "date", va
     end = F.greatest(F.col(date), F.coalesce(F.date_sub("_next", 1), F.col(date)))
     return spans.select(
         ticker,
-        F.explode(F.sequence(F.col(date), end, ONE_DAY)).alias(date),
+        F.explode(F.sequence(F.col(date), end, one_day())).alias(date),
         *values,
     )
 
@@ -57,7 +59,7 @@ def ticker_date_bounds(bars: DataFrame) -> DataFrame:
 def daily_calendar(bars: DataFrame) -> DataFrame:
     """One row per ticker and calendar day between its first and last date, inclusive."""
     return ticker_date_bounds(bars).select(
-        "ticker", F.explode(F.sequence("first_date", "last_date", ONE_DAY)).alias("date")
+        "ticker", F.explode(F.sequence("first_date", "last_date", one_day())).alias("date")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewell.functions.tickers import normalize_ticker
 from pricewell.functions.values import utc_date
-from pricewell.operators.fill import ONE_DAY
+from pricewell.operators.fill import one_day
 from pricewell.operators.features import FEATURES
 
 ACTIVATING = ["activate", "rollback"]
@@ -49,7 +49,7 @@ def active_model_at(requests: DataFrame, releases: DataFrame, ts: str = "receive
         "valid_from",
         "valid_to",
         "active_version",
-        F.explode(F.sequence(utc_date("valid_from"), F.greatest(utc_date("valid_from"), open_end), ONE_DAY)).alias("_day"),
+        F.explode(F.sequence(utc_date("valid_from"), F.greatest(utc_date("valid_from"), open_end), one_day())).alias("_day"),
     )
     reqs = requests.withColumn("_day", utc_date(ts))
     cond = (
@@ -92,7 +92,7 @@ def bar_in_force(bars: DataFrame) -> DataFrame:
     end = F.greatest(F.col("date"), F.coalesce(F.date_sub("_next", 1), F.col("date")))
     return numbered.select(
         "ticker",
-        F.explode(F.sequence(F.col("date"), end, ONE_DAY)).alias("day"),
+        F.explode(F.sequence(F.col("date"), end, one_day())).alias("day"),
         F.col("date").alias("bar_date"),
         "bars_so_far",
     )
