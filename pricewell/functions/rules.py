@@ -25,15 +25,22 @@ NOT_NULL_RULES = ["ticker_null", "date_null"] + [f"{c}_null" for c in VALUES]
 OHLCV_RULES = [r for c in VALUES for r in (f"{c}_out_of_range", f"{c}_not_positive")] + ["high_below_low"]
 
 
-def _named(flags: list[tuple[str, Column]]) -> Column:
-    return F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]))
+def named_flags(flags: list[tuple[str, Column]]) -> Column:
+    """Array of the names whose flag is true, in order.
+
+    Built as a concatenation of conditional one-element arrays rather than
+    with a lambda (``filter``/``array_compact``), which would take the whole
+    projection out of whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(flag, F.array(F.lit(name))).otherwise(empty) for name, flag in flags])
 
 
 def not_null_violations(ticker: str = "ticker", bar_time: str = "bar_time") -> Column:
     """Names of broken not-null rules of a landed row (NaN counts as missing)."""
     flags = [("ticker_null", is_blank(ticker)), ("date_null", F.col(bar_time).isNull())]
     flags += [(f"{c}_null", is_missing(c)) for c in VALUES]
-    return _named(flags)
+    return named_flags(flags)
 
 
 def coerced_values() -> dict[str, Column]:
@@ -51,7 +58,7 @@ def ohlcv_violations(coerced: dict[str, Column] | None = None) -> Column:
         flags.append((f"{c}_out_of_range", out_of_range(c, coerced[c])))
         flags.append((f"{c}_not_positive", coerced[c] <= 0))
     flags.append(("high_below_low", coerced["high"] < coerced["low"]))
-    return _named(flags)
+    return named_flags(flags)
 
 
 def all_violations(ticker: str = "ticker", bar_time: str = "bar_time") -> Column:

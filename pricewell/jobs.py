@@ -223,7 +223,9 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, warehouse: str |
     landed_df = _landed(spark, folder)
     finished = False
     while not finished:
-        _, finished = _ingest_landed(spark, landed_df, store, run_id="resume", table=STORED, max_chunks=chunks_per_call)
+        _, finished = _ingest_landed(
+            spark, landed_df, store, run_id="resume", table=STORED, max_chunks=chunks_per_call, chunk_unit="month"
+        )
     return store.read(STORED, PRICE_SCHEMA)
 
 

@@ -142,7 +142,7 @@ def feature_drift_psi(features: DataFrame, reference_year: int = 2025, current_y
         .groupBy("feature")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "value"))), lambda s: s["value"]).alias("cuts"))
     )
-    bin_of = F.size(F.filter(F.col("cuts"), lambda c: F.col("value") > c))
+    bin_of = sum(F.when(F.col("value") > F.col("cuts")[i], F.lit(1)).otherwise(F.lit(0)) for i in range(bins - 1))
 
     def shares(df: DataFrame, label: str) -> DataFrame:
         binned = df.join(F.broadcast(cut_arr), "feature").select("feature", bin_of.alias("bin"))

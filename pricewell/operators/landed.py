@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.functions.rules import all_violations, coerced_values, not_null_violations, ohlcv_violations
+from pricewell.functions.rules import all_violations, coerced_values, named_flags, not_null_violations, ohlcv_violations
 from pricewell.functions.tickers import normalize_ticker
 from pricewell.functions.values import bar_date, out_of_range, utc_date
 from pricewell.schema import PRICES, VALUES
@@ -38,7 +38,7 @@ def conform_bars(landed: DataFrame) -> DataFrame:
 def coerce_types(landed: DataFrame) -> DataFrame:
     """Stored types with rounding; values that do not fit are null and named in ``out_of_range``."""
     coerced = coerced_values()
-    oor = F.array_compact(F.array(*[F.when(out_of_range(c, coerced[c]), F.lit(c)) for c in VALUES]))
+    oor = named_flags([(c, out_of_range(c, coerced[c])) for c in VALUES])
     return dedupe_landed_rows(landed).select(
         "batch_id", "row_no", *[coerced[c].alias(c) for c in VALUES], oor.alias("out_of_range")
     )

@@ -102,7 +102,7 @@ class TableStore:
         if exclude_prefix:
             segs = [s for s in segs if not s.startswith(exclude_prefix)]
         if gen is None or not segs:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame(self.spark.sparkContext.emptyRDD(), schema)
         paths = [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
@@ -111,15 +111,17 @@ class TableStore:
         """Create an empty table; returns True when it was created."""
         if self.exists(name):
             return False
-        self.replace(name, self.spark.createDataFrame([], schema))
+        gens = self._generations(name)
+        gen_dir = self._gen_dir(name, (gens[-1][0] + 1) if gens else 1)
+        self._fs.mkdirs(self._Path(gen_dir))
+        self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
         return True
 
     def append(self, name: str, df: DataFrame, segment: str) -> None:
         """Write ``df`` as segment ``segment`` of the current generation (idempotent per id)."""
+        if self._current(name) is None:
+            self.create_if_absent(name, T.StructType(df.schema.fields))
         gen = self._current(name)
-        if gen is None:
-            self.replace(name, df.limit(0), segment="empty")
-            gen = self._current(name)
         df.write.mode("overwrite").parquet(f"{self._gen_dir(name, gen)}/seg={segment}")
 
     def replace(self, name: str, df: DataFrame, segment: str = "base") -> None:
