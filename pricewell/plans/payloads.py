@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewell.operators.merge import new_keys, pick_per_key
 from pricewell.schema import KEY, PRICE_SCHEMA, PRICES, VALUES
@@ -19,6 +20,7 @@ from pricewell.sources.payloads import parse_daily_payload
 from pricewell.sources.store import TableStore
 
 PAYLOAD_ORDER = ["fetched_at", "payload_id", "date"]
+STAGED_SCHEMA = T.StructType(PRICE_SCHEMA.fields[:2] + [T.StructField("payload_id", T.LongType())] + PRICE_SCHEMA.fields[2:])
 
 
 def _entry_bad() -> F.Column:
@@ -58,8 +60,8 @@ def ingest_payloads(
         accepted = entries.where(F.col("parsed")).join(ok, "payload_id", "left_semi")
         first = pick_per_key(accepted, PAYLOAD_ORDER, ["payload_id", *VALUES])
         target = store.read(table, PRICE_SCHEMA, exclude_prefix=run_id)
-        new_keys(first, target).write.mode("overwrite").parquet(inserts_dir)
-        staged = spark.read.parquet(inserts_dir)
+        new_keys(first, target).select(*STAGED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(inserts_dir)
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
         counts = staged.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
         success = F.col("status") == "success"
         outcomes.join(counts, "payload_id", "left").select(
@@ -69,6 +71,6 @@ def ingest_payloads(
             F.when(success, F.col("entries")).otherwise(F.lit(0)).cast("bigint").alias("rows_ingested"),
             F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"),
         ).write.mode("overwrite").parquet(summary_dir)
-    staged = spark.read.parquet(inserts_dir)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
     store.append(table, staged.select(*KEY, *PRICES, "volume"), segment=run_id)
     return spark.read.parquet(summary_dir)

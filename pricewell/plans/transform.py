@@ -15,7 +15,6 @@ is replaced only after the merged version is fully written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewell.operators.fill import forward_fill
 from pricewell.operators.merge import upsert
@@ -69,7 +68,7 @@ def incremental_refresh(
     """
     summary, _ = ingest_landed(spark, landed, store, run_id=f"{run_id}-ingest", table=raw_table)
     run = IngestRun(store, raw_table, f"{run_id}-ingest")
-    changed = spark.read.parquet(run.inserts_dir).select("ticker").distinct()
+    changed = run.staged_inserts().select("ticker").distinct()
     raw = store.read(raw_table, PRICE_SCHEMA).join(changed, "ticker", "left_semi")
     _, report = forward_fill_prices(spark, raw, store, run_id=f"{run_id}-refill", table=clean_table)
     return summary, report
