@@ -8,7 +8,7 @@ spaces, so the strip is a Unicode-aware regular expression instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading or trailing runs of Unicode white space (tabs, newlines, no-break and em spaces included).
@@ -36,3 +36,14 @@ def is_blank(c: str | Column) -> Column:
     """True when the raw ticker is null or empty after normalising; never null."""
     canon = F.upper(strip_unicode_space(c))
     return F.coalesce(canon == F.lit(""), F.lit(True))
+
+
+def ticker_map(raw: DataFrame, column: str = "raw") -> DataFrame:
+    """One row per distinct non-null raw string: raw, ticker ('' when blank), blank."""
+    canon = F.upper(strip_unicode_space(column))
+    return (
+        raw.where(F.col(column).isNotNull())
+        .select(F.col(column).alias("raw"))
+        .distinct()
+        .select("raw", canon.alias("ticker"), (canon == F.lit("")).alias("blank"))
+    )

@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewell.functions import tickers as _tickers
 from pricewell.operators import explore, fill, landed, lookup
 from pricewell.plans import recommend as rec
 from pricewell.plans.ingest import failed_batches as _failed_batches
@@ -402,3 +404,13 @@ def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
     return _features.feature_drift_psi(_features.rolling_features(_bars(spark, folder)))
+
+
+def normalize_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw ticker string of requests, downloads and payloads with its canonical form."""
+    raw = (
+        _requests(spark, folder).select(F.col("ticker").alias("raw"))
+        .unionByName(_landed(spark, folder).select(F.col("ticker").alias("raw")))
+        .unionByName(_payloads(spark, folder).select(F.col("symbol").alias("raw")))
+    )
+    return _tickers.ticker_map(raw)
