@@ -20,7 +20,7 @@ from pricewell.plans.ingest import failed_batches as _failed_batches
 from pricewell.plans.transform import forward_fill_prices as _forward_fill_prices
 from pricewell.schema import VALUES
 from pricewell.sources.store import TableStore
-from pricewell.sources.tables import read_table, table_exists
+from pricewell.sources.tables import read_table, table_exists, table_path
 from pricewell.workspace import new_workspace
 from pricewell.plans import audit as _audit
 from pricewell.plans import backfill as _backfill
@@ -28,7 +28,6 @@ from pricewell.plans import merges as _merges
 from pricewell.plans.ingest import ingest_landed as _ingest_landed
 from pricewell.plans.transform import incremental_refresh as _incremental_refresh
 from pricewell.schema import PRICE_SCHEMA
-from pricewell.sources.store import import_table
 from pricewell.operators import features as _features
 from pricewell.operators import logstats as _logstats
 from pricewell.operators import requests as _req_stats
@@ -206,9 +205,9 @@ CLEAN = "clean_prices"
 
 
 def _store_with_prices(spark: SparkSession, folder: str, label: str, warehouse: str | None) -> TableStore:
-    """A store holding the folder's price table (imported once)."""
+    """A store whose price table starts as the folder's stored bars, read in place (not copied)."""
     store = TableStore(spark, warehouse or new_workspace(spark, label))
-    import_table(store, STORED, _bars(spark, folder))
+    store.link(STORED, table_path(folder, "stored_bars"))
     return store
 
 

@@ -15,6 +15,10 @@ one ordinary Spark Parquet write.
   replaces it, so a retried job lands its rows once.
 * ``replace`` writes a whole new generation and commits it last; until then
   readers keep seeing the previous one, so a failed replace loses nothing.
+* ``link`` starts a table from an existing Parquet dataset in place: the
+  first generation lists the dataset's path in a ``_LINKS`` file instead of
+  copying it.  Linked data is only read, never rewritten; appends land in
+  segments beside it, and a replace writes a full new generation.
 
 Only one writer per table is assumed.  Nothing is ever deleted.  Listing goes
 through the Hadoop FileSystem API, so the root may be any Hadoop path (HDFS,
@@ -30,6 +34,7 @@ from pyspark.sql import types as T
 
 _GEN = re.compile(r"^gen=(\d{6})$")
 _COMMITTED = "_COMMITTED"
+_LINKS = "_LINKS"
 
 
 class TableStore:
@@ -83,6 +88,21 @@ class TableStore:
                 out.append(n[len("seg="):])
         return sorted(out)
 
+    def links(self, name: str) -> list[str]:
+        """External dataset paths that the current generation reads in place."""
+        gen = self._current(name)
+        if gen is None:
+            return []
+        p = self._Path(self._gen_dir(name, gen), _LINKS)
+        if not self._fs.exists(p):
+            return []
+        stream = self._fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [line for line in text.splitlines() if line]
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
@@ -101,9 +121,9 @@ class TableStore:
         segs = self.segments(name)
         if exclude_prefix:
             segs = [s for s in segs if not s.startswith(exclude_prefix)]
-        if gen is None or not segs:
+        paths = self.links(name) + [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
+        if gen is None or not paths:
             return self.spark.createDataFrame(self.spark.sparkContext.emptyRDD(), schema)
-        paths = [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     # -- writes ------------------------------------------------------------
@@ -117,6 +137,21 @@ class TableStore:
         self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
         return True
 
+    def link(self, name: str, path: str) -> bool:
+        """Start table ``name`` from the Parquet dataset at ``path``, read in place; False if it exists."""
+        if self.exists(name):
+            return False
+        gens = self._generations(name)
+        gen_dir = self._gen_dir(name, (gens[-1][0] + 1) if gens else 1)
+        self._fs.mkdirs(self._Path(gen_dir))
+        out = self._fs.create(self._Path(gen_dir, _LINKS), True)
+        try:
+            out.write(bytearray((path + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
+        return True
+
     def append(self, name: str, df: DataFrame, segment: str) -> None:
         """Write ``df`` as segment ``segment`` of the current generation (idempotent per id)."""
         if self._current(name) is None:
@@ -138,10 +173,7 @@ class TableStore:
 
 
 def import_table(store: TableStore, name: str, df: DataFrame) -> bool:
-    """Bring an existing table (for example a plain Parquet price table) into the store once.
-
-    Returns True when it was imported, False when the store already had it.
-    """
+    """Copy an existing table into the store once; True when imported, False when already present."""
     if store.exists(name):
         return False
     store.replace(name, df)

@@ -59,3 +59,17 @@ def test_sliced_ingest_equals_one_run(spark, workdir):
     b = sorted(map(tuple, sliced.read("stored_prices", PRICE_SCHEMA).collect()))
     assert a == b
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
+
+
+def test_linked_table_is_read_in_place_and_never_rewritten(spark, workdir):
+    src = f"{workdir}/external"
+    bars_df(spark, SEED).write.parquet(src)
+    store = TableStore(spark, f"{workdir}/store")
+    assert store.link("t", src)
+    assert not store.link("t", src)
+    store.append("t", bars_df(spark, GAPS[3:]), "more")
+    assert store.read("t", PRICE_SCHEMA).count() == 6
+    assert store.read("t", PRICE_SCHEMA, exclude_prefix="more").count() == 3
+    store.replace("t", store.read("t", PRICE_SCHEMA).where(F.col("ticker") != "MSFT"))
+    assert store.read("t", PRICE_SCHEMA).count() == 5
+    assert spark.read.parquet(src).count() == 3
