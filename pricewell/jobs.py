@@ -30,7 +30,9 @@ from pricewell.plans.transform import incremental_refresh as _incremental_refres
 from pricewell.schema import PRICE_SCHEMA
 from pricewell.operators import features as _features
 from pricewell.operators import logstats as _logstats
+from pricewell.operators import regimes as _regimes
 from pricewell.operators import requests as _req_stats
+from pricewell.plans import model_scores as _model_scores
 from pricewell.plans import payloads as _payload_plan
 from pricewell.sources import logs as _log_src
 from pricewell.sources import payloads as _payload_src
@@ -413,3 +415,13 @@ def normalize_ticker(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(_payloads(spark, folder).select(F.col("symbol").alias("raw")))
     )
     return _tickers.ticker_map(raw)
+
+
+def hmm_regime_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-state Gaussian regime model fitted per ticker on its whole return history."""
+    return _regimes.hmm_regime_fit(_bars(spark, folder))
+
+
+def regime_scores_from_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation answers scored by the fitted regime model active at each request."""
+    return _model_scores.regime_scores(_requests(spark, folder), _bars(spark, folder), _releases(spark, folder))
