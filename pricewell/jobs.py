@@ -32,6 +32,7 @@ from pricewell.operators import features as _features
 from pricewell.operators import logstats as _logstats
 from pricewell.operators import regimes as _regimes
 from pricewell.operators import requests as _req_stats
+from pricewell.operators import walkforward as _walkforward
 from pricewell.plans import model_scores as _model_scores
 from pricewell.plans import payloads as _payload_plan
 from pricewell.sources import logs as _log_src
@@ -425,3 +426,10 @@ def hmm_regime_fit(spark: SparkSession, folder: str) -> DataFrame:
 def regime_scores_from_model(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendation answers scored by the fitted regime model active at each request."""
     return _model_scores.regime_scores(_requests(spark, folder), _bars(spark, folder), _releases(spark, folder))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quarterly walk-forward metrics of the regime model; written as a table and read back."""
+    out = f"{warehouse or new_workspace(spark, 'walk-forward')}/walk_forward"
+    _walkforward.walk_forward(_bars(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -73,3 +73,21 @@ def test_regime_jobs(spark):
             assert r["status_code"] == 200
             assert abs(sum(r["regime_probabilities"].values()) - 1) < 1e-9
             assert r["confidence"] == max(r["regime_probabilities"].values())
+
+
+def test_walk_forward_uses_no_later_bars(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from pricewell.operators.walkforward import walk_forward
+    from pricewell.sources.tables import read_table
+
+    bars = read_table(spark, os.path.join(data_dir(), "sf0.01"), "stored_bars")
+    cut = dt.date(2025, 10, 1)
+    full = {(r["ticker"], r["fold_start"]): r for r in walk_forward(bars).collect()}
+    early = {(r["ticker"], r["fold_start"]): r for r in walk_forward(bars.where(F.col("date") < cut)).collect()}
+    assert early
+    for key, row in early.items():
+        assert key[1] < cut
+        assert row == full[key]
