@@ -5,6 +5,13 @@ version) and calls these functions once per group inside a task.  A group is
 one ticker's history, at most one return per trading day, so it fits in a
 task comfortably.
 
+The forward and backward recursions are products of 3x3 step matrices
+(transition times emission).  They are computed as prefix and suffix
+products with a doubling scan, which needs about log2(n) batched matrix
+multiplications instead of n Python-level steps; each partial product is
+rescaled to a maximum of 1 with its log scale kept, so long series neither
+overflow nor underflow.
+
 States are labelled after fitting by their mean return: highest 'bull',
 lowest 'bear', the middle one 'sideways'.
 """
@@ -22,56 +29,95 @@ def _emissions(x: np.ndarray, means: np.ndarray, var: np.ndarray) -> np.ndarray:
     return np.exp(-0.5 * d * d / var[None, :]) / np.sqrt(2.0 * np.pi * var[None, :]) + 1e-300
 
 
+def _rescale(m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    top = m.max(axis=(1, 2))
+    return m / top[:, None, None], np.log(top)
+
+
+def _scan(steps: np.ndarray, reverse: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Inclusive products of ``steps`` (n, k, k): left to right, or right to left when ``reverse``.
+
+    Forward: out[t] = steps[0] @ ... @ steps[t].  Reverse: out[t] = steps[t] @ ... @ steps[-1].
+    Returns the rescaled products and their log scales.
+    """
+    arr, logs = _rescale(steps.copy())
+    n = len(arr)
+    d = 1
+    while d < n:
+        if reverse:
+            prod, extra = _rescale(arr[:-d] @ arr[d:])
+            logs = np.concatenate([logs[:-d] + logs[d:] + extra, logs[-d:]])
+            arr = np.concatenate([prod, arr[-d:]])
+        else:
+            prod, extra = _rescale(arr[:-d] @ arr[d:])
+            logs = np.concatenate([logs[:d], logs[:-d] + logs[d:] + extra])
+            arr = np.concatenate([arr[:d], prod])
+        d *= 2
+    return arr, logs
+
+
+def _forward_backward(b: np.ndarray, trans: np.ndarray, start: np.ndarray, backward: bool = True):
+    """Normalised forward (and backward) messages and the log-likelihood."""
+    n, k = b.shape
+    a0 = start * b[0]
+    alpha = np.empty((n, k))
+    alpha[0] = a0 / a0.sum()
+    loglik = float(np.log(a0.sum()))
+    steps = trans[None, :, :] * b[1:, None, :] if n > 1 else np.empty((0, k, k))
+    if n > 1:
+        pre, logs = _scan(steps, reverse=False)
+        raw = np.einsum("i,tij->tj", alpha[0], pre)
+        sums = raw.sum(axis=1)
+        alpha[1:] = raw / sums[:, None]
+        loglik += float(np.log(sums[-1]) + logs[-1])
+    if not backward:
+        return alpha, None, loglik
+    beta = np.ones((n, k))
+    if n > 1:
+        suf, _ = _scan(steps, reverse=True)
+        raw = suf.sum(axis=2)
+        beta[:-1] = raw / raw.sum(axis=1, keepdims=True)
+    return alpha, beta, loglik
+
+
 def forward_filter(x: np.ndarray, means, stds, trans, start) -> tuple[np.ndarray, float]:
     """Filtered state probabilities P(state_t | x_1..x_t) per step, and the log-likelihood."""
     means, var = np.asarray(means, float), np.asarray(stds, float) ** 2
-    trans, start = np.asarray(trans, float), np.asarray(start, float)
-    b = _emissions(x, means, var)
-    n, k = b.shape
-    alpha = np.empty((n, k))
-    loglik = 0.0
-    prior = start
-    for t in range(n):
-        a = prior * b[t]
-        c = a.sum()
-        alpha[t] = a / c
-        loglik += np.log(c)
-        prior = alpha[t] @ trans
-    return alpha, float(loglik)
+    b = _emissions(np.asarray(x, float), means, var)
+    alpha, _, loglik = _forward_backward(b, np.asarray(trans, float), np.asarray(start, float), backward=False)
+    return alpha, loglik
 
 
-def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4) -> dict:
-    """Baum-Welch fit with a deterministic start (quantile means, sticky transitions).
+def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4, init: dict | None = None) -> dict:
+    """Baum-Welch fit.
 
-    Stops when the log-likelihood gains less than ``tol`` or after ``max_iter`` rounds.
+    The start is deterministic (quantile means, sticky transitions) unless
+    ``init`` gives a previous fit to continue from (a warm start, as when a
+    window grows).  Stops when the log-likelihood gains less than ``tol`` or
+    after ``max_iter`` rounds.
     """
     x = np.asarray(x, float)
-    means = np.quantile(x, np.linspace(0.15, 0.85, k))
-    var = np.full(k, max(x.var(), _VAR_FLOOR))
-    trans = np.full((k, k), 0.05 / (k - 1))
-    np.fill_diagonal(trans, 0.95)
-    start = np.full(k, 1.0 / k)
+    if init is None:
+        means = np.quantile(x, np.linspace(0.15, 0.85, k))
+        var = np.full(k, max(x.var(), _VAR_FLOOR))
+        trans = np.full((k, k), 0.05 / (k - 1))
+        np.fill_diagonal(trans, 0.95)
+        start = np.full(k, 1.0 / k)
+    else:
+        means = np.array(init["means"], float)
+        var = np.maximum(np.array(init["stds"], float) ** 2, _VAR_FLOOR)
+        trans = np.array(init["trans"], float)
+        start = np.array(init["start"], float)
     prev = -np.inf
     loglik = prev
     it = 0
     for it in range(1, max_iter + 1):
         b = _emissions(x, means, var)
-        n = len(x)
-        alpha, scale = np.empty((n, k)), np.empty(n)
-        prior = start
-        for t in range(n):
-            a = prior * b[t]
-            scale[t] = a.sum()
-            alpha[t] = a / scale[t]
-            prior = alpha[t] @ trans
-        beta = np.empty((n, k))
-        beta[-1] = 1.0
-        for t in range(n - 2, -1, -1):
-            beta[t] = (trans @ (b[t + 1] * beta[t + 1])) / scale[t + 1]
+        alpha, beta, loglik = _forward_backward(b, trans, start)
         gamma = alpha * beta
         gamma /= gamma.sum(axis=1, keepdims=True)
-        xi = trans * np.einsum("ti,tj->ij", alpha[:-1], b[1:] * beta[1:] / scale[1:, None])
-        loglik = float(np.log(scale).sum())
+        m = alpha[:-1, :, None] * trans[None, :, :] * (b[1:] * beta[1:])[:, None, :]
+        xi = (m / m.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         start = gamma[0]
         rows = xi.sum(axis=1, keepdims=True)
         trans = np.where(rows > 1e-12, xi / np.maximum(rows, 1e-300), trans)

@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import pricewell
 from pricewell.functions import hmm
 from pricewell.operators.features import daily_returns
 
+# The per-group functions travel to the Python workers by value, so the
+# workers need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(pricewell)
+
 MIN_RETURNS = 30
 FIT_SCHEMA = (
     "model_version string, ticker string, n_returns bigint, log_likelihood double, iterations int, "
@@ -87,16 +93,33 @@ def training_returns(bars: DataFrame, windows: DataFrame) -> DataFrame:
     return joined.where(F.col("date").between(F.col("train_start"), F.col("train_end"))).select("model_version", "ticker", "date", "ret")
 
 
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the session's shuffle partition count.
+
+    The per-group fits are CPU-heavy but their input is small, so adaptive
+    execution would otherwise coalesce the shuffle into a few partitions and
+    run the fits one after another.  An explicit count is kept, and the
+    grouping that follows reuses this partitioning without another shuffle.
+    Apply it before any other operator that hashes on the same keys (such as
+    a per-ticker window): Spark drops a repartition that repeats its input's
+    partitioning, and the earlier exchange may then be coalesced.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def fit_regimes(returns: DataFrame) -> DataFrame:
     """Fitted parameters per (model_version, ticker); tickers with too few returns are left out."""
-    return returns.groupBy("model_version", "ticker").applyInPandas(_fit_group, FIT_SCHEMA)
+    grouped = spread_groups(returns, "model_version", "ticker")
+    return grouped.groupBy("model_version", "ticker").applyInPandas(_fit_group, FIT_SCHEMA)
 
 
 def filter_regimes(returns: DataFrame, fitted: DataFrame) -> DataFrame:
     """Filtered regime probabilities at every bar of each fitted (model_version, ticker)."""
     joined = returns.select("ticker", "date", "ret").join(fitted, "ticker")
     cols = ["model_version", "ticker", "date", "ret", "means", "stds", "transition", "start"]
-    return joined.select(*cols).groupBy("model_version", "ticker").applyInPandas(_filter_group, FILTER_SCHEMA)
+    grouped = spread_groups(joined.select(*cols), "model_version", "ticker")
+    return grouped.groupBy("model_version", "ticker").applyInPandas(_filter_group, FILTER_SCHEMA)
 
 
 def probabilities_map(prefix: str = "") -> F.Column:
@@ -104,24 +127,40 @@ def probabilities_map(prefix: str = "") -> F.Column:
     return F.create_map(*[x for r in hmm.REGIMES for x in (F.lit(r), F.col(f"{prefix}p_{r}"))])
 
 
-def hmm_regime_fit(bars: DataFrame, version: str = "full-history") -> DataFrame:
-    """Fit each ticker on its whole history; one row with the parameters and today's regime."""
-    rets = daily_returns(bars).withColumn("model_version", F.lit(version))
-    fitted = fit_regimes(rets)
-    probs = filter_regimes(daily_returns(bars), fitted)
-    last = probs.groupBy("ticker").agg(F.max_by(F.struct("date", "p_bull", "p_bear", "p_sideways"), "date").alias("l"))
-    out = fitted.join(last, "ticker").select(
-        "ticker",
-        "n_returns",
-        "log_likelihood",
-        "iterations",
-        *[F.col("means")[i].alias(f"{r}_mean") for i, r in enumerate(hmm.REGIMES)],
-        *[F.col("stds")[i].alias(f"{r}_volatility") for i, r in enumerate(hmm.REGIMES)],
-        "transition",
-        F.col("l.date").alias("as_of"),
-        probabilities_map("l.").alias("regime_probabilities"),
+SUMMARY_SCHEMA = (
+    "ticker string, n_returns bigint, log_likelihood double, iterations int, "
+    "bull_mean double, bear_mean double, sideways_mean double, "
+    "bull_volatility double, bear_volatility double, sideways_volatility double, "
+    "transition array<array<double>>, as_of date, p_bull double, p_bear double, p_sideways double"
+)
+SUMMARY_COLUMNS = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
+
+
+def _fit_and_filter(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))]
+    x = pdf["ret"].to_numpy(float)
+    if len(x) < MIN_RETURNS:
+        return pd.DataFrame(columns=SUMMARY_COLUMNS)
+    m = hmm.fit(x)
+    probs, _ = hmm.forward_filter(x, m["means"], m["stds"], m["trans"], m["start"])
+    row = {"ticker": pdf["ticker"].iloc[0], "n_returns": len(x), "log_likelihood": m["log_likelihood"], "iterations": m["iterations"]}
+    for i, r in enumerate(hmm.REGIMES):
+        row[f"{r}_mean"] = float(m["means"][i])
+        row[f"{r}_volatility"] = float(m["stds"][i])
+        row[f"p_{r}"] = float(probs[-1, i])
+    row["transition"] = m["trans"].tolist()
+    row["as_of"] = pdf["date"].iloc[-1]
+    return pd.DataFrame([row])[SUMMARY_COLUMNS]
+
+
+def hmm_regime_fit(bars: DataFrame) -> DataFrame:
+    """Fit each ticker on its whole history; one row with the parameters and the regime at its last bar."""
+    rets = daily_returns(spread_groups(bars, "ticker"))
+    fitted = rets.groupBy("ticker").applyInPandas(_fit_and_filter, SUMMARY_SCHEMA)
+    return fitted.select(
+        *[c for c in SUMMARY_COLUMNS if not c.startswith("p_")], probabilities_map().alias("regime_probabilities")
     )
-    return out
 
 
 def risk_from(p_bull: F.Column, p_bear: F.Column) -> F.Column:

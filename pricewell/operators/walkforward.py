@@ -14,8 +14,10 @@ never informs its own prediction.  Per (fold, ticker) the job reports:
   realised one: 'bull' when the return exceeds half the training standard
   deviation, 'bear' when below minus that, else 'sideways'.
 
-Returns are duplicated once per later fold to form the expanding windows, so
-a ticker's group holds at most its whole history.
+One task handles one ticker: its whole history (at most one return per
+trading day) is one group, and the folds run in order inside it, each fit
+continuing from the previous fold's parameters (a warm start), so a fold
+still sees only returns before it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pricewell.functions import hmm
 from pricewell.operators.features import daily_returns
+from pricewell.operators.regimes import spread_groups
 
 MIN_TRAIN = 60
 SCHEMA = (
@@ -46,50 +49,51 @@ def _p_up(means: np.ndarray, stds: np.ndarray) -> np.ndarray:
     return np.array([0.5 * (1 + math.erf(m / (s * math.sqrt(2)))) for m, s in zip(means, stds)])
 
 
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    fold = int(pdf["fold"].iloc[0])
-    train = pdf[pdf["q"] < fold]["ret"].to_numpy(float)
-    test = pdf[pdf["q"] == fold]
-    if len(train) < MIN_TRAIN or test.empty:
-        return pd.DataFrame(columns=_COLUMNS)
-    m = hmm.fit(train)
-    series = np.concatenate([train, test["ret"].to_numpy(float)])
+def _score(ticker: str, fold: int, train: np.ndarray, test: np.ndarray, m: dict) -> dict:
+    series = np.concatenate([train, test])
     filtered, _ = hmm.forward_filter(series, m["means"], m["stds"], m["trans"], m["start"])
     ahead = filtered[len(train) - 1 : -1] @ m["trans"]
-    r = test["ret"].to_numpy(float)
     p_up = ahead @ _p_up(m["means"], m["stds"])
     top = ahead.argmax(axis=1)
     band = 0.5 * train.std()
-    realised = np.where(r > band, 0, np.where(r < -band, 1, 2))
+    realised = np.where(test > band, 0, np.where(test < -band, 1, 2))
     pos = (top == 0).astype(float)
-    equity = np.cumprod(1 + pos * r)
+    equity = np.cumprod(1 + pos * test)
     peak = np.maximum.accumulate(np.concatenate([[1.0], equity]))[1:]
     invested = int(pos.sum())
     year, quarter = divmod(fold, 4)
-    return pd.DataFrame(
-        [
-            {
-                "ticker": pdf["ticker"].iloc[0],
-                "fold_start": pd.Timestamp(year=year, month=3 * quarter + 1, day=1).date(),
-                "train_returns": len(train),
-                "test_bars": len(r),
-                "invested_bars": invested,
-                "brier": float(np.mean((p_up - (r > 0)) ** 2)),
-                "hit_rate": float(((r > 0) & (pos == 1)).sum() / invested) if invested else None,
-                "max_drawdown": float(max(0.0, (1 - equity / peak).max())),
-                "regime_accuracy": float((top == realised).mean()),
-                "total_return": float(equity[-1] - 1),
-            }
-        ]
-    )
+    return {
+        "ticker": ticker,
+        "fold_start": pd.Timestamp(year=year, month=3 * quarter + 1, day=1).date(),
+        "train_returns": len(train),
+        "test_bars": len(test),
+        "invested_bars": invested,
+        "brier": float(np.mean((p_up - (test > 0)) ** 2)),
+        "hit_rate": float(((test > 0) & (pos == 1)).sum() / invested) if invested else None,
+        "max_drawdown": float(max(0.0, (1 - equity / peak).max())),
+        "regime_accuracy": float((top == realised).mean()),
+        "total_return": float(equity[-1] - 1),
+    }
+
+
+def _walk_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))]
+    ticker = pdf["ticker"].iloc[0]
+    q = pdf["q"].to_numpy()
+    x = pdf["ret"].to_numpy(float)
+    rows, model = [], None
+    for fold in np.unique(q):
+        train, test = x[q < fold], x[q == fold]
+        if len(train) < MIN_TRAIN:
+            continue
+        model = hmm.fit(train, init=model)
+        rows.append(_score(ticker, int(fold), train, test, model))
+    return pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def walk_forward(bars: DataFrame) -> DataFrame:
     """Per (ticker, fold quarter) out-of-sample metrics of the regime model."""
-    rets = daily_returns(bars).select("ticker", "date", "ret", _quarter_index(F.col("date")).alias("q"))
-    last = rets.groupBy("ticker").agg(F.max("q").alias("last_q"))
-    spread = rets.join(last, "ticker").select(
-        "ticker", "date", "ret", "q", F.explode(F.sequence(F.col("q"), F.col("last_q"))).alias("fold")
-    )
-    return spread.groupBy("ticker", "fold").applyInPandas(_fold, SCHEMA)
+    rets = daily_returns(spread_groups(bars, "ticker"))
+    quarters = rets.select("ticker", "date", "ret", _quarter_index(F.col("date")).alias("q"))
+    return quarters.groupBy("ticker").applyInPandas(_walk_ticker, SCHEMA)
