@@ -41,3 +41,10 @@ def table_census(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     for p in parts:
         out = out.unionByName(p)
     return out.withColumn("is_empty", F.col("row_count") == 0)
+
+
+def catalog_census(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Row count of every table and view a Spark catalog database lists (the session's current one by default)."""
+    names = [t.name for t in spark.catalog.listTables(database) if t.tableType != "TEMPORARY" or database is None]
+    qualified = {n: spark.table(n if database is None else f"{database}.{n}") for n in names}
+    return table_census(spark, qualified)

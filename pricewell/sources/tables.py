@@ -16,17 +16,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 
     ``fmt`` may be ``parquet``, ``json`` or ``csv``; files are then expected
-    at ``<folder>/<name>.<fmt>``.
+    at ``<folder>/<name>.<fmt>``.  ``options`` go to the reader (for example a
+    ``timestampFormat`` for text files).
     """
     schema = TABLE_SCHEMAS[name]
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.format(fmt).load(path)
 
 
