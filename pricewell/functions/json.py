@@ -13,13 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one complete JSON object; false for null."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+def wrapped_parse(text: Column, element_type: str = "string") -> Column:
+    """``text`` parsed as the single element of a JSON array of ``element_type`` (null when malformed).
+
+    Select it into its own column and test it with :func:`is_one_object`:
+    Spark evaluates a column once, while an expression repeated in several
+    output columns outside code generation may be parsed again for each.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element_type}>")
+
+
+def is_one_object(text: Column, wrapped: Column) -> Column:
+    """True when ``wrapped`` (see :func:`wrapped_parse`) holds exactly one value and ``text`` is an object."""
     starts = F.ltrim(text).startswith("{")
     return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 1) & starts, F.lit(False))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one complete JSON object; false for null."""
+    return is_one_object(text, wrapped_parse(text))
+
+
 def from_first_brace(line: Column) -> Column:
     """The text from the first '{' to the end, or null when there is none."""
     pos = F.instr(line, "{")

@@ -6,6 +6,9 @@ when any entry breaks a rule (a missing or impossible date, a missing or
 unreadable value, a value not above zero, high below low), else 'success'.
 Entries of successful payloads insert their (ticker, date) when the table
 lacks it and no earlier entry (by fetched_at, payload_id, date) took it.
+
+The payloads are parsed once and the entries staged; outcomes, inserts and
+the report all read the staged entries.
 """
 
 from __future__ import annotations
@@ -20,6 +23,18 @@ from pricewell.sources.payloads import parse_daily_payload
 from pricewell.sources.store import TableStore
 
 PAYLOAD_ORDER = ["fetched_at", "payload_id", "date"]
+# Parsed entries as staged: one row per series entry, or one unparsed row per empty payload.
+ENTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("day_key", T.StringType()),
+        T.StructField("date", T.DateType()),
+        *PRICE_SCHEMA.fields[2:],
+        T.StructField("parsed", T.BooleanType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
 STAGED_SCHEMA = T.StructType(PRICE_SCHEMA.fields[:2] + [T.StructField("payload_id", T.LongType())] + PRICE_SCHEMA.fields[2:])
 
 
@@ -51,10 +66,12 @@ def ingest_payloads(
 ) -> DataFrame:
     """Insert new keys from successful payloads; returns the per-payload report (staged, then applied)."""
     scratch = store.scratch_dir(run_id)
-    inserts_dir, summary_dir = f"{scratch}/inserts", f"{scratch}/summary"
+    entries_dir, inserts_dir, summary_dir = f"{scratch}/entries", f"{scratch}/inserts", f"{scratch}/summary"
     store.create_if_absent(table, PRICE_SCHEMA)
     if not (store.is_done(inserts_dir) and store.is_done(summary_dir)):
-        entries = parse_daily_payload(payloads)
+        if not store.is_done(entries_dir):
+            parse_daily_payload(payloads).write.mode("overwrite").parquet(entries_dir)
+        entries = spark.read.schema(ENTRY_SCHEMA).parquet(entries_dir)
         outcomes = payload_outcomes(entries)
         ok = outcomes.where(F.col("status") == "success").select("payload_id")
         accepted = entries.where(F.col("parsed")).join(ok, "payload_id", "left_semi")

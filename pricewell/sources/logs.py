@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.functions.json import from_first_brace, is_json_object
+from pricewell.functions.json import from_first_brace, is_one_object, wrapped_parse
 
 FIELDS = {
     "request_id": "string",
@@ -28,6 +28,7 @@ FIELDS = {
     "method": "string",
 }
 _JSON_TYPE = "struct<" + ", ".join(f"{k}:string" for k in FIELDS) + ">"
+_BASE = ["line_id", "service", "logged_at", "line"]
 INGESTION_FAILURE_PREFIX = "Ingestion failed for "
 
 
@@ -37,12 +38,17 @@ def drop_repeats(logs: DataFrame) -> DataFrame:
 
 
 def classify_lines(logs: DataFrame) -> DataFrame:
-    """De-duplicated lines with ``parsed`` and, when parsed, the typed fields."""
-    text = from_first_brace(F.col("line"))
-    ok = is_json_object(text)
-    rec = F.from_json(F.when(ok, text), _JSON_TYPE)
-    fields = [rec[k].try_cast(t).alias(k) if t != "string" else rec[k].alias(k) for k, t in FIELDS.items()]
-    return drop_repeats(logs).select("line_id", "service", "logged_at", "line", ok.alias("parsed"), *fields)
+    """De-duplicated lines with ``parsed`` and, when parsed, the typed fields.
+
+    Each line is parsed once, in its own projection (the text wrapped as a
+    one-element JSON array, which also proves it is one complete object).
+    """
+    text = drop_repeats(logs).select(*_BASE, from_first_brace(F.col("line")).alias("_text"))
+    wrapped = text.select(*_BASE, "_text", wrapped_parse(F.col("_text"), _JSON_TYPE).alias("_w"))
+    ok = is_one_object(F.col("_text"), F.col("_w"))
+    rec = F.col("_w")[0]
+    fields = [F.when(ok, rec[k].try_cast(t) if t != "string" else rec[k]).alias(k) for k, t in FIELDS.items()]
+    return wrapped.select(*_BASE, ok.alias("parsed"), *fields)
 
 
 def parse_service_logs(logs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.functions.json import is_json_object
+from pricewell.functions.json import is_one_object, wrapped_parse
 from pricewell.functions.tickers import normalize_ticker
 from pricewell.schema import PRICES
 
@@ -26,25 +26,43 @@ ENTRY_TYPE = "map<string, struct<open:string, high:string, low:string, close:str
 
 
 def _decoded(payloads: DataFrame) -> DataFrame:
-    top = F.from_json("body", "map<string,string>")
-    complete = is_json_object(F.col("body"))
-    series_text = F.when(complete, top["series"])
-    series = F.from_json(series_text, ENTRY_TYPE)
+    """payload_id, symbol, fetched_at, the parsed series map and the reason for having no entries.
+
+    The body is parsed once (as a one-element array of a text-valued map,
+    which also proves it is one complete object) and the series text once
+    more; each parse sits in its own projection so it is evaluated once.
+    """
+    base = ["payload_id", "symbol", "fetched_at", "body"]
+    top = payloads.select(*base, wrapped_parse(F.col("body"), "map<string,string>").alias("_w"))
+    complete = is_one_object(F.col("body"), F.col("_w"))
+    staged = top.select(*base, complete.alias("_complete"), F.when(complete, F.col("_w")[0]["series"]).alias("_series_text"))
+    parsed = staged.select(*base, "_complete", F.from_json("_series_text", ENTRY_TYPE).alias("series"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(~complete, F.lit("malformed"))
-        .when(F.coalesce(F.size(series), F.lit(0)) < 1, F.lit("no_series"))
+        .when(~F.col("_complete"), F.lit("malformed"))
+        .when(F.coalesce(F.size("series"), F.lit(0)) < 1, F.lit("no_series"))
     )
-    return payloads.select("payload_id", "symbol", "fetched_at", series.alias("series"), reason.alias("reason"))
+    return parsed.select("payload_id", "symbol", "fetched_at", "series", reason.alias("reason"))
 
 
 def _price(text: str) -> F.Column:
     return F.col(f"e.{text}").try_cast("decimal(12,4)")
 
 
+def spread_few_rows(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A handful of large payloads can sit in one file split, which would parse
+    them all in one task; a round-robin repartition lets every core take a
+    share.  Inputs already split wider are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_daily_payload(payloads: DataFrame) -> DataFrame:
     """One row per series entry (``parsed`` true), or one ``parsed`` false row per empty payload."""
-    decoded = _decoded(payloads)
+    decoded = _decoded(spread_few_rows(payloads))
     exploded = decoded.select(
         "payload_id",
         "fetched_at",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewell.functions.json import from_first_brace, is_json_object
+from pricewell.functions.json import from_first_brace, is_one_object, wrapped_parse
 from pricewell.schema import LOG_SCHEMA
 from pricewell.sources.logs import INGESTION_FAILURE_PREFIX
 
@@ -21,14 +21,16 @@ from pricewell.sources.logs import INGESTION_FAILURE_PREFIX
 def windowed_error_counts(lines: DataFrame, lateness: str = "36 hours", width: str = "1 hour") -> DataFrame:
     """Final per-window counts of events and server errors per service."""
     deduped = lines.withWatermark("logged_at", lateness).dropDuplicates(["service", "logged_at", "line"])
-    text = from_first_brace(F.col("line"))
-    ok = is_json_object(text)
-    status = F.from_json(F.when(ok, text), "struct<status_code:string>")["status_code"].try_cast("int")
+    base = ["logged_at", "service", "line"]
+    text = deduped.select(*base, from_first_brace(F.col("line")).alias("_text"))
+    wrapped = text.select(*base, "_text", wrapped_parse(F.col("_text"), "struct<status_code:string>").alias("_w"))
+    ok = is_one_object(F.col("_text"), F.col("_w"))
+    status = F.col("_w")[0]["status_code"].try_cast("int")
     failure = ~ok & F.col("line").startswith(INGESTION_FAILURE_PREFIX)
-    events = deduped.select(
+    events = wrapped.select(
         "logged_at",
         F.when(failure, F.lit("ingestion")).otherwise(F.col("service")).alias("service"),
-        F.when(failure, F.lit(500)).otherwise(status).alias("status_code"),
+        F.when(failure, F.lit(500)).when(ok, status).alias("status_code"),
     ).where(F.col("status_code").isNotNull())
     agg = events.groupBy(F.window("logged_at", width).alias("w"), "service").agg(
         F.count(F.lit(1)).alias("events"),
