@@ -13,8 +13,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
+    """The session's shared checkpoint folder, else its warehouse folder.
+
+    Set ``spark.checkpoint.dir`` to shared storage on a cluster; the warehouse
+    folder (``spark.sql.warehouse.dir``) is the fallback, as clusters point it
+    at shared storage too.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
