@@ -73,3 +73,17 @@ def test_linked_table_is_read_in_place_and_never_rewritten(spark, workdir):
     store.replace("t", store.read("t", PRICE_SCHEMA).where(F.col("ticker") != "MSFT"))
     assert store.read("t", PRICE_SCHEMA).count() == 5
     assert spark.read.parquet(src).count() == 3
+
+
+def test_second_ingest_run_inserts_nothing(spark, workdir):
+    folder = os.path.join(data_dir(), "sf0.001")
+    landed = read_table(spark, folder, "landed_bars")
+    store = TableStore(spark, workdir)
+    store.link("stored_prices", os.path.join(folder, "stored_bars.parquet"))
+    first, _ = ingest_landed(spark, landed, store, run_id="one")
+    second, _ = ingest_landed(spark, landed, store, run_id="two")
+    a = {r["batch_id"]: r for r in first.collect()}
+    b = {r["batch_id"]: r for r in second.collect()}
+    assert a.keys() == b.keys()
+    assert sum(r["rows_inserted"] for r in a.values()) > 0
+    assert all(b[k]["rows_inserted"] == 0 and b[k]["rows_ingested"] == a[k]["rows_ingested"] for k in a)
