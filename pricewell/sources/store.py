@@ -103,6 +103,17 @@ class TableStore:
             stream.close()
         return [line for line in text.splitlines() if line]
 
+    def segment_path(self, name: str, segment: str) -> str:
+        """Folder of segment ``segment`` in the current generation (the table must exist).
+
+        A job may write there itself; the segment becomes visible once the
+        write commits.  Extra columns in its files are ignored on read.
+        """
+        gen = self._current(name)
+        if gen is None:
+            raise ValueError(f"table {name} does not exist")
+        return f"{self._gen_dir(name, gen)}/seg={segment}"
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
