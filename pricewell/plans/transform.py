@@ -9,7 +9,9 @@ and a repeated run leaves the table unchanged.  The report says
 
 The fill is staged once in scratch storage; the upsert and the returned rows
 both read the staged copy, so the fill is computed once and the clean table
-is replaced only after the merged version is fully written.
+is replaced only after the merged version is fully written.  The clean table
+is bucketed by ticker, so the daily refresh rewrites only the buckets of the
+tickers that received new bars.
 """
 
 from __future__ import annotations
@@ -20,20 +22,38 @@ from pricewell.operators.fill import forward_fill
 from pricewell.operators.merge import upsert
 from pricewell.plans.ingest import IngestRun, ingest_landed
 from pricewell.schema import KEY, PRICE_SCHEMA, VALUES
-from pricewell.sources.store import TableStore
+from pricewell.sources.store import TableStore, bucket_of
 
 
 def _report(spark: SparkSession, rows: int) -> DataFrame:
     return spark.createDataFrame([("success", rows)], "status string, rows_upserted bigint")
 
 
-def upsert_filled(store: TableStore, table: str, filled_dir: str) -> int:
-    """Upsert a staged fill into ``table``; returns the number of rows upserted."""
+def default_bucketing(store: TableStore, table: str) -> tuple[str, int]:
+    """The table's bucketing, or by ticker into the session's shuffle partition count for a new table."""
+    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    return store.bucketing(table) or ("ticker", n)
+
+
+def upsert_filled(store: TableStore, table: str, filled_dir: str, touched_only: bool = False) -> int:
+    """Upsert a staged fill into ``table``; returns the number of rows upserted.
+
+    The clean table is bucketed by ticker.  With ``touched_only`` only the
+    buckets holding the fill's tickers are read and rewritten; the others are
+    carried over by reference, and nothing is written when the fill is empty.
+    """
     spark = store.spark
     store.create_if_absent(table, PRICE_SCHEMA)
     staged = spark.read.schema(PRICE_SCHEMA).parquet(filled_dir)
+    if touched_only and store.bucket_folders(table) is not None:
+        col, n = store.bucketing(table)
+        touched = sorted(r[0] for r in staged.select(bucket_of(col, n)).distinct().collect())
+        if touched:
+            merged = upsert(store.read_buckets(table, PRICE_SCHEMA, touched), staged)
+            store.replace_buckets(table, merged, touched)
+        return staged.count()
     merged = upsert(store.read(table, PRICE_SCHEMA), staged)
-    store.replace(table, merged)
+    store.replace(table, merged, bucket_by=default_bucketing(store, table))
     return staged.count()
 
 
@@ -43,12 +63,17 @@ def forward_fill_prices(
     store: TableStore,
     run_id: str,
     table: str = "clean_prices",
+    touched_only: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Fill ``raw`` and upsert it into ``table``; returns (rows upserted, one-row report)."""
+    """Fill ``raw`` and upsert it into ``table``; returns (rows upserted, one-row report).
+
+    ``touched_only`` rewrites only the clean table's buckets that hold
+    ``raw``'s tickers (for a refill of a few tickers).
+    """
     filled_dir = f"{store.scratch_dir(run_id)}/filled"
     if not store.is_done(filled_dir):
         forward_fill(raw.select(*KEY, *VALUES)).write.mode("overwrite").parquet(filled_dir)
-    rows = upsert_filled(store, table, filled_dir)
+    rows = upsert_filled(store, table, filled_dir, touched_only)
     return spark.read.schema(PRICE_SCHEMA).parquet(filled_dir), _report(spark, rows)
 
 
@@ -70,5 +95,5 @@ def incremental_refresh(
     run = IngestRun(store, raw_table, f"{run_id}-ingest")
     changed = run.staged_inserts().select("ticker").distinct()
     raw = store.read(raw_table, PRICE_SCHEMA).join(changed, "ticker", "left_semi")
-    _, report = forward_fill_prices(spark, raw, store, run_id=f"{run_id}-refill", table=clean_table)
+    _, report = forward_fill_prices(spark, raw, store, run_id=f"{run_id}-refill", table=clean_table, touched_only=True)
     return summary, report

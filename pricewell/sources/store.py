@@ -19,6 +19,11 @@ one ordinary Spark Parquet write.
   first generation lists the dataset's path in a ``_LINKS`` file instead of
   copying it.  Linked data is only read, never rewritten; appends land in
   segments beside it, and a replace writes a full new generation.
+* A replace may bucket the table by the hash of a key column
+  (``bucket=<k>`` folders, bucket count fixed for the table's life).  Then
+  ``replace_buckets`` rewrites only the buckets a change touches: the new
+  generation writes those and links the previous generation's other bucket
+  folders, so a small update does not rewrite a large table.
 
 Only one writer per table is assumed.  Nothing is ever deleted.  Listing goes
 through the Hadoop FileSystem API, so the root may be any Hadoop path (HDFS,
@@ -30,11 +35,19 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _GEN = re.compile(r"^gen=(\d{6})$")
 _COMMITTED = "_COMMITTED"
 _LINKS = "_LINKS"
+_BUCKETS = "_BUCKETS"
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+
+
+def bucket_of(col: str, n: int):
+    """Bucket number of a key: a stable 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
 class TableStore:
@@ -93,14 +106,7 @@ class TableStore:
         gen = self._current(name)
         if gen is None:
             return []
-        p = self._Path(self._gen_dir(name, gen), _LINKS)
-        if not self._fs.exists(p):
-            return []
-        stream = self._fs.open(p)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+        text = self._read_text(self._Path(self._gen_dir(name, gen), _LINKS)) or ""
         return [line for line in text.splitlines() if line]
 
     def segment_path(self, name: str, segment: str) -> str:
@@ -114,6 +120,54 @@ class TableStore:
             raise ValueError(f"table {name} does not exist")
         return f"{self._gen_dir(name, gen)}/seg={segment}"
 
+    def _read_text(self, path) -> str | None:
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text(self, path, text: str) -> None:
+        out = self._fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def bucketing(self, name: str) -> tuple[str, int] | None:
+        """(key column, bucket count) when the current generation is bucketed."""
+        gen = self._current(name)
+        if gen is None:
+            return None
+        text = self._read_text(self._Path(self._gen_dir(name, gen), _BUCKETS))
+        if not text:
+            return None
+        col, n = text.split()
+        return col, int(n)
+
+    def bucket_folders(self, name: str) -> dict[int, list[str]] | None:
+        """Bucket number to its folders in the current generation; None if some data is not bucketed."""
+        gen = self._current(name)
+        if gen is None or self.bucketing(name) is None:
+            return None
+        out: dict[int, list[str]] = {}
+        for link in self.links(name):
+            m = _BUCKET.match(link.rstrip("/").rsplit("/", 1)[-1])
+            if not m:
+                return None
+            out.setdefault(int(m.group(1)), []).append(link)
+        for seg in self.segments(name):
+            base = self._Path(f"{self._gen_dir(name, gen)}/seg={seg}")
+            for st in self._fs.listStatus(base):
+                m = _BUCKET.match(st.getPath().getName())
+                if st.isDirectory() and m:
+                    out.setdefault(int(m.group(1)), []).append(st.getPath().toString())
+                elif not st.getPath().getName().startswith(("_", ".")):
+                    return None
+        return out
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
@@ -133,9 +187,18 @@ class TableStore:
         if exclude_prefix:
             segs = [s for s in segs if not s.startswith(exclude_prefix)]
         paths = self.links(name) + [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
-        if gen is None or not paths:
+        return self._read_paths(paths, schema)
+
+    def _read_paths(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame(self.spark.sparkContext.emptyRDD(), schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
+    def read_buckets(self, name: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+        """Rows of the given buckets only, read from their folders (no scan of the rest)."""
+        folders = self.bucket_folders(name) or {}
+        return self._read_paths([p for b in buckets for p in folders.get(b, [])], schema)
 
     # -- writes ------------------------------------------------------------
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
@@ -155,11 +218,7 @@ class TableStore:
         gens = self._generations(name)
         gen_dir = self._gen_dir(name, (gens[-1][0] + 1) if gens else 1)
         self._fs.mkdirs(self._Path(gen_dir))
-        out = self._fs.create(self._Path(gen_dir, _LINKS), True)
-        try:
-            out.write(bytearray((path + "\n").encode("utf-8")))
-        finally:
-            out.close()
+        self._write_text(self._Path(gen_dir, _LINKS), path + "\n")
         self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
         return True
 
@@ -170,16 +229,40 @@ class TableStore:
         gen = self._current(name)
         df.write.mode("overwrite").parquet(f"{self._gen_dir(name, gen)}/seg={segment}")
 
-    def replace(self, name: str, df: DataFrame, segment: str = "base") -> None:
+    def replace(self, name: str, df: DataFrame, segment: str = "base", bucket_by: tuple[str, int] | None = None) -> None:
         """Make ``df`` the whole content of ``name`` once it is fully written.
 
         ``df`` may read the table itself: the new generation goes to a fresh
         folder and the old one stays readable until the commit marker is made.
+        ``bucket_by`` = (key column, bucket count) writes ``bucket=<k>`` folders.
         """
+        self._write_generation(name, df, segment, bucket_by, links=[])
+
+    def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
+        """Replace only ``buckets`` of a bucketed table by ``df`` (which must hold exactly their rows).
+
+        The other buckets' folders are linked from the previous generation, not copied.
+        """
+        bucket_by = self.bucketing(name)
+        folders = self.bucket_folders(name)
+        if bucket_by is None or folders is None:
+            raise ValueError(f"table {name} is not bucketed")
+        keep = [p for b, paths in sorted(folders.items()) if b not in set(buckets) for p in paths]
+        self._write_generation(name, df, "base", bucket_by, links=keep)
+
+    def _write_generation(self, name, df, segment, bucket_by, links) -> None:
         gens = self._generations(name)
         gen = (gens[-1][0] + 1) if gens else 1
         gen_dir = self._gen_dir(name, gen)
-        df.write.mode("overwrite").parquet(f"{gen_dir}/seg={segment}")
+        out = f"{gen_dir}/seg={segment}"
+        if bucket_by:
+            col, n = bucket_by
+            df.withColumn("bucket", bucket_of(col, n)).write.mode("overwrite").partitionBy("bucket").parquet(out)
+            self._write_text(self._Path(gen_dir, _BUCKETS), f"{col} {n}\n")
+        else:
+            df.write.mode("overwrite").parquet(out)
+        if links:
+            self._write_text(self._Path(gen_dir, _LINKS), "".join(p + "\n" for p in links))
         self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
 
 

@@ -87,3 +87,22 @@ def test_second_ingest_run_inserts_nothing(spark, workdir):
     assert a.keys() == b.keys()
     assert sum(r["rows_inserted"] for r in a.values()) > 0
     assert all(b[k]["rows_inserted"] == 0 and b[k]["rows_ingested"] == a[k]["rows_ingested"] for k in a)
+
+
+def test_bucket_replace_rewrites_only_touched_buckets(spark, workdir):
+    from pricewell.operators.merge import upsert
+    from pricewell.sources.store import bucket_of
+    from tests.builders import bar
+
+    store = TableStore(spark, workdir)
+    store.replace("t", bars_df(spark, GAPS), bucket_by=("ticker", 4))
+    folders_before = store.bucket_folders("t")
+    change = bars_df(spark, [bar("LEAP", "2024-03-01", 1, 1, 1, 1, 1), bar("NEWT", "2024-01-01", 2, 2, 2, 2, 2)])
+    touched = sorted(r[0] for r in change.select(bucket_of("ticker", 4)).distinct().collect())
+    merged = upsert(store.read_buckets("t", PRICE_SCHEMA, touched), change)
+    store.replace_buckets("t", merged, touched)
+    after = {(r["ticker"], r["date"]): r for r in store.read("t", PRICE_SCHEMA).collect()}
+    assert len(after) == 7
+    assert after[("LEAP", GAPS[5][1])]["volume"] == 1
+    kept = [p for b, paths in folders_before.items() if b not in touched for p in paths]
+    assert set(kept) <= set(store.links("t"))
