@@ -19,41 +19,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewell.operators.fill import forward_fill
-from pricewell.operators.merge import upsert
 from pricewell.plans.ingest import IngestRun, ingest_landed
+from pricewell.plans.merges import upsert_table
 from pricewell.schema import KEY, PRICE_SCHEMA, VALUES
-from pricewell.sources.store import TableStore, bucket_of
+from pricewell.sources.store import TableStore
 
 
 def _report(spark: SparkSession, rows: int) -> DataFrame:
     return spark.createDataFrame([("success", rows)], "status string, rows_upserted bigint")
 
 
-def default_bucketing(store: TableStore, table: str) -> tuple[str, int]:
-    """The table's bucketing, or by ticker into the session's shuffle partition count for a new table."""
-    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    return store.bucketing(table) or ("ticker", n)
-
-
 def upsert_filled(store: TableStore, table: str, filled_dir: str, touched_only: bool = False) -> int:
-    """Upsert a staged fill into ``table``; returns the number of rows upserted.
-
-    The clean table is bucketed by ticker.  With ``touched_only`` only the
-    buckets holding the fill's tickers are read and rewritten; the others are
-    carried over by reference, and nothing is written when the fill is empty.
-    """
-    spark = store.spark
-    store.create_if_absent(table, PRICE_SCHEMA)
-    staged = spark.read.schema(PRICE_SCHEMA).parquet(filled_dir)
-    if touched_only and store.bucket_folders(table) is not None:
-        col, n = store.bucketing(table)
-        touched = sorted(r[0] for r in staged.select(bucket_of(col, n)).distinct().collect())
-        if touched:
-            merged = upsert(store.read_buckets(table, PRICE_SCHEMA, touched), staged)
-            store.replace_buckets(table, merged, touched)
-        return staged.count()
-    merged = upsert(store.read(table, PRICE_SCHEMA), staged)
-    store.replace(table, merged, bucket_by=default_bucketing(store, table))
+    """Upsert a staged fill into ``table``; returns the number of rows upserted."""
+    staged = store.spark.read.schema(PRICE_SCHEMA).parquet(filled_dir)
+    upsert_table(store, table, staged, touched_only)
     return staged.count()
 
 
