@@ -226,8 +226,16 @@ class TableStore:
         """Write ``df`` as segment ``segment`` of the current generation (idempotent per id)."""
         if self._current(name) is None:
             self.create_if_absent(name, T.StructType(df.schema.fields))
-        gen = self._current(name)
-        df.write.mode("overwrite").parquet(f"{self._gen_dir(name, gen)}/seg={segment}")
+        self.write_segment(df, self.segment_path(name, segment), self.bucketing(name))
+
+    @staticmethod
+    def write_segment(df: DataFrame, path: str, bucket_by: tuple[str, int] | None) -> None:
+        """Write one segment, split into bucket folders when the table is bucketed."""
+        if bucket_by:
+            col, n = bucket_by
+            df.withColumn("bucket", bucket_of(col, n)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
     def replace(self, name: str, df: DataFrame, segment: str = "base", bucket_by: tuple[str, int] | None = None) -> None:
         """Make ``df`` the whole content of ``name`` once it is fully written.
@@ -254,13 +262,10 @@ class TableStore:
         gens = self._generations(name)
         gen = (gens[-1][0] + 1) if gens else 1
         gen_dir = self._gen_dir(name, gen)
-        out = f"{gen_dir}/seg={segment}"
+        self.write_segment(df, f"{gen_dir}/seg={segment}", bucket_by)
         if bucket_by:
             col, n = bucket_by
-            df.withColumn("bucket", bucket_of(col, n)).write.mode("overwrite").partitionBy("bucket").parquet(out)
             self._write_text(self._Path(gen_dir, _BUCKETS), f"{col} {n}\n")
-        else:
-            df.write.mode("overwrite").parquet(out)
         if links:
             self._write_text(self._Path(gen_dir, _LINKS), "".join(p + "\n" for p in links))
         self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()

@@ -106,3 +106,17 @@ def test_bucket_replace_rewrites_only_touched_buckets(spark, workdir):
     assert after[("LEAP", GAPS[5][1])]["volume"] == 1
     kept = [p for b, paths in folders_before.items() if b not in touched for p in paths]
     assert set(kept) <= set(store.links("t"))
+
+
+def test_appends_to_a_bucketed_table_stay_bucketed(spark, workdir):
+    from tests.builders import bar
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    store = TableStore(spark, workdir)
+    store.replace("stored_prices", read_table(spark, folder, "stored_bars"), bucket_by=("ticker", 4))
+    ingest_landed(spark, read_table(spark, folder, "landed_bars"), store, run_id="r")
+    store.append("stored_prices", bars_df(spark, [bar("ZZZ", "2020-01-01", 1, 1, 1, 1, 1)]), "extra")
+    assert store.bucket_folders("stored_prices") is not None
+    total = store.read("stored_prices", PRICE_SCHEMA).count()
+    by_bucket = sum(store.read_buckets("stored_prices", PRICE_SCHEMA, [b]).count() for b in range(4))
+    assert by_bucket == total
