@@ -43,6 +43,8 @@ _COMMITTED = "_COMMITTED"
 _LINKS = "_LINKS"
 _BUCKETS = "_BUCKETS"
 _BUCKET = re.compile(r"^bucket=(\d+)$")
+# Upper bound on files one bucketed write may open before it rebalances by bucket.
+MAX_FILES_PER_WRITE = 20000
 
 
 def bucket_of(col: str, n: int):

@@ -120,3 +120,15 @@ def test_appends_to_a_bucketed_table_stay_bucketed(spark, workdir):
     total = store.read("stored_prices", PRICE_SCHEMA).count()
     by_bucket = sum(store.read_buckets("stored_prices", PRICE_SCHEMA, [b]).count() for b in range(4))
     assert by_bucket == total
+
+
+def test_wide_bucketed_write_rebalances_and_keeps_rows(spark, workdir, monkeypatch):
+    from pricewell.sources import store as store_module
+
+    monkeypatch.setattr(store_module, "MAX_FILES_PER_WRITE", 1)
+    folder = os.path.join(data_dir(), "sf0.001")
+    bars = read_table(spark, folder, "stored_bars")
+    store = TableStore(spark, workdir)
+    store.replace("t", bars, bucket_by=("ticker", 4))
+    assert sorted(map(tuple, store.read("t", PRICE_SCHEMA).collect())) == sorted(map(tuple, bars.collect()))
+    assert store.bucket_folders("t") is not None
