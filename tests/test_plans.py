@@ -58,3 +58,15 @@ def test_validation_stays_in_codegen(spark, folder):
     landed = read_table(spark, folder, "landed_bars")
     text = plan_text(prepare_landed(landed).select("violations"))
     assert "lambdafunction" not in text
+
+
+# Single-partition steps allowed only over tables bounded by construction: per-partition offsets
+# of exact ranks (one row per Spark partition) and the model-release registry.
+BOUNDED_SINGLE_PARTITION = {"sorted_tickers", "feature_drift_psi", "active_model_at_request"}
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_single_partition_exchange(spark, folder, name):
+    text = plan_text(getattr(jobs, name)(spark, folder))
+    if name not in BOUNDED_SINGLE_PARTITION:
+        assert "SinglePartition" not in text
