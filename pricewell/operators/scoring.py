@@ -22,6 +22,7 @@ from pricewell.schema import (
 )
 
 Scorer = Callable[[DataFrame], DataFrame]
+REGIME_NAMES = list(PLACEHOLDER_REGIME_PROBABILITIES)
 SCORE_COLUMNS = ["regime_probabilities", "confidence", "risk_signal", "top_features"]
 
 
@@ -54,9 +55,13 @@ def stamp_model(df: DataFrame, requested: str | None = "model_version", active:
 
 
 def top_regime(probabilities: str = "regime_probabilities") -> Column:
-    """Key with the largest probability; ties go to the smaller key."""
-    ranked = F.transform(
-        F.map_entries(F.col(probabilities)),
-        lambda e: F.struct((-e["value"]).alias("neg"), e["key"].alias("key")),
-    )
-    return F.array_min(ranked)["key"]
+    """Regime with the largest probability; ties go to the smaller name.
+
+    The regimes are the fixed three, so the choice is an ``array_min`` over
+    three (negated probability, name) pairs: no lambda, so it stays inside
+    whole-stage code generation.
+    """
+    probs = F.col(probabilities)
+    neg = [F.coalesce(-probs[F.lit(r)], F.lit(float("inf"))) for r in sorted(REGIME_NAMES)]
+    pairs = [F.struct(n.alias("neg"), F.lit(r).alias("key")) for n, r in zip(neg, sorted(REGIME_NAMES))]
+    return F.array_min(F.array(*pairs))["key"]
