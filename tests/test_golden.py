@@ -210,3 +210,48 @@ def test_exploration(spark):
     assert explore.preview_rows(bars).count() == 5
     census = {r["table_name"]: r for r in explore.table_census(spark, {"raw_prices": bars, "clean_prices": bars.limit(0)}).collect()}
     assert census["raw_prices"]["row_count"] == 6 and census["clean_prices"]["is_empty"]
+
+
+def test_active_model_follows_activations_rollbacks_and_ties(spark):
+    from pricewell.operators.requests import active_model_at
+    from pricewell.schema import RELEASE_SCHEMA
+
+    def t(hour):
+        return dt.datetime(2026, 1, 1, hour, tzinfo=dt.timezone.utc)
+
+    releases = spark.createDataFrame(
+        [
+            (1, "m", "v1", "register", t(1), None, None, None, None),
+            (2, "m", "v1", "activate", t(2), None, None, None, None),
+            (3, "m", "v2", "activate", t(5), None, None, None, None),
+            (4, "m", "v3", "activate", t(5), None, None, None, None),
+            (5, "m", "v1", "rollback", t(8), None, None, None, None),
+            (6, "m", "v3", "retire", t(9), None, None, None, None),
+        ],
+        RELEASE_SCHEMA,
+    )
+    reqs = spark.createDataFrame([(1, t(0)), (2, t(2)), (3, t(6)), (4, t(10))], "seq long, received_at timestamp")
+    got = {r["seq"]: r["active_version"] for r in active_model_at(reqs, releases).collect()}
+    assert got == {1: None, 2: "v1", 3: "v3", 4: "v1"}
+
+
+def test_log_lines_parse_repeat_and_quarantine(spark):
+    from pricewell.schema import LOG_SCHEMA
+    from pricewell.sources.logs import parse_service_logs, unparsed_lines
+
+    at = dt.datetime(2026, 1, 5, 3, 18, tzinfo=dt.timezone.utc)
+    # Made-up log lines for the test: a prefixed api line, its shipper repeat, a cut-off line,
+    # a line with trailing text, and a plain failure line with a trace.
+    api = '2026/01/05 03:18:00 {"latency_ms":14,"method":"GET","path":"/recommendation","request_id":"rq-1","status_code":200,"ticker":"QXV"}'
+    lines = [
+        (1, "api", at, api),
+        (2, "api", at, api),
+        (3, "model", at, '{"request_id": "rq-1", "ticker": "QXV", "latency_ms": 0, "status_code": 200, "path": "/predict"'),
+        (4, "model", at, '{"request_id": "rq-2", "status_code": 200} extra'),
+        (5, "ingestion", at, "Ingestion failed for QXV: store unreachable\n  frame 0 in handler"),
+    ]
+    logs = spark.createDataFrame(lines, LOG_SCHEMA)
+    parsed = {r["line_id"]: r for r in parse_service_logs(logs).collect()}
+    assert set(parsed) == {1}
+    assert parsed[1]["latency_ms"] == 14 and parsed[1]["status_code"] == 200 and parsed[1]["rows_ingested"] is None
+    assert sorted(r["line_id"] for r in unparsed_lines(logs).collect()) == [3, 4, 5]
