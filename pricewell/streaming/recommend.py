@@ -1,7 +1,11 @@
 """Recommendation answers for a stream of requests.
 
 Requests arrive as files; each micro-batch is joined to the distinct stored
-tickers (a static table) and answered exactly as the batch job does.  The
+tickers and answered exactly as the batch job does.  The stored bars are a
+static table for the stream, so their distinct tickers are materialised once
+when the stream starts (a reliable checkpoint in the shared checkpoint
+folder) and each micro-batch joins against that small table instead of
+rescanning the bars.  The
 Parquet file sink and its checkpoint make the output exactly-once: after a
 restart every request still appears once.
 """
@@ -18,7 +22,8 @@ from pricewell.schema import REQUEST_SCHEMA
 def recommendation_stream(spark: SparkSession, source_dir: str, bars: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of answers to the requests landing in ``source_dir``."""
     reqs = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    return recommend(reqs, bars).drop("received_at")
+    known = bars.select("ticker").distinct().checkpoint(eager=True)
+    return recommend(reqs, known).drop("received_at")
 
 
 def run_recommendation_stream(
