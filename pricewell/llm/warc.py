@@ -1,7 +1,7 @@
 """Web archives in ZIP packages: written with repeated payloads as revisits, read by byte ranges.
 
-A package stores one WARC file and an index of its records, uncompressed, so that
-any record can be read in place.  The reader parses the ZIP directory at the
+A package stores one WARC file and an index of its records as they are, so that any
+record can be read in place; each record is compressed by itself.  The reader parses the ZIP directory at the
 package's end (ZIP64 fields included), finds the stored members, and deals the
 indexed records out to tasks, which read only their byte ranges.
 
@@ -13,6 +13,7 @@ them, so a repeated task leaves no double records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
@@ -31,8 +32,8 @@ from pricewell.workspace import new_workspace
 
 MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 64_000_000
-RANGE_BYTES = 4_000_000
-ARCHIVE, INDEX = "archive/data.warc", "indexes/index.jsonl"
+RANGE_BYTES = 1_000_000
+ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -102,7 +103,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
                     while piece is not None and at < package_bytes:
                         columns = (piece.column(c).to_pylist() for c in ("page_id", "url", "digest", "refers_to"))
                         for payload, page_id, url, digest, refers_to in zip(utf8(piece.column("html")), *columns, strict=True):
-                            data = record(page_id, url, payload, digest, refers_to)
+                            data = gzip.compress(record(page_id, url, payload, digest, refers_to), 6, mtime=0)
                             archive.write(data)
                             index.append(json.dumps({"page": page_id, "offset": at, "length": len(data)}))
                             at += len(data)
@@ -171,11 +172,13 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                 with system.open_input_file(path) as file:
                     data, at, found = file.read_at(sum(row["lengths"]), row["start"]), 0, []
                 for length in row["lengths"]:
-                    found.append(parse_record(data[at : at + length]))
+                    found.append(parse_record(gzip.decompress(data[at : at + length])))
                     at += length
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    ranges = packages.mapInArrow(locate, "package string, start long, lengths array<long>").repartition("package", "start")
+    # A few bytes name a large range, so the number of tasks is fixed here and not left to the rows' size.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = packages.mapInArrow(locate, "package string, start long, lengths array<long>").repartition(tasks, "package", "start")
     fields = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return ranges.mapInArrow(read, fields)
 
