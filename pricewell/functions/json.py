@@ -2,9 +2,9 @@
 
 ``from_json`` alone accepts trailing text after a valid object (it stops at
 the end of the first value).  Wrapping the text in brackets and parsing it as
-an array makes any extra value or stray text a parse error, so a text counts
-as one complete JSON object only when the wrapped parse yields exactly one
-element and the text starts with '{'.
+an array with an empty object as end marker exposes any extra value or stray text:
+a text counts as one complete JSON object only when the wrapped parse yields
+exactly it and the marker, and the text starts with '{'.
 """
 
 from __future__ import annotations
@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 
 def wrapped_parse(text: Column, element_type: str = "string") -> Column:
-    """``text`` parsed as the single element of a JSON array of ``element_type`` (null when malformed).
+    """``text`` parsed as the first element of a JSON array of ``element_type`` (null when malformed).
 
     Select it into its own column and test it with :func:`is_one_object`:
     Spark evaluates a column once, while an expression repeated in several
     output columns outside code generation may be parsed again for each.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element_type}>")
+    options = {"allowSingleQuotes": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{element_type}>", options)
 
 
 def is_one_object(text: Column, wrapped: Column) -> Column:
-    """True when ``wrapped`` (see :func:`wrapped_parse`) holds exactly one value and ``text`` is an object."""
-    starts = F.ltrim(text).startswith("{")
-    return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 1) & starts, F.lit(False))
+    """True when ``wrapped`` (see :func:`wrapped_parse`) holds exactly one value before the marker and ``text`` is an object."""
+    starts = text.rlike("^[ \\t\\r\\n]*\\{")
+    return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 2) & starts, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -21,7 +21,7 @@ from pricewell.plans.transform import forward_fill_prices as _forward_fill_price
 from pricewell.schema import VALUES
 from pricewell.sources.store import TableStore
 from pricewell.sources.tables import read_table, table_exists, table_path
-from pricewell.workspace import new_workspace
+from pricewell.workspace import new_run, new_workspace
 from pricewell.plans import audit as _audit
 from pricewell.plans import backfill as _backfill
 from pricewell.plans import merges as _merges
@@ -42,6 +42,9 @@ FIVE_YEARS_AS_OF = dt.date(2026, 12, 31)
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars; none if the table does not exist yet."""
+    if not table_exists(spark, folder, "stored_bars"):
+        return spark.createDataFrame([], PRICE_SCHEMA)
     return read_table(spark, folder, "stored_bars")
 
 
@@ -121,7 +124,7 @@ def table_census(spark: SparkSession, folder: str) -> DataFrame:
 def forward_fill_prices(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Fill the stored bars and upsert them into the clean table; returns the rows upserted."""
     store = TableStore(spark, warehouse or new_workspace(spark, "forward-fill"))
-    rows, _ = _forward_fill_prices(spark, _bars(spark, folder), store, run_id="fill")
+    rows, _ = _forward_fill_prices(spark, _bars(spark, folder), store, run_id=new_run("fill"))
     return rows
 
 
@@ -208,16 +211,19 @@ CLEAN = "clean_prices"
 
 
 def _store_with_prices(spark: SparkSession, folder: str, label: str, warehouse: str | None) -> TableStore:
-    """A store whose price table starts as the folder's stored bars, read in place (not copied)."""
+    """A store whose price table starts as the folder's stored bars, read in place (not copied), or empty without them."""
     store = TableStore(spark, warehouse or new_workspace(spark, label))
-    store.link(STORED, table_path(folder, "stored_bars"))
+    if table_exists(spark, folder, "stored_bars"):
+        store.link(STORED, table_path(folder, "stored_bars"))
+    else:
+        store.create_if_absent(STORED, PRICE_SCHEMA)
     return store
 
 
 def ingest_landed_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Validate downloads and insert new keys into the stored table; returns the per-download summary."""
     store = _store_with_prices(spark, folder, "ingest", warehouse)
-    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id="ingest", table=STORED)
+    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id=new_run("ingest"), table=STORED)
     return summary
 
 
@@ -225,10 +231,10 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, warehouse: str |
     """Run the ingest in slices of ``chunks_per_call`` fetch months, each call resuming the last; returns the table."""
     store = _store_with_prices(spark, folder, "resume", warehouse)
     landed_df = _landed(spark, folder)
-    finished = False
+    run, finished = new_run("resume"), False
     while not finished:
         _, finished = _ingest_landed(
-            spark, landed_df, store, run_id="resume", table=STORED, max_chunks=chunks_per_call, chunk_unit="month"
+            spark, landed_df, store, run_id=run, table=STORED, max_chunks=chunks_per_call, chunk_unit="month"
         )
     return store.read(STORED, PRICE_SCHEMA)
 
@@ -236,7 +242,7 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, warehouse: str |
 def insert_if_absent(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Insert the first valid landed row of each new key; returns the table after."""
     store = _store_with_prices(spark, folder, "insert", warehouse)
-    return _merges.insert_good_rows(_landed(spark, folder), store, run_id="insert", table=STORED)
+    return _merges.insert_good_rows(_landed(spark, folder), store, run_id=new_run("insert"), table=STORED)
 
 
 def upsert_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -255,7 +261,7 @@ def quarantine_bad_bars(spark: SparkSession, folder: str, warehouse: str | None
     """Quarantine rule-breaking landed rows and insert the rest; returns the quarantine table."""
     store = _store_with_prices(spark, folder, "quarantine", warehouse)
     return _merges.quarantine_then_insert(
-        _landed(spark, folder), store, run_id="quarantine", quarantine_dir=f"{store.root}/quarantined_bars", table=STORED
+        _landed(spark, folder), store, run_id=new_run("quarantine"), quarantine_dir=f"{store.root}/quarantined_bars", table=STORED
     )
 
 
@@ -274,14 +280,14 @@ def load_bars(spark: SparkSession, folder: str, as_of: dt.date = FIVE_YEARS_AS_O
 def backfill_five_years(spark: SparkSession, folder: str, warehouse: str | None = None, as_of: dt.date = FIVE_YEARS_AS_OF) -> DataFrame:
     """Ingest five years of landed bars for every ticker requested for ingest; returns the summary."""
     store = _store_with_prices(spark, folder, "backfill", warehouse)
-    return _backfill.backfill(spark, _landed(spark, folder), _requests(spark, folder), store, "backfill", as_of, STORED)
+    return _backfill.backfill(spark, _landed(spark, folder), _requests(spark, folder), store, new_run("backfill"), as_of, STORED)
 
 
 def incremental_refresh_clean(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Fill the clean table, ingest new landed bars, refill only changed tickers; returns the clean table."""
     store = _store_with_prices(spark, folder, "refresh", warehouse)
-    _forward_fill_prices(spark, store.read(STORED, PRICE_SCHEMA), store, run_id="initial-fill", table=CLEAN)
-    _incremental_refresh(spark, _landed(spark, folder), store, run_id="daily", raw_table=STORED, clean_table=CLEAN)
+    _forward_fill_prices(spark, store.read(STORED, PRICE_SCHEMA), store, run_id=new_run("initial-fill"), table=CLEAN)
+    _incremental_refresh(spark, _landed(spark, folder), store, run_id=new_run("daily"), raw_table=STORED, clean_table=CLEAN)
     return store.read(CLEAN, PRICE_SCHEMA)
 
 
@@ -289,15 +295,15 @@ def audit_recommendations(spark: SparkSession, folder: str, warehouse: str | Non
     """Append one api audit record per recommendation request; returns the records written."""
     root = warehouse or new_workspace(spark, "audit")
     answers = rec.recommend(_requests(spark, folder), _bars(spark, folder))
-    out = _audit.append_audit(_audit.recommendation_audit(answers), f"{root}/audit", "recommendations")
+    out = _audit.append_audit(_audit.recommendation_audit(answers), f"{root}/audit", new_run("recommendations"))
     return _audit.read_audit(spark, out, _audit.T.StructField("seq", _audit.T.LongType()))
 
 
 def audit_ingest_batches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the landed downloads and append one ingestion audit record per download; returns the records."""
     store = _store_with_prices(spark, folder, "audit-ingest", warehouse)
-    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id="ingest", table=STORED)
-    out = _audit.append_audit(_audit.ingest_audit(summary), f"{store.root}/audit", "ingest")
+    summary, _ = _ingest_landed(spark, _landed(spark, folder), store, run_id=new_run("ingest"), table=STORED)
+    out = _audit.append_audit(_audit.ingest_audit(summary), f"{store.root}/audit", new_run("ingest"))
     return _audit.read_audit(spark, out, _audit.T.StructField("batch_id", _audit.T.LongType()))
 
 
@@ -325,7 +331,7 @@ def payload_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_price_payloads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Decode payloads, validate each as a batch and insert new keys; returns the per-payload report."""
     store = _store_with_prices(spark, folder, "payloads", warehouse)
-    return _payload_plan.ingest_payloads(spark, _payloads(spark, folder), store, run_id="payloads", table=STORED)
+    return _payload_plan.ingest_payloads(spark, _payloads(spark, folder), store, run_id=new_run("payloads"), table=STORED)
 
 
 def parse_service_logs(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

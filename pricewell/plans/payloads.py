@@ -76,7 +76,7 @@ def ingest_payloads(
         ok = outcomes.where(F.col("status") == "success").select("payload_id")
         accepted = entries.where(F.col("parsed")).join(ok, "payload_id", "left_semi")
         first = pick_per_key(accepted, PAYLOAD_ORDER, ["payload_id", *VALUES])
-        target = store.read(table, PRICE_SCHEMA, exclude_prefix=run_id)
+        target = store.read(table, PRICE_SCHEMA, exclude=run_id)
         new_keys(first, target).select(*STAGED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(inserts_dir)
         staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
         counts = staged.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
@@ -89,5 +89,6 @@ def ingest_payloads(
             F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"),
         ).write.mode("overwrite").parquet(summary_dir)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
-    store.append(table, staged.select(*KEY, *PRICES, "volume"), segment=run_id)
+    missing = new_keys(staged.select(*KEY, *PRICES, "volume"), store.read(table, PRICE_SCHEMA, exclude=run_id))
+    store.append(table, missing, segment=run_id)
     return spark.read.parquet(summary_dir)

@@ -43,8 +43,8 @@ _COMMITTED = "_COMMITTED"
 _LINKS = "_LINKS"
 _BUCKETS = "_BUCKETS"
 _BUCKET = re.compile(r"^bucket=(\d+)$")
-# Upper bound on files one bucketed write may open before it rebalances by bucket.
-MAX_FILES_PER_WRITE = 20000
+#: Parts a run's id from the name of one of its segments; run ids do not contain it.
+RUN_PART = "+"
 
 
 def bucket_of(col: str, n: int):
@@ -177,17 +177,22 @@ class TableStore:
         """True when a Spark write to ``path`` committed."""
         return self._fs.exists(self._Path(path, "_SUCCESS"))
 
+    def mark_done(self, path: str) -> None:
+        """Make ``is_done(path)`` true."""
+        self._fs.create(self._Path(path, "_SUCCESS"), True).close()
+
     # -- reads -------------------------------------------------------------
-    def read(self, name: str, schema: T.StructType, exclude_prefix: str | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType, exclude: str | None = None) -> DataFrame:
         """Current rows of ``name``; an absent table reads as empty.
 
-        ``exclude_prefix`` hides segments whose id starts with it, so that a
-        retried job can plan against the table as it was before its own writes.
+        ``exclude`` hides the segment of that id, or all segments of the run of
+        that id, so that a retried job can plan against the table as it was
+        before its own writes.
         """
         gen = self._current(name)
         segs = self.segments(name)
-        if exclude_prefix:
-            segs = [s for s in segs if not s.startswith(exclude_prefix)]
+        if exclude:
+            segs = [s for s in segs if exclude not in (s, s.split(RUN_PART)[0])]
         paths = self.links(name) + [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
         return self._read_paths(paths, schema)
 
@@ -232,10 +237,14 @@ class TableStore:
 
     @staticmethod
     def write_segment(df: DataFrame, path: str, bucket_by: tuple[str, int] | None) -> None:
-        """Write one segment, split into bucket folders when the table is bucketed."""
+        """Write one segment, split into bucket folders when the table is bucketed.
+
+        Rows are gathered by bucket first, so that a bucket gets as many files
+        as its size asks for and not one from every task.
+        """
         if bucket_by:
             col, n = bucket_by
-            df.withColumn("bucket", bucket_of(col, n)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+            df.withColumn("bucket", bucket_of(col, n)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
 

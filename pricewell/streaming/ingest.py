@@ -29,7 +29,7 @@ def ingest_micro_batch(store: TableStore, table: str, batch: DataFrame, epoch: i
     spark = store.spark
     run_id = _epoch_id(epoch)
     store.create_if_absent(SUMMARIES, BATCH_SUMMARY_SCHEMA)
-    seen = store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA, exclude_prefix=run_id).select("batch_id")
+    seen = store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA, exclude=run_id).select("batch_id")
     fresh = batch.join(seen, "batch_id", "left_anti")
     summary, _ = ingest_landed(spark, fresh, store, run_id=run_id, table=table)
     store.append(SUMMARIES, summary, segment=run_id)

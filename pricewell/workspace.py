@@ -30,3 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/pricewell/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def new_run(label: str) -> str:
+    """An id for one run of a job; pass the same id again only to resume that run."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"

@@ -1,11 +1,16 @@
 """The price store: idempotent appends, replaces that survive a failed write, resumable ingest."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricewell import jobs
+from pricewell.functions.json import is_json_object
+from pricewell.operators.ranking import global_rank
 from pricewell.plans.ingest import ingest_landed
+from pricewell.plans.merges import upsert_good_rows
 from pricewell.schema import PRICE_SCHEMA
 from pricewell.sources.store import TableStore, import_table
 from pricewell.sources.tables import read_table
@@ -19,7 +24,7 @@ def test_append_same_segment_twice_lands_once(spark, workdir):
     store.append("t", bars_df(spark, SEED), "s1")
     store.append("t", bars_df(spark, SEED), "s1")
     assert store.read("t", PRICE_SCHEMA).count() == 3
-    assert store.read("t", PRICE_SCHEMA, exclude_prefix="s1").count() == 0
+    assert store.read("t", PRICE_SCHEMA, exclude="s1").count() == 0
 
 
 def test_failed_replace_keeps_previous_content(spark, workdir):
@@ -69,7 +74,7 @@ def test_linked_table_is_read_in_place_and_never_rewritten(spark, workdir):
     assert not store.link("t", src)
     store.append("t", bars_df(spark, GAPS[3:]), "more")
     assert store.read("t", PRICE_SCHEMA).count() == 6
-    assert store.read("t", PRICE_SCHEMA, exclude_prefix="more").count() == 3
+    assert store.read("t", PRICE_SCHEMA, exclude="more").count() == 3
     store.replace("t", store.read("t", PRICE_SCHEMA).where(F.col("ticker") != "MSFT"))
     assert store.read("t", PRICE_SCHEMA).count() == 5
     assert spark.read.parquet(src).count() == 3
@@ -122,13 +127,54 @@ def test_appends_to_a_bucketed_table_stay_bucketed(spark, workdir):
     assert by_bucket == total
 
 
-def test_wide_bucketed_write_rebalances_and_keeps_rows(spark, workdir, monkeypatch):
-    from pricewell.sources import store as store_module
-
-    monkeypatch.setattr(store_module, "MAX_FILES_PER_WRITE", 1)
-    folder = os.path.join(data_dir(), "sf0.001")
-    bars = read_table(spark, folder, "stored_bars")
+def test_bucketed_write_makes_few_files(spark, workdir):
+    bars = read_table(spark, os.path.join(data_dir(), "sf0.001"), "stored_bars").repartition(8)
     store = TableStore(spark, workdir)
     store.replace("t", bars, bucket_by=("ticker", 4))
+    assert len(list(Path(workdir).rglob("*.parquet"))) <= 4
     assert sorted(map(tuple, store.read("t", PRICE_SCHEMA).collect())) == sorted(map(tuple, bars.collect()))
-    assert store.bucket_folders("t") is not None
+
+
+def test_runs_are_told_apart_by_their_whole_id(spark, workdir):
+    folder = os.path.join(data_dir(), "sf0.001")
+    store, landed = TableStore(spark, workdir), read_table(spark, folder, "landed_bars")
+    for run in ("load-2026", "load"):
+        ingest_landed(spark, landed, store, run_id=run)
+    table = store.read("stored_prices", PRICE_SCHEMA)
+    assert table.count() == table.select("ticker", "date").distinct().count() > 0
+
+
+def test_jobs_repeated_on_one_warehouse_keep_earlier_rows(spark, workdir):
+    small, large = (os.path.join(data_dir(), sf) for sf in ("sf0.001", "sf0.01"))
+    before = jobs.insert_if_absent(spark, small, warehouse=workdir).select("ticker", "date").collect()
+    after = jobs.insert_if_absent(spark, large, warehouse=workdir).select("ticker", "date")
+    assert set(before) <= set(after.collect()) and after.count() == after.distinct().count()
+    assert jobs.ingest_landed_bars(spark, large, warehouse=workdir).agg({"rows_inserted": "sum"}).first()[0] == 0
+
+
+def test_missing_price_table_counts_as_empty(spark, workdir):
+    assert jobs.seed_price_table(spark, f"{workdir}/none").count() == 3
+    assert jobs.forward_fill_prices(spark, f"{workdir}/none").count() == 0
+
+
+def test_ingest_resumed_after_an_upsert_keeps_keys_unique(spark, workdir):
+    landed = read_table(spark, os.path.join(data_dir(), "sf0.001"), "landed_bars")
+    store = TableStore(spark, workdir)
+    ingest_landed(spark, landed, store, run_id="r", max_chunks=1, chunk_unit="month")
+    upsert_good_rows(landed, store)
+    while not ingest_landed(spark, landed, store, run_id="r", max_chunks=4, chunk_unit="month")[1]:
+        pass
+    table = store.read("stored_prices", PRICE_SCHEMA)
+    assert table.count() == table.select("ticker", "date").distinct().count()
+
+
+def test_ranks_keep_all_rows_with_further_columns(spark):
+    rows = spark.range(20_000).selectExpr("hash(id) as v", "id as other")
+    ranks = global_rank(rows, ["v"]).agg({"rank": "max", "*": "count", "other": "sum"}).first()
+    assert sorted(ranks) == [20_000, 20_000, sum(range(20_000))]
+
+
+def test_only_one_complete_json_object_counts(spark):
+    texts = {'{"a": 1}': True, ' \n{"a": {}}\n': True, '{"a": 1}] trailing': False, "{'a': 1}": False, '{"a": 1': False, '{"a":1},{"a":2}': False, "[]": False}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in frame.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == texts
