@@ -2,8 +2,14 @@
 
 Words are hashed into 2**18 classes, so a rare word shares its class with others
 and the tables of single words have a fixed size, which makes them safe to
-broadcast.  Pair counts have no such bound: they are kept as a table spread by
-pair, and every document's pairs are joined to it.
+send to every task.  Pair counts have no such bound: they are spread over 4096
+shards by a hash of the pair, and every document's pairs are joined to them there.
+
+The join moves packed pairs instead of rows.  A shard knows 12 of a pair's 36
+bits, so 24 bits and the number of the document within its block of 256 make
+four bytes a word.  A shard's trusted pairs sort before the pairs to score, so a
+task counts the first and scores the second as they pass; it holds the distinct
+pairs of one shard, which are 2**24 at most.
 
 A trusted document is scored with its own counts taken out, as if the model had
 not seen it.  Per language, a quantile of the trusted documents' perplexities is
@@ -14,73 +20,299 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.llm.text import SOLID, Words, blocks, utf8
+from pricewell.llm.text import SOLID, Words, blocks, mix, utf8
 from pricewell.workspace import new_workspace
 
 CLASS_BITS = 18
 CLASSES = 1 << CLASS_BITS
+KEY_BITS = 24
+SHARDS = 1 << (2 * CLASS_BITS - KEY_BITS)
+BLOCK_ROWS = 256
+HELD = 4_000_000
 QUANTILE = 0.995
 
+_LOW = np.uint64(CLASSES - 1)
+_KEY = np.uint64((1 << KEY_BITS) - 1)
+_CLASS_SHIFT, _KEY_SHIFT = np.uint64(CLASS_BITS), np.uint64(KEY_BITS)
+
+
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: its text, the class of the word before it (0 at the start), and its own class."""
+    words = Words(texts, SOLID)
+    word = words.hash >> np.uint64(64 - CLASS_BITS)
+    before = np.roll(word, 1)
+    before[words.position == 0] = 0
+    return words.doc, before, word
+
+
+def _scatter(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 36-bit key of each pair, evenly spread, from which ``_gather`` gets the pair back."""
+    word = word ^ mix(before + np.uint64(1)) & _LOW
+    return (before ^ mix(word + np.uint64(1)) & _LOW) << _CLASS_SHIFT | word
+
+
+def _gather(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    word = key & _LOW
+    before = key >> _CLASS_SHIFT ^ mix(word + np.uint64(1)) & _LOW
+    return before, word ^ mix(before + np.uint64(1)) & _LOW
+
+
+def _by_shard(sizes: np.ndarray, data: np.ndarray, width: int) -> tuple[np.ndarray, pa.Array]:
+    """The shards that have entries, and their parts of ``data`` as binary values."""
+    shards = np.flatnonzero(sizes)
+    ends = np.concatenate(([0], np.cumsum(sizes[shards]))) * width
+    return shards, pa.Array.from_buffers(pa.binary(), len(shards), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _pack_sorted(keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Per shard, the steps between its sorted keys: all low bytes, then all middle, then all high ones, which compress."""
+    keys = np.sort(keys)
+    shard = (keys >> _KEY_SHIFT).astype(np.int64)
+    sizes = np.bincount(shard, minlength=SHARDS)
+    first = np.cumsum(sizes) - sizes
+    rest = (keys & _KEY).astype(np.int64)
+    step = np.diff(rest, prepend=0)
+    step[first[sizes > 0]] = rest[first[sizes > 0]]
+    at, out = np.arange(len(keys)) + 2 * first[shard], np.empty(3 * len(keys), np.uint8)
+    for plane in range(3):
+        out[at + plane * sizes[shard]] = step >> 8 * plane & 255
+    return _by_shard(sizes, out, 3)
+
+
+def _unpack_sorted(data: np.ndarray) -> np.ndarray:
+    low, middle, high = data.reshape(3, -1).astype(np.int64)
+    return np.cumsum(low | middle << 8 | high << 16)
+
 
-def pairs(docs: DataFrame) -> DataFrame:
-    """(doc_id, pair, n): how often each pair of successive words occurs in each text; the first word follows class 0."""
+def trusted_pairs(docs: DataFrame) -> DataFrame:
+    """(shard, pairs): all word pairs of the texts, packed."""
 
     def run(batches):
+        held, size = [], 0
         for batch in blocks(batches):
-            words = Words(utf8(batch.column("text")), SOLID)
-            word = (words.hash >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-            before = np.concatenate(([0], word[:-1])) if len(word) else word
-            before[words.position == 0] = 0
-            key = before << CLASS_BITS | word
-            order = np.lexsort((key, words.doc))
-            key, doc = key[order], words.doc[order]
-            new = np.flatnonzero(np.concatenate(([True], (np.diff(key) != 0) | (np.diff(doc) != 0)))) if len(key) else order
-            n = np.diff(np.concatenate((new, [len(key)])))
-            ids = batch.column("doc_id").take(pa.array(doc[new]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(key[new]), pa.array(n.astype(np.int32) if len(new) else [], pa.int32())], names=["doc_id", "pair", "n"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(run, "doc_id long, pair long, n int")
-
-
-def fit(trusted: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, list[float]]:
-    """Pair counts, context totals, continuation counts and the three discounts of a model of ``trusted``."""
-    pairs(trusted).groupBy("pair").agg(F.sum("n").alias("c")).write.parquet(f"{folder}/pairs")
-    counts = trusted.sparkSession.read.parquet(f"{folder}/pairs")
-    times = lambda k: F.count_if(F.col("c") == k)
-    n1, n2, n3, n4 = (max(1, n) for n in counts.select(*[times(k) for k in (1, 2, 3, 4)]).first())
-    share = n1 / (n1 + 2 * n2)
-    discounts = [max(0.1, k - (k + 1) * share * above / of) for k, above, of in ((1, n2, n1), (2, n3, n2), (3, n4, n3))]
-    taken = sum((F.lit(d) * n for d, n in zip(discounts, (times(1), times(2), F.count_if(F.col("c") > 2)), strict=True)), F.lit(0.0))
-    contexts = counts.groupBy(F.shiftright("pair", CLASS_BITS).alias("context")).agg(F.sum("c").alias("total"), taken.alias("taken"))
-    words = counts.groupBy(F.col("pair").bitwiseAND(F.lit(CLASSES - 1)).alias("word")).agg(F.count(F.lit(1)).alias("before"))
-    return counts, contexts, words, discounts
+            _, before, word = word_pairs(utf8(batch.column("text")))
+            held.append(_scatter(before, word))
+            size += len(word)
+            if size >= HELD:
+                shards, data = _pack_sorted(np.concatenate(held))
+                held, size = [], 0
+                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), data], names=["shard", "pairs"])
+        if size:
+            shards, data = _pack_sorted(np.concatenate(held))
+            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), data], names=["shard", "pairs"])
+
+    return docs.select("text").mapInArrow(run, "shard int, pairs binary")
+
+
+class Tally:
+    """Distinct keys of one shard with their counts."""
+
+    def __init__(self):
+        self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.held, self.size = [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.held.append(keys)
+        self.size += len(keys)
+        if self.size >= HELD:
+            self.settle()
+
+    def settle(self) -> None:
+        """Count the keys added since the last call."""
+        if self.held:
+            keys = np.concatenate([self.keys, *self.held])
+            weights = np.concatenate([self.counts, np.ones(self.size, np.int64)])
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            new = np.flatnonzero(np.diff(keys, prepend=-1))
+            self.keys, self.counts = keys[new], np.add.reduceat(weights[order], new) if len(new) else self.counts
+            self.held, self.size = [], 0
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """How often each of ``keys`` was added."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of a binary column."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return ends, np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
+
+
+CLASS_STATS = ["total", "ones", "twos", "threes", "fours", "more", "before"]
+
+
+def class_statistics(pairs: DataFrame) -> DataFrame:
+    """Per class: words after it, distinct pairs it starts by count (1, 2, 3, 4, more), and distinct pairs it ends."""
+
+    def run(batches):
+        table, held, size = np.zeros((len(CLASS_STATS), CLASSES), np.int64), [], 0
+        shard, tally = None, Tally()
+
+        def fold():
+            keys, counts = (np.concatenate(part) for part in zip(*held, strict=True))
+            before, word = (part.astype(np.int64) for part in _gather(keys))
+            table[0] += np.bincount(before, counts, CLASSES).astype(np.int64)
+            for times in range(1, 6):
+                table[times] += np.bincount(before[np.minimum(counts, 5) == times], minlength=CLASSES)
+            table[6] += np.bincount(word, minlength=CLASSES)
+            held.clear()
+
+        def close():
+            tally.settle()
+            held.append((np.uint64(shard) << _KEY_SHIFT | tally.keys.astype(np.uint64), tally.counts))
+            return len(tally.keys)
+
+        for batch in batches:
+            ends, data = _binary(batch.column("pairs"))
+            for i, at in enumerate(batch.column("shard").to_pylist()):
+                if at != shard:
+                    size += close() if shard is not None else 0
+                    shard, tally = at, Tally()
+                    if size >= HELD:
+                        fold()
+                        size = 0
+                tally.add(_unpack_sorted(data[ends[i] : ends[i + 1]]))
+        if shard is not None:
+            close()
+            fold()
+        used = np.flatnonzero(table.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(row[used]) for row in table)], names=["class", *CLASS_STATS])
+
+    sorted_pairs = pairs.repartition("shard").sortWithinPartitions("shard")
+    stats = sorted_pairs.mapInArrow(run, "class long, " + ", ".join(f"{name} long" for name in CLASS_STATS))
+    return stats.groupBy("class").agg(*[F.sum(name).alias(name) for name in CLASS_STATS])
+
+
+class Model:
+    """What all tasks need besides the pair counts: discounts and the tables of single classes."""
+
+    def __init__(self, stats: DataFrame):
+        # One row per class, so 2**18 at most.
+        rows = stats.toPandas()
+        n1, n2, n3, n4 = (max(1, int(rows[name].sum())) for name in ("ones", "twos", "threes", "fours"))
+        share = n1 / (n1 + 2 * n2)
+        self.discounts = np.array([0.0] + [max(0.1, k - (k + 1) * share * above / of) for k, above, of in ((1, n2, n1), (2, n3, n2), (3, n4, n3))])
+        self.kinds = int(rows["before"].sum())
+        self.total, self.taken, self.before = np.zeros((3, CLASSES))
+        at = rows["class"].to_numpy(np.int64)
+        self.total[at], self.before[at] = rows["total"], rows["before"]
+        self.taken[at] = self.discounts[1] * rows["ones"] + self.discounts[2] * rows["twos"] + self.discounts[3] * (rows["threes"] + rows["fours"] + rows["more"])
+
+    def log_probability(self, before: np.ndarray, word: np.ndarray, count: np.ndarray, own: np.ndarray | int = 0) -> np.ndarray:
+        """Of each pair seen ``count`` times, with ``own`` of them taken out."""
+        left = np.maximum(count - own, 0)
+        ends = np.maximum(self.before[word] - ((own > 0) & (left == 0)), 0)
+        base = (ends + 1) / (self.kinds + CLASSES)
+        total = np.maximum(self.total[before] - own, 1)
+        seen = (left - self.discounts[np.minimum(left, 3)] + np.minimum(self.taken[before], total) * base) / total
+        return np.log(np.where(self.total[before] > 0, seen, base))
+
+
+REQUEST = "shard int, row long, pairs binary, doc_id long, lang string, n_words long"
+
+
+def pairs_to_score(docs: DataFrame) -> DataFrame:
+    """Packed word pairs by shard and block, and one row per document that names it.
+
+    Rows are told apart by partition and place, so ``docs`` should be a written
+    table: a task that runs again must find the same rows.
+    """
+
+    def run(batches):
+        row = TaskContext.get().partitionId() << 40
+        for block in blocks(batches):
+            for start in range(0, block.num_rows, BLOCK_ROWS):
+                batch = block.slice(start, BLOCK_ROWS)
+                doc, before, word = word_pairs(utf8(batch.column("text")))
+                key = _scatter(before, word)
+                shard = (key >> _KEY_SHIFT).astype(np.uint16)
+                packed = (key & _KEY | doc.astype(np.uint64) << _KEY_SHIFT).astype(np.uint32)[np.argsort(shard, kind="stable")]
+                shards, data = _by_shard(np.bincount(shard, minlength=SHARDS), packed, 4)
+                none = [pa.nulls(len(shards), kind) for kind in (pa.int64(), pa.string(), pa.int64())]
+                names = ["shard", "row", "pairs", "doc_id", "lang", "n_words"]
+                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(np.full(len(shards), row)), data, *none], names=names)
+                rows = row + np.arange(batch.num_rows)
+                n_words = np.bincount(doc, minlength=batch.num_rows)
+                named = [batch.column("doc_id"), batch.column("lang").cast(pa.string()), pa.array(n_words, pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(rows % SHARDS, pa.int32()), pa.array(rows), pa.nulls(len(rows), pa.binary()), *named], names=names)
+                row += batch.num_rows
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, REQUEST)
+
+
+def _sums(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Add up (row, seen, unseen) by row."""
+    row, seen, unseen = (np.concatenate(part) for part in zip(*parts, strict=True))
+    rows, at = np.unique(row, return_inverse=True)
+    return rows, np.bincount(at, seen, len(rows)), np.bincount(at, unseen, len(rows))
 
 
 def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, n_words, seen, unseen): mean log probability per word, with and without the document's own counts."""
-    counts, contexts, words, discounts = fit(trusted, folder)
-    kinds = float(counts.count())
-
-    def log_probability(own: Column) -> Column:
-        c = F.greatest(F.coalesce("c", F.lit(0)) - own, F.lit(0))
-        discount = F.when(c == 0, 0.0).when(c == 1, discounts[0]).when(c == 2, discounts[1]).otherwise(discounts[2])
-        before = F.greatest(F.coalesce("before", F.lit(0)) - F.when((own > 0) & (c == 0), 1).otherwise(0), F.lit(0))
-        base = (before + 1) / F.lit(kinds + CLASSES)
-        total = F.greatest(F.col("total") - own, F.lit(1))
-        return F.log(F.coalesce((c - discount + F.least("taken", total) * base) / total, base)) * F.col("n")
-
-    rows = pairs(docs).withColumns({"context": F.shiftright("pair", CLASS_BITS), "word": F.col("pair").bitwiseAND(F.lit(CLASSES - 1))})
-    # Both word tables hold 2**18 rows at most.
-    joined = rows.join(counts, "pair", "left").join(F.broadcast(contexts), "context", "left").join(F.broadcast(words), "word", "left")
-    return joined.groupBy("doc_id").agg(
-        F.sum("n").alias("n_words"),
-        (F.sum(log_probability(F.lit(0))) / F.sum("n")).alias("seen"),
-        (F.sum(log_probability(F.col("n"))) / F.sum("n")).alias("unseen"),
+    """(doc_id, lang, n_words, seen, unseen) per row: mean log probability per word, with and without the text's own counts."""
+    counted = trusted_pairs(trusted)
+    class_statistics(counted).write.parquet(f"{folder}/classes")
+    model = Model(docs.sparkSession.read.parquet(f"{folder}/classes"))
+
+    def run(batches):
+        shard, tally, parts, size = None, Tally(), [], 0
+        names = ["row", "doc_id", "lang", "n_words", "seen", "unseen"]
+
+        def out(row, seen, unseen):
+            none = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.string(), pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(row), *none, pa.array(seen), pa.array(unseen)], names=names)
+
+        for batch in batches:
+            heads = batch.filter(batch.column("n_words").is_valid())
+            if heads.num_rows:
+                zero = pa.array(np.zeros(heads.num_rows))
+                yield pa.RecordBatch.from_arrays([heads.column(name) for name in names[:4]] + [zero, zero], names=names)
+            ends, data = _binary(batch.column("pairs"))
+            rows, shards = (batch.column(name).to_numpy() for name in ("row", "shard"))
+            starts = np.flatnonzero(np.diff(shards, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(shards)], strict=True):
+                if shards[start] != shard:
+                    shard, tally = int(shards[start]), Tally()
+                first = start + int(np.searchsorted(rows[start:end], 0))
+                for i in range(start, first):
+                    tally.add(_unpack_sorted(data[ends[i] : ends[i + 1]]))
+                tally.settle()
+                packed = np.frombuffer(data[ends[first] : ends[end]].tobytes(), np.uint32).astype(np.int64)
+                if not len(packed):
+                    continue
+                block = np.repeat(np.arange(end - first), np.diff(ends[first : end + 1]) // 4)
+                pair, own = np.unique(block << 32 | packed, return_counts=True)
+                key = pair & int(_KEY)
+                before, word = (part.astype(np.int64) for part in _gather(np.uint64(shard) << _KEY_SHIFT | key.astype(np.uint64)))
+                count = tally.count(key)
+                row = rows[first:end][pair >> 32] + (pair >> KEY_BITS & 255)
+                parts.append((row, own * model.log_probability(before, word, count), own * model.log_probability(before, word, count, own)))
+                size += len(row)
+                if size >= HELD:
+                    parts = [_sums(parts)]
+                    size = len(parts[0][0])
+                    if size >= HELD // 2:
+                        yield out(*parts[0])
+                        parts, size = [], 0
+        if parts:
+            yield out(*_sums(parts))
+
+    # Trusted pairs carry row -1, which sorts them before the pairs to score.
+    first = counted.select("shard", F.lit(-1).cast("long").alias("row"), "pairs")
+    both = pairs_to_score(docs).unionByName(first, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", "row")
+    sums = both.mapInArrow(run, "row long, doc_id long, lang string, n_words long, seen double, unseen double").groupBy("row").agg(
+        *[F.max(name).alias(name) for name in ("doc_id", "lang", "n_words")], F.sum("seen").alias("seen"), F.sum("unseen").alias("unseen")
     )
+    return sums.select("doc_id", "lang", "n_words", *[F.try_divide(name, "n_words").alias(name) for name in ("seen", "unseen")])
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -88,16 +320,15 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
 
     Trusted are the documents labelled as of good quality and not toxic.  Texts
     without words have no perplexity and are not kept; a language without trusted
-    documents has no threshold, and its documents are kept.  Rows with one doc_id
-    are scored as one document.
+    documents has no threshold, and its documents are kept.  Rows that share a
+    doc_id are scored one by one.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "perplexity")
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     score(docs, docs.join(good, "doc_id", "left_semi"), folder).write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores").withColumnRenamed("doc_id", "_id")
-    rows = docs.select("doc_id", "lang").join(scores, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    rows = rows.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
-        "doc_id", "lang", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.exp(-F.when(F.col("trusted"), F.col("unseen")).otherwise(F.col("seen"))).alias("perplexity"), "trusted"
+    scores = spark.read.parquet(f"{folder}/scores")
+    rows = scores.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "lang", "n_words", F.exp(-F.when(F.col("trusted"), F.col("unseen")).otherwise(F.col("seen"))).alias("perplexity"), "trusted"
     )
     limits = rows.where("trusted").groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))

@@ -1,8 +1,10 @@
 """The perplexity classifier on invented text: held-out sentences of the trusted language pass, shuffled letters do not."""
 
+import math
 import random
+from collections import Counter
 
-from pricewell.llm.perplexity import classify, pairs
+from pricewell.llm.perplexity import CLASSES, classify, word_pairs
 
 
 def test_gibberish_is_told_from_held_out_text(spark):
@@ -29,6 +31,32 @@ def test_gibberish_is_told_from_held_out_text(spark):
     assert classify(frame.limit(0), labels.limit(0)).collect() == []
 
 
-def test_pairs_are_counted_per_document(spark):
-    docs = spark.createDataFrame([(1, "a b a b A"), (2, "a"), (3, None)], "doc_id long, text string")
-    assert sorted((r.doc_id, r.n) for r in pairs(docs).collect()) == [(1, 1), (1, 2), (1, 2), (2, 1)]
+def test_perplexity_equals_counting_by_hand(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("a b c d e f g h".split(), weights=range(1, 9), k=rng.randrange(1, 40))) for _ in range(600)]
+    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 600, 2)], "doc_id long, quality int, toxic int")
+    pairs = []
+    for text in texts:
+        _, before, word = word_pairs([text.encode()])
+        pairs.append(Counter(zip(before.tolist(), word.tolist(), strict=True)))
+    counts = sum(pairs[::2], Counter())
+    n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+    discount = [0] + [max(0.1, k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1]) for k in (1, 2, 3)]
+
+    def perplexity(i):
+        total = 0
+        for (v, w), times in pairs[i].items():
+            own = 0 if i % 2 else times
+            c = counts[v, w] - own
+            ends = sum(b == w for _, b in counts) - (own > 0 and c == 0)
+            base = (ends + 1) / (len(counts) + CLASSES)
+            after = [x for (a, _), x in counts.items() if a == v]
+            seen = max(1, sum(after) - own)
+            total += times * math.log((c - discount[min(c, 3)] + min(seen, sum(discount[min(x, 3)] for x in after)) * base) / seen)
+        return math.exp(-total / sum(pairs[i].values()))
+
+    got = {r.doc_id: r for r in classify(frame.checkpoint(), labels).collect()}
+    assert len(got) == 600
+    for i, text in enumerate(texts):
+        assert got[i].n_words == len(text.split()) and math.isclose(got[i].perplexity, perplexity(i), rel_tol=1e-9)
