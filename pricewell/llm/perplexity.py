@@ -34,6 +34,8 @@ SHARDS = 1 << (2 * CLASS_BITS - KEY_BITS)
 BLOCK_ROWS = 256
 HELD = 4_000_000
 QUANTILE = 0.995
+#: Up to so many ids of trusted documents (8 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 _LOW = np.uint64(CLASSES - 1)
 _KEY = np.uint64((1 << KEY_BITS) - 1)
@@ -88,6 +90,16 @@ def _unpack_sorted(data: np.ndarray) -> np.ndarray:
     return np.cumsum(low | middle << 8 | high << 16)
 
 
+def by_shard(rows: DataFrame, *order: str) -> DataFrame:
+    """Bring each shard's rows together, in order.
+
+    Every partition gives one partial sum for each class or document, so these
+    are a quarter as many as the session's shuffle partitions.
+    """
+    partitions = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    return rows.repartition(partitions, "shard").sortWithinPartitions("shard", *order)
+
+
 def trusted_pairs(docs: DataFrame) -> DataFrame:
     """(shard, pairs): all word pairs of the texts, packed."""
 
@@ -188,8 +200,7 @@ def class_statistics(pairs: DataFrame) -> DataFrame:
         used = np.flatnonzero(table.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(row[used]) for row in table)], names=["class", *CLASS_STATS])
 
-    sorted_pairs = pairs.repartition("shard").sortWithinPartitions("shard")
-    stats = sorted_pairs.mapInArrow(run, "class long, " + ", ".join(f"{name} long" for name in CLASS_STATS))
+    stats = by_shard(pairs).mapInArrow(run, "class long, " + ", ".join(f"{name} long" for name in CLASS_STATS))
     return stats.groupBy("class").agg(*[F.sum(name).alias(name) for name in CLASS_STATS])
 
 
@@ -308,7 +319,7 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
 
     # Trusted pairs carry row -1, which sorts them before the pairs to score.
     first = counted.select("shard", F.lit(-1).cast("long").alias("row"), "pairs")
-    both = pairs_to_score(docs).unionByName(first, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", "row")
+    both = by_shard(pairs_to_score(docs).unionByName(first, allowMissingColumns=True), "row")
     sums = both.mapInArrow(run, "row long, doc_id long, lang string, n_words long, seen double, unseen double").groupBy("row").agg(
         *[F.max(name).alias(name) for name in ("doc_id", "lang", "n_words")], F.sum("seen").alias("seen"), F.sum("unseen").alias("unseen")
     )
@@ -324,7 +335,10 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
     doc_id are scored one by one.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "perplexity")
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct().write.parquet(f"{folder}/trusted")
+    good = spark.read.parquet(f"{folder}/trusted")
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
     score(docs, docs.join(good, "doc_id", "left_semi"), folder).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     rows = scores.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
