@@ -18,6 +18,8 @@ the highest that any document may have.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -256,7 +258,7 @@ def pairs_to_score(docs: DataFrame) -> DataFrame:
                 n_words = np.bincount(doc, minlength=batch.num_rows)
                 named = [batch.column("doc_id"), batch.column("lang").cast(pa.string()), pa.array(n_words, pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(rows % SHARDS, pa.int32()), pa.array(rows), pa.nulls(len(rows), pa.binary()), *named], names=names)
-                row += batch.num_rows
+                row += BLOCK_ROWS
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, REQUEST)
 
@@ -268,6 +270,46 @@ def _sums(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return rows, np.bincount(at, seen, len(rows)), np.bincount(at, unseen, len(rows))
 
 
+PARTS = ["block", "row", "doc_id", "lang", "n_words", "sums"]
+
+
+def _pack_sums(row: np.ndarray, seen: np.ndarray, unseen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per block, with both sums of each of its documents."""
+    blocks_, at = np.unique(row // BLOCK_ROWS, return_inverse=True)
+    for start in range(0, len(blocks_), 4096):
+        first, last = np.searchsorted(at, (start, start + 4096))
+        block, rows = blocks_[start : start + 4096], slice(first, last)
+        table = np.zeros((len(block), 2, BLOCK_ROWS))
+        table[at[rows] - start, 0, row[rows] % BLOCK_ROWS] = seen[rows]
+        table[at[rows] - start, 1, row[rows] % BLOCK_ROWS] = unseen[rows]
+        none = [pa.nulls(len(block), kind) for kind in (pa.int64(), pa.int64(), pa.string(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array(block), *none, pa.array([part.tobytes() for part in table], pa.binary())], names=PARTS)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each document to the sum of its parts; the rows of a block follow each other."""
+    current, total, heads = None, np.zeros((2, BLOCK_ROWS)), []
+
+    def close():
+        for head in heads:
+            n_words, slot = head.column("n_words").to_numpy(), head.column("row").to_numpy() % BLOCK_ROWS
+            means = [pa.array(part[slot] / np.maximum(n_words, 1), mask=n_words == 0) for part in total]
+            yield pa.RecordBatch.from_arrays([*(head.column(name) for name in ("doc_id", "lang", "n_words")), *means], names=["doc_id", "lang", "n_words", "seen", "unseen"])
+
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(block)], strict=True):
+            if block[start] != current:
+                yield from close()
+                current, total, heads = block[start], np.zeros((2, BLOCK_ROWS)), []
+            part = batch.slice(start, end - start)
+            heads.append(part.filter(part.column("row").is_valid()))
+            for sums in part.column("sums").drop_null().to_pylist():
+                total += np.frombuffer(sums).reshape(2, BLOCK_ROWS)
+    yield from close()
+
+
 def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
     """(doc_id, lang, n_words, seen, unseen) per row: mean log probability per word, with and without the text's own counts."""
     counted = trusted_pairs(trusted)
@@ -276,17 +318,12 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
 
     def run(batches):
         shard, tally, parts, size = None, Tally(), [], 0
-        names = ["row", "doc_id", "lang", "n_words", "seen", "unseen"]
-
-        def out(row, seen, unseen):
-            none = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.string(), pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(row), *none, pa.array(seen), pa.array(unseen)], names=names)
-
         for batch in batches:
             heads = batch.filter(batch.column("n_words").is_valid())
             if heads.num_rows:
-                zero = pa.array(np.zeros(heads.num_rows))
-                yield pa.RecordBatch.from_arrays([heads.column(name) for name in names[:4]] + [zero, zero], names=names)
+                row = heads.column("row").to_numpy()
+                named = [heads.column(name) for name in ("doc_id", "lang", "n_words")]
+                yield pa.RecordBatch.from_arrays([pa.array(row // BLOCK_ROWS), pa.array(row), *named, pa.nulls(len(row), pa.binary())], names=PARTS)
             ends, data = _binary(batch.column("pairs"))
             rows, shards = (batch.column(name).to_numpy() for name in ("row", "shard"))
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
@@ -312,18 +349,17 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
                     parts = [_sums(parts)]
                     size = len(parts[0][0])
                     if size >= HELD // 2:
-                        yield out(*parts[0])
+                        yield from _pack_sums(*parts[0])
                         parts, size = [], 0
         if parts:
-            yield out(*_sums(parts))
+            yield from _pack_sums(*_sums(parts))
 
     # Trusted pairs carry row -1, which sorts them before the pairs to score.
     first = counted.select("shard", F.lit(-1).cast("long").alias("row"), "pairs")
     both = by_shard(pairs_to_score(docs).unionByName(first, allowMissingColumns=True), "row")
-    sums = both.mapInArrow(run, "row long, doc_id long, lang string, n_words long, seen double, unseen double").groupBy("row").agg(
-        *[F.max(name).alias(name) for name in ("doc_id", "lang", "n_words")], F.sum("seen").alias("seen"), F.sum("unseen").alias("unseen")
-    )
-    return sums.select("doc_id", "lang", "n_words", *[F.try_divide(name, "n_words").alias(name) for name in ("seen", "unseen")])
+    parts = both.mapInArrow(run, "block long, row long, doc_id long, lang string, n_words long, sums binary")
+    whole = parts.repartition("block").sortWithinPartitions("block")
+    return whole.mapInArrow(_add_up, "doc_id long, lang string, n_words long, seen double, unseen double")
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
