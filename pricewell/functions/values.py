@@ -51,3 +51,9 @@ def bar_date(c: str | Column) -> Column:
 def utc_date(c: str | Column) -> Column:
     """UTC calendar date of a timestamp instant, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
+def elapsed_ms(start: str | Column, end: str | Column) -> Column:
+    """Whole milliseconds from ``start`` to ``end``, the fraction dropped."""
+    micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+    return ((micros - micros % 1000) / 1000).cast("bigint")

@@ -299,6 +299,14 @@ def audit_recommendations(spark: SparkSession, folder: str, warehouse: str | Non
     return _audit.read_audit(spark, out, _audit.T.StructField("seq", _audit.T.LongType()))
 
 
+def audit_api_replies(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append one api audit record with its latency per answered request; returns the records written."""
+    root = warehouse or new_workspace(spark, "audit")
+    records = _audit.reply_audit(_requests(spark, folder), read_table(spark, folder, "api_replies"), _bars(spark, folder))
+    out = _audit.append_audit(records, f"{root}/audit", new_run("replies"))
+    return _audit.read_audit(spark, out, _audit.T.StructField("seq", _audit.T.LongType())).drop("rows_ingested")
+
+
 def audit_ingest_batches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the landed downloads and append one ingestion audit record per download; returns the records."""
     store = _store_with_prices(spark, folder, "audit-ingest", warehouse)

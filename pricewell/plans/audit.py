@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewell.functions.values import elapsed_ms
+from pricewell.operators.lookup import mark_known, with_normalized_ticker
+from pricewell.plans.recommend import RECOMMENDATION, TRANSFORM, on_path, request_id
 from pricewell.schema import AUDIT_SCHEMA, DEFAULT_MODEL_VERSION
 
 
@@ -33,6 +36,36 @@ def recommendation_audit(answers: DataFrame) -> DataFrame:
     )
 
 
+def reply_audit(requests: DataFrame, replies: DataFrame, bars: DataFrame) -> DataFrame:
+    """One api record per answered recommendation or transform request, with its latency.
+
+    A dependency that could not be reached fails the request: the database
+    before the ticker is looked up, the model after it.
+    """
+    asked = on_path(requests, RECOMMENDATION, TRANSFORM).where(F.col("service") == "api")
+    answered = asked.withColumn("request_id", request_id()).join(replies.select("seq", "replied_at", "unreachable"), "seq")
+    marked = mark_known(with_normalized_ticker(answered), bars)
+    looked_up = F.col("path") == RECOMMENDATION
+    status = (
+        F.when(looked_up & F.col("ticker").isNull(), 400)
+        .when(F.col("unreachable") == "database", 500)
+        .when(looked_up & ~F.col("known"), 404)
+        .when(looked_up & (F.col("unreachable") == "model"), 502)
+        .otherwise(200)
+    )
+    return marked.select(
+        "seq",
+        "request_id",
+        F.coalesce(F.col("ticker"), F.lit("")).alias("ticker"),
+        F.lit(DEFAULT_MODEL_VERSION).alias("model_version"),
+        elapsed_ms("received_at", "replied_at").alias("latency_ms"),
+        status.cast("int").alias("status_code"),
+        "path",
+        "method",
+        "service",
+    )
+
+
 def ingest_audit(summary: DataFrame) -> DataFrame:
     """One ingestion record per download outcome."""
     status = (

@@ -20,6 +20,7 @@ from pricewell.schema import DEFAULT_MODEL_VERSION, MODEL_NAME, NO_DATA_FOUND, T
 RECOMMENDATION = "/recommendation"
 PREDICT = "/predict"
 INGEST = "/ingest"
+TRANSFORM = "/transform"
 
 
 def request_id(header: str = "request_id", seq: str = "seq") -> Column:

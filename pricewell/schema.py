@@ -113,7 +113,12 @@ BATCH_SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
+REPLY_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("replied_at", T.TimestampType()), T.StructField("unreachable", T.StringType())]
+)
+
 TABLE_SCHEMAS = {
+    "api_replies": REPLY_SCHEMA,
     "landed_bars": LANDED_SCHEMA,
     "stored_bars": PRICE_SCHEMA,
     "price_payloads": PAYLOAD_SCHEMA,

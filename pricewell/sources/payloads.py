@@ -22,7 +22,7 @@ from pricewell.functions.json import is_one_object, wrapped_parse
 from pricewell.functions.tickers import normalize_ticker
 from pricewell.schema import PRICES
 
-ENTRY_TYPE = "map<string, struct<open:string, high:string, low:string, close:string, volume:string>>"
+ENTRY_TYPE = "struct<open:string, high:string, low:string, close:string, volume:string>"
 
 
 def _decoded(payloads: DataFrame) -> DataFrame:
@@ -31,12 +31,13 @@ def _decoded(payloads: DataFrame) -> DataFrame:
     The body is parsed once (as a one-element array of a text-valued map,
     which also proves it is one complete object) and the series text once
     more; each parse sits in its own projection so it is evaluated once.
+    Entries stay text here, so that one odd entry cannot spoil the others.
     """
     base = ["payload_id", "symbol", "fetched_at", "body"]
     top = payloads.select(*base, wrapped_parse(F.col("body"), "map<string,string>").alias("_w"))
     complete = is_one_object(F.col("body"), F.col("_w"))
     staged = top.select(*base, complete.alias("_complete"), F.when(complete, F.col("_w")[0]["series"]).alias("_series_text"))
-    parsed = staged.select(*base, "_complete", F.from_json("_series_text", ENTRY_TYPE).alias("series"))
+    parsed = staged.select(*base, "_complete", F.from_json("_series_text", "map<string,string>").alias("series"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(~F.col("_complete"), F.lit("malformed"))
@@ -49,27 +50,17 @@ def _price(text: str) -> F.Column:
     return F.col(f"e.{text}").try_cast("decimal(12,4)")
 
 
-def spread_few_rows(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A handful of large payloads can sit in one file split, which would parse
-    them all in one task; a round-robin repartition lets every core take a
-    share.  Inputs already split wider are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_daily_payload(payloads: DataFrame) -> DataFrame:
     """One row per series entry (``parsed`` true), or one ``parsed`` false row per empty payload."""
-    decoded = _decoded(spread_few_rows(payloads))
+    decoded = _decoded(payloads)
     exploded = decoded.select(
         "payload_id",
         "fetched_at",
         normalize_ticker("symbol").alias("ticker"),
-        F.explode_outer(F.when(F.col("reason").isNull(), F.col("series"))).alias("day_key", "e"),
+        F.explode_outer(F.when(F.col("reason").isNull(), F.col("series"))).alias("day_key", "_entry"),
     )
-    return exploded.select(
+    entries = exploded.select("payload_id", "fetched_at", "ticker", "day_key", F.from_json("_entry", ENTRY_TYPE).alias("e"))
+    return entries.select(
         "payload_id",
         "ticker",
         "day_key",

@@ -4,13 +4,17 @@ Each micro-batch runs the batch ingest (validate whole downloads, insert
 absent keys, stage then apply) under a run id derived from the epoch, so a
 replayed epoch reuses its staged plan and rewrites the same segments.
 Downloads already reported by an earlier epoch are skipped, so a re-landed
-copy changes nothing.  Downloads are expected to land whole within one file
-(the landing writer writes one or more complete frames per file).
+copy changes nothing.
+
+A download may arrive in several pieces.  Downloads land in order of fetch time
+and id, so one is complete when a later one arrives; the newest waits in a small
+table of its own until then, or until :func:`finish_ingest` ends the stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewell.plans.ingest import ingest_landed
@@ -18,23 +22,43 @@ from pricewell.schema import BATCH_SUMMARY_SCHEMA, LANDED_SCHEMA
 from pricewell.sources.store import TableStore
 
 SUMMARIES = "ingest_summaries"
+WAITING = "waiting_downloads"
 
 
 def _epoch_id(epoch: int) -> str:
     return f"epoch-{epoch:09d}"
 
 
-def ingest_micro_batch(store: TableStore, table: str, batch: DataFrame, epoch: int) -> None:
-    """Ingest the downloads of one micro-batch that no earlier epoch has reported."""
-    spark = store.spark
-    run_id = _epoch_id(epoch)
+def _ingest(store: TableStore, table: str, rows: DataFrame, run_id: str) -> None:
+    """Ingest the downloads in ``rows`` that no other run has reported."""
     store.create_if_absent(SUMMARIES, BATCH_SUMMARY_SCHEMA)
     seen = store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA, exclude=run_id).select("batch_id")
-    fresh = batch.join(seen, "batch_id", "left_anti")
-    summary, _ = ingest_landed(spark, fresh, store, run_id=run_id, table=table)
+    summary, _ = ingest_landed(store.spark, rows.join(seen, "batch_id", "left_anti"), store, run_id=run_id, table=table)
     store.append(SUMMARIES, summary, segment=run_id)
 
 
+def ingest_micro_batch(store: TableStore, table: str, batch: DataFrame, epoch: int) -> None:
+    """Ingest the downloads that are complete, and let the newest one wait.
+
+    The waiting rows are replaced last, so an epoch that is run again after a
+    failure finds what it needs.
+    """
+    rows = batch.unionByName(store.read(WAITING, LANDED_SCHEMA))
+    newest = rows.agg(F.max(F.struct("fetched_at", "batch_id"))["batch_id"]).first()[0]
+    if newest is not None:
+        _ingest(store, table, rows.where(F.col("batch_id") != newest), _epoch_id(epoch))
+        store.replace(WAITING, rows.where(F.col("batch_id") == newest))
+
+
+def finish_ingest(store: TableStore, table: str = "stored_prices") -> None:
+    """Ingest the download that still waits; call it when no more rows will arrive."""
+    rows = store.read(WAITING, LANDED_SCHEMA)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _ingest(store, table, rows, f"end-{last}")
+        store.replace(WAITING, rows.limit(0))
+
+
 def run_ingest_stream(
     spark: SparkSession,
     source_dir: str,

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEW_TABLES = ["landed_bars", "stored_bars", "price_payloads", "api_requests", "service_logs", "model_releases"]
+VIEW_TABLES = ["landed_bars", "stored_bars", "price_payloads", "api_requests", "api_replies", "service_logs", "model_releases"]
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
