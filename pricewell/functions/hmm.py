@@ -93,8 +93,8 @@ def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4, init:
 
     The start is deterministic (quantile means, sticky transitions) unless
     ``init`` gives a previous fit to continue from (a warm start, as when a
-    window grows).  Stops when the log-likelihood gains less than ``tol`` or
-    after ``max_iter`` rounds.
+    window grows).  ``converged`` tells whether the log-likelihood gained less
+    than ``tol`` in the end, or ``max_iter`` updates were made without that.
     """
     x = np.asarray(x, float)
     if init is None:
@@ -109,11 +109,14 @@ def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4, init:
         trans = np.array(init["trans"], float)
         start = np.array(init["start"], float)
     prev = -np.inf
-    loglik = prev
-    it = 0
-    for it in range(1, max_iter + 1):
+    updates = 0
+    while True:
         b = _emissions(x, means, var)
         alpha, beta, loglik = _forward_backward(b, trans, start)
+        converged = bool(loglik - prev < tol)
+        if converged or updates == max_iter:
+            break
+        prev, updates = loglik, updates + 1
         gamma = alpha * beta
         gamma /= gamma.sum(axis=1, keepdims=True)
         m = alpha[:-1, :, None] * trans[None, :, :] * (b[1:] * beta[1:])[:, None, :]
@@ -124,9 +127,6 @@ def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4, init:
         w = gamma.sum(axis=0)
         means = (gamma * x[:, None]).sum(axis=0) / np.maximum(w, 1e-300)
         var = np.maximum((gamma * (x[:, None] - means[None, :]) ** 2).sum(axis=0) / np.maximum(w, 1e-300), _VAR_FLOOR)
-        if loglik - prev < tol:
-            break
-        prev = loglik
     order = np.argsort(-means)  # bull, sideways, bear by mean
     pick = [order[0], order[-1], order[1]]  # bull, bear, sideways
     return {
@@ -135,5 +135,6 @@ def fit(x: np.ndarray, k: int = 3, max_iter: int = 60, tol: float = 1e-4, init:
         "trans": trans[np.ix_(pick, pick)],
         "start": start[pick],
         "log_likelihood": loglik,
-        "iterations": it,
+        "iterations": updates,
+        "converged": converged,
     }

@@ -437,13 +437,36 @@ def hmm_regime_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _regimes.hmm_regime_fit(_bars(spark, folder))
 
 
-def regime_scores_from_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommendation answers scored by the fitted regime model active at each request."""
-    return _model_scores.regime_scores(_requests(spark, folder), _bars(spark, folder), _releases(spark, folder))
+def _release_fits(spark: SparkSession, folder: str, warehouse: str | None) -> DataFrame:
+    store = TableStore(spark, warehouse or new_workspace(spark, "regime-fits"))
+    return _model_scores.store_fits(store, _bars(spark, folder), _releases(spark, folder))
+
+
+def store_release_fits(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Fit each registered model version to each ticker, unless that fit is stored already; returns the stored fits."""
+    return _release_fits(spark, folder, warehouse).drop("iterations", "converged", "means", "stds", "transition", "start")
+
+
+def regime_scores_from_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Recommendation answers scored by the stored fit of the model version active at each request."""
+    fits = _release_fits(spark, folder, warehouse)
+    return _model_scores.regime_scores(_requests(spark, folder), _bars(spark, folder), _releases(spark, folder), fits)
+
+
+def compare_shadow_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How the newest version not yet activated would have answered the requests that the active one served."""
+    fits = _release_fits(spark, folder, warehouse)
+    return _model_scores.compare_shadow(_requests(spark, folder), _bars(spark, folder), _releases(spark, folder), fits)
+
+
+def regime_drift(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly shift of the market's mix of regimes since each model version was trained."""
+    return _regimes.regime_drift(_bars(spark, folder), _release_fits(spark, folder, warehouse))
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Quarterly walk-forward metrics of the regime model; written as a table and read back."""
-    out = f"{warehouse or new_workspace(spark, 'walk-forward')}/walk_forward"
-    _walkforward.walk_forward(_bars(spark, folder)).write.mode("overwrite").parquet(out)
+    """Quarterly walk-forward metrics of each registered model version; each run's results are kept in a folder of their own."""
+    out = f"{warehouse or new_workspace(spark, 'walk-forward')}/walk_forward/{new_run('backtest')}"
+    versions = _model_scores.registered_versions(_releases(spark, folder))
+    _walkforward.walk_forward(_bars(spark, folder), versions).write.parquet(out)
     return spark.read.parquet(out)

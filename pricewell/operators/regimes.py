@@ -1,14 +1,15 @@
-"""Regime models: a three-state Gaussian HMM per ticker, and scores drawn from it.
+"""Regime models: a three-state Gaussian HMM per ticker, and the probabilities drawn from it.
 
-Spark partitions the work: returns are grouped by (model version, ticker) and
-each group is fitted inside one task with ``applyInPandas``; a group is one
-ticker's daily returns, at most one per trading day.  Filtering runs the same
-way over all of a ticker's returns with the fitted parameters, so the
-probability at a bar uses only that bar and earlier ones.
+Spark partitions the work by ticker: a group is one ticker's daily returns, at
+most one per trading day, and it is fitted or filtered inside one task.  Model
+parameters reach a task once per ticker and version, beside the returns and not
+on each of them.  The probability at a bar uses only that bar and earlier ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,74 +24,17 @@ from pricewell.operators.features import daily_returns
 # workers need numpy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(pricewell)
 
+#: A fit to fewer returns says nothing; such tickers get a row without estimates.
 MIN_RETURNS = 30
+TOO_FEW = f"fewer than {MIN_RETURNS} returns"
+
 FIT_SCHEMA = (
-    "model_version string, ticker string, n_returns bigint, log_likelihood double, iterations int, "
+    "model_version string, ticker string, feature_version string, train_start date, train_end date, "
+    "returns bigint, first_return date, last_return date, log_likelihood double, iterations int, converged boolean, "
     "means array<double>, stds array<double>, transition array<array<double>>, start array<double>"
 )
-FIT_SCHEMA_COLUMNS = [c.split(" ")[0] for c in FIT_SCHEMA.split(", ")]
-FILTER_SCHEMA = "model_version string, ticker string, date date, p_bull double, p_bear double, p_sideways double"
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    x = pdf["ret"].to_numpy(float)
-    x = x[np.isfinite(x)]
-    if len(x) < MIN_RETURNS:
-        return pd.DataFrame(columns=FIT_SCHEMA_COLUMNS)
-    m = hmm.fit(x)
-    return pd.DataFrame(
-        [
-            {
-                "model_version": pdf["model_version"].iloc[0],
-                "ticker": pdf["ticker"].iloc[0],
-                "n_returns": len(x),
-                "log_likelihood": m["log_likelihood"],
-                "iterations": m["iterations"],
-                "means": m["means"].tolist(),
-                "stds": m["stds"].tolist(),
-                "transition": m["trans"].tolist(),
-                "start": m["start"].tolist(),
-            }
-        ]
-    )
-
-
-
-def _filter_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))]
-    first = pdf.iloc[0]
-    trans = np.array([list(row) for row in first["transition"]], float)
-    probs, _ = hmm.forward_filter(pdf["ret"].to_numpy(float), first["means"], first["stds"], trans, first["start"])
-    return pd.DataFrame(
-        {
-            "model_version": pdf["model_version"].to_numpy(),
-            "ticker": pdf["ticker"].to_numpy(),
-            "date": pdf["date"].to_numpy(),
-            "p_bull": probs[:, 0],
-            "p_bear": probs[:, 1],
-            "p_sideways": probs[:, 2],
-        }
-    )
-
-
-def training_returns(bars: DataFrame, windows: DataFrame) -> DataFrame:
-    """Daily returns inside each version's [train_start, train_end], one row per (version, ticker, date).
-
-    Windows are spread over the months they cover, so the match is an
-    equi-join on month plus a date condition (the window table has one row
-    per version and month).
-    """
-    rets = daily_returns(bars).withColumn("_month", F.trunc("date", "month"))
-    spread = windows.select(
-        "model_version",
-        "train_start",
-        "train_end",
-        F.explode(F.sequence(F.trunc("train_start", "month"), F.trunc("train_end", "month"), F.expr("INTERVAL 1 MONTH"))).alias("_month"),
-    )
-    joined = rets.join(spread, "_month")
-    return joined.where(F.col("date").between(F.col("train_start"), F.col("train_end"))).select("model_version", "ticker", "date", "ret")
+FIT_COLUMNS = [c.split(" ")[0] for c in FIT_SCHEMA.split(", ")]
+PROBABILITY_SCHEMA = "model_version string, ticker string, date date, p_bull double, p_bear double, p_sideways double"
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
@@ -108,18 +52,122 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def fit_regimes(returns: DataFrame) -> DataFrame:
-    """Fitted parameters per (model_version, ticker); tickers with too few returns are left out."""
-    grouped = spread_groups(returns, "model_version", "ticker")
-    return grouped.groupBy("model_version", "ticker").applyInPandas(_fit_group, FIT_SCHEMA)
+def sorted_returns(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Dates and finite returns of one ticker, in date order."""
+    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))].sort_values("date")
+    return pdf["date"].to_numpy(), pdf["ret"].to_numpy(float)
+
+
+def within(dates: np.ndarray, first: dt.date | None, last: dt.date | None) -> slice:
+    """The part of sorted ``dates`` from ``first`` to ``last``, both included; None leaves a side open."""
+    start = 0 if first is None else int(np.searchsorted(dates, first, "left"))
+    end = len(dates) if last is None else int(np.searchsorted(dates, last, "right"))
+    return slice(start, max(start, end))
+
+
+def _date(value) -> dt.date | None:
+    return None if pd.isna(value) else value
+
+
+def _fit(dates: np.ndarray, ret: np.ndarray) -> dict:
+    """Metadata and parameters of a fit; no parameters for too few returns."""
+    row = {"returns": len(ret), "first_return": dates[0] if len(ret) else None, "last_return": dates[-1] if len(ret) else None}
+    if len(ret) >= MIN_RETURNS:
+        m = hmm.fit(ret)
+        row |= {name: m[name] for name in ("log_likelihood", "iterations", "converged")}
+        row |= {"means": m["means"].tolist(), "stds": m["stds"].tolist(), "transition": m["trans"].tolist(), "start": m["start"].tolist()}
+    return row
+
+
+def by_ticker(bars: DataFrame, models: DataFrame, run, schema: str) -> DataFrame:
+    """Call ``run(returns, models)`` for each ticker that has rows in ``models``."""
+    # New column identities, as both sides may come from the same bars.
+    models = models.select(*[F.col(c).alias(c) for c in models.columns])
+    asked = bars.join(models.select("ticker").distinct(), "ticker", "left_semi")
+    returns = daily_returns(spread_groups(asked, "ticker")).select("ticker", "date", "ret")
+    return returns.groupBy("ticker").cogroup(spread_groups(models, "ticker").groupBy("ticker")).applyInPandas(run, schema)
+
+
+def fit_versions(bars: DataFrame, missing: DataFrame) -> DataFrame:
+    """One fit for each row of ``missing``: model_version, ticker, feature_version, train_start, train_end."""
+
+    def run(returns: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
+        dates, ret = sorted_returns(returns)
+        rows = []
+        for version in versions.to_dict("records"):
+            window = within(dates, _date(version["train_start"]), _date(version["train_end"]))
+            rows.append(dict.fromkeys(FIT_COLUMNS) | version | _fit(dates[window], ret[window]))
+        return pd.DataFrame(rows, columns=FIT_COLUMNS, dtype=object)
 
+    return by_ticker(bars, missing.select(*FIT_COLUMNS[:5]), run, FIT_SCHEMA)
 
-def filter_regimes(returns: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Filtered regime probabilities at every bar of each fitted (model_version, ticker)."""
-    joined = returns.select("ticker", "date", "ret").join(fitted, "ticker")
-    cols = ["model_version", "ticker", "date", "ret", "means", "stds", "transition", "start"]
-    grouped = spread_groups(joined.select(*cols), "model_version", "ticker")
-    return grouped.groupBy("model_version", "ticker").applyInPandas(_filter_group, FILTER_SCHEMA)
+
+def _filtered(dates: np.ndarray, ret: np.ndarray, fit: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Dates from the start of training on, and the regime probabilities at each."""
+    window = within(dates, _date(fit["train_start"]), None)
+    if window.start == window.stop:
+        return dates[window], np.empty((0, 3))
+    trans = np.array([list(row) for row in fit["transition"]], float)
+    return dates[window], hmm.forward_filter(ret[window], fit["means"], fit["stds"], trans, fit["start"])[0]
+
+
+def probabilities_at(wanted: DataFrame, bars: DataFrame, fits: DataFrame) -> DataFrame:
+    """Regime probabilities for each distinct (model_version, ticker, date) of ``wanted`` that has a fit and a return."""
+
+    def run(returns: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        dates, ret = sorted_returns(returns)
+        parts = []
+        for fit in asked.to_dict("records"):
+            days, probs = _filtered(dates, ret, fit)
+            hit = np.isin(days, np.array(list(fit["dates"]), object))
+            part = pd.DataFrame(probs[hit], columns=[f"p_{r}" for r in hmm.REGIMES])
+            parts.append(part.assign(model_version=fit["model_version"], ticker=fit["ticker"], date=days[hit]))
+        columns = [c.split(" ")[0] for c in PROBABILITY_SCHEMA.split(", ")]
+        return pd.concat(parts)[columns] if parts else pd.DataFrame(columns=columns)
+
+    days = wanted.dropna().groupBy("model_version", "ticker").agg(F.collect_set("date").alias("dates"))
+    return by_ticker(bars, fits.where("means is not null").join(days, ["model_version", "ticker"]), run, PROBABILITY_SCHEMA)
+
+
+def regime_counts(bars: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per model version and month, how many returns had each regime as the most probable one.
+
+    Returns up to the end of training count under a null month.
+    """
+
+    def run(returns: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        dates, ret = sorted_returns(returns)
+        rows = []
+        for fit in asked.to_dict("records"):
+            days, probs = _filtered(dates, ret, fit)
+            top, trained = probs.argmax(axis=1), within(days, None, _date(fit["train_end"])).stop
+            months = np.array([None] * trained + [day.replace(day=1) for day in days[trained:]], object)
+            for month in {*months}:
+                rows.append([fit["model_version"], month, *np.bincount(top[months == month], minlength=3).tolist()])
+        return pd.DataFrame(rows, columns=["model_version", "month", *hmm.REGIMES])
+
+    counts = by_ticker(bars, fits.where("means is not null"), run, "model_version string, month date, bull bigint, bear bigint, sideways bigint")
+    return counts.groupBy("model_version", "month").agg(*[F.sum(r).alias(r) for r in hmm.REGIMES])
+
+
+def regime_drift(bars: DataFrame, fits: DataFrame) -> DataFrame:
+    """Population stability index of each month's mix of regimes against the mix during training."""
+    counts = regime_counts(bars, fits)
+    total = sum(F.col(r) for r in hmm.REGIMES)
+    trained = counts.where("month is null").select(
+        "model_version", total.alias("reference_returns"), *[(F.col(r) / total).alias(f"_{r}") for r in hmm.REGIMES]
+    )
+    later = counts.where("month is not null").select(
+        "model_version", "month", total.alias("current_returns"), *[(F.col(r) / total).alias(r) for r in hmm.REGIMES]
+    )
+
+    def term(regime: str) -> F.Column:
+        before, now = (F.greatest(F.col(c), F.lit(0.0001)) for c in (f"_{regime}", regime))
+        return (now - before) * F.log(now / before)
+
+    return later.join(trained, "model_version").select(
+        "model_version", "month", "reference_returns", "current_returns", *hmm.REGIMES, sum(term(r) for r in hmm.REGIMES).alias("psi")
+    )
 
 
 def probabilities_map(prefix: str = "") -> F.Column:
@@ -127,44 +175,33 @@ def probabilities_map(prefix: str = "") -> F.Column:
     return F.create_map(*[x for r in hmm.REGIMES for x in (F.lit(r), F.col(f"{prefix}p_{r}"))])
 
 
-SUMMARY_SCHEMA = (
-    "ticker string, n_returns bigint, log_likelihood double, iterations int, "
-    "bull_mean double, bear_mean double, sideways_mean double, "
-    "bull_volatility double, bear_volatility double, sideways_volatility double, "
-    "transition array<array<double>>, as_of date, p_bull double, p_bear double, p_sideways double"
-)
-SUMMARY_COLUMNS = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
-
-
-def _fit_and_filter(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))]
-    x = pdf["ret"].to_numpy(float)
-    if len(x) < MIN_RETURNS:
-        return pd.DataFrame(columns=SUMMARY_COLUMNS)
-    m = hmm.fit(x)
-    probs, _ = hmm.forward_filter(x, m["means"], m["stds"], m["trans"], m["start"])
-    row = {"ticker": pdf["ticker"].iloc[0], "n_returns": len(x), "log_likelihood": m["log_likelihood"], "iterations": m["iterations"]}
-    for i, r in enumerate(hmm.REGIMES):
-        row[f"{r}_mean"] = float(m["means"][i])
-        row[f"{r}_volatility"] = float(m["stds"][i])
-        row[f"p_{r}"] = float(probs[-1, i])
-    row["transition"] = m["trans"].tolist()
-    row["as_of"] = pdf["date"].iloc[-1]
-    return pd.DataFrame([row])[SUMMARY_COLUMNS]
-
-
 def hmm_regime_fit(bars: DataFrame) -> DataFrame:
-    """Fit each ticker on its whole history; one row with the parameters and the regime at its last bar."""
-    rets = daily_returns(spread_groups(bars, "ticker"))
-    fitted = rets.groupBy("ticker").applyInPandas(_fit_and_filter, SUMMARY_SCHEMA)
-    return fitted.select(
-        *[c for c in SUMMARY_COLUMNS if not c.startswith("p_")], probabilities_map().alias("regime_probabilities")
+    """Fit each ticker on its whole history; one row with the parameters and the regime at its last bar.
+
+    A ticker with too few returns has null estimates and says so in ``reason``.
+    """
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("feature_version", "string"), ("train_start", "date"), ("train_end", "date"))]
+    whole = bars.select("ticker").distinct().select(F.lit("whole history").alias("model_version"), "ticker", *none)
+    # Fitted once, then read by both uses below.
+    fits = fit_versions(bars, whole).checkpoint()
+    latest = fits.select("model_version", "ticker", F.col("last_return").alias("date"))
+    rows = fits.join(probabilities_at(latest, bars, fits).drop("model_version", "date"), "ticker", "left")
+    places = list(enumerate(hmm.REGIMES))
+    return rows.select(
+        "ticker",
+        F.col("returns").alias("n_returns"),
+        "log_likelihood",
+        "iterations",
+        "converged",
+        *[F.col("means")[i].alias(f"{r}_mean") for i, r in places],
+        *[F.col("stds")[i].alias(f"{r}_volatility") for i, r in places],
+        "transition",
+        F.col("last_return").alias("as_of"),
+        F.when(F.col("p_bull").isNotNull(), probabilities_map()).alias("regime_probabilities"),
+        F.when(F.col("means").isNull(), F.lit(TOO_FEW)).alias("reason"),
     )
 
 
 def risk_from(p_bull: F.Column, p_bear: F.Column) -> F.Column:
     """'high' when bear is at least even odds, 'low' when bull is, else 'moderate'."""
     return F.when(p_bear >= 0.5, F.lit("high")).when(p_bull >= 0.5, F.lit("low")).otherwise(F.lit("moderate"))
-
-

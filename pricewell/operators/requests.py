@@ -36,19 +36,39 @@ def activation_intervals(releases: DataFrame) -> DataFrame:
     return acts.select(
         F.col("released_at").alias("valid_from"),
         F.lead("released_at").over(w).alias("valid_to"),
-        F.col("model_version").alias("active_version"),
+        F.col("model_version").alias("version"),
     )
 
 
-def active_model_at(requests: DataFrame, releases: DataFrame, ts: str = "received_at") -> DataFrame:
-    """Add ``active_version``: the version in force at each request's time (null before the first)."""
-    intervals = activation_intervals(releases)
+def shadow_intervals(releases: DataFrame) -> DataFrame:
+    """[valid_from, valid_to) of each shadow version: the latest registered one without any later event yet.
+
+    The answer only changes when an event arrives, so it is worked out once
+    per event time, by joins within the registry.
+    """
+    events = releases.select("release_id", "released_at", "model_version", "action")
+    times = events.select(F.col("released_at").alias("valid_from")).distinct()
+    past = F.col("released_at") <= F.col("valid_from")
+    used = times.join(events.where(F.col("action").isin("activate", "rollback", "retire")), past)
+    waiting = times.join(events.where(F.col("action") == "register"), past).join(
+        used.select("valid_from", "model_version").distinct(), ["valid_from", "model_version"], "left_anti"
+    )
+    latest = waiting.groupBy("valid_from").agg(
+        F.max_by("model_version", F.struct("released_at", "release_id")).alias("version")
+    )
+    return times.join(latest, "valid_from", "left").select(
+        "valid_from", F.lead("valid_from").over(Window.orderBy("valid_from")).alias("valid_to"), "version"
+    )
+
+
+def version_in_force(requests: DataFrame, intervals: DataFrame, name: str, ts: str = "received_at") -> DataFrame:
+    """Add column ``name``: the version whose interval holds each request's time (null if none does)."""
     last_day = requests.agg(F.max(utc_date(ts))).first()[0]
     open_end = F.coalesce(utc_date("valid_to"), F.lit(last_day).cast("date"))
     spread = intervals.select(
         "valid_from",
         "valid_to",
-        "active_version",
+        F.col("version").alias(name),
         F.explode(F.sequence(utc_date("valid_from"), F.greatest(utc_date("valid_from"), open_end), one_day())).alias("_day"),
     )
     reqs = requests.withColumn("_day", utc_date(ts))
@@ -57,7 +77,12 @@ def active_model_at(requests: DataFrame, releases: DataFrame, ts: str = "receive
         & (reqs[ts] >= spread["valid_from"])
         & (spread["valid_to"].isNull() | (reqs[ts] < spread["valid_to"]))
     )
-    return reqs.join(spread, cond, "left").select(*[reqs[c] for c in requests.columns], spread["active_version"])
+    return reqs.join(spread, cond, "left").select(*[reqs[c] for c in requests.columns], spread[name])
+
+
+def active_model_at(requests: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add ``active_version``: the version in force at each request's time (null before the first)."""
+    return version_in_force(requests, activation_intervals(releases), "active_version")
 
 
 def approx_distinct_tickers_per_day(requests: DataFrame, rsd: float = 0.01) -> DataFrame:

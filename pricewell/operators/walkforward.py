@@ -1,7 +1,8 @@
 """Walk-forward validation of the regime model.
 
 Folds are calendar quarters.  For fold q and each ticker, the model is refit
-on every return before the quarter (an expanding window) and scores each bar
+on every return from the version's train_start to the quarter (an expanding
+window) and scores each bar
 of the quarter one step ahead: the prediction for bar t is the filtered state
 distribution after bar t-1 pushed through the transition matrix, so bar t
 never informs its own prediction.  Per (fold, ticker) the job reports:
@@ -14,6 +15,11 @@ never informs its own prediction.  Per (fold, ticker) the job reports:
   realised one: 'bull' when the return exceeds half the training standard
   deviation, 'bear' when below minus that, else 'sideways'.
 
+``after_training`` marks the folds that begin after the version's train_end: it
+was released without having seen them.  A fold with too few earlier returns has
+null metrics and says so in ``reason``.  Versions with the same train_start share
+their fits.
+
 One task handles one ticker: its whole history (at most one return per
 trading day) is one group, and the folds run in order inside it, each fit
 continuing from the previous fold's parameters (a warm start), so a fold
@@ -31,25 +37,19 @@ from pyspark.sql import functions as F
 
 from pricewell.functions import hmm
 from pricewell.operators.features import daily_returns
-from pricewell.operators.regimes import spread_groups
+from pricewell.operators.regimes import MIN_RETURNS, TOO_FEW, sorted_returns, spread_groups, within
 
-MIN_TRAIN = 60
 SCHEMA = (
-    "ticker string, fold_start date, train_returns bigint, test_bars bigint, invested_bars bigint, "
-    "brier double, hit_rate double, max_drawdown double, regime_accuracy double, total_return double"
+    "train_start date, ticker string, fold_start date, train_returns bigint, test_bars bigint, invested_bars bigint, "
+    "brier double, hit_rate double, max_drawdown double, regime_accuracy double, total_return double, reason string"
 )
-_COLUMNS = [c.split(" ")[0] for c in SCHEMA.split(", ")]
-
-
-def _quarter_index(date: F.Column) -> F.Column:
-    return F.year(date) * 4 + F.quarter(date) - 1
 
 
 def _p_up(means: np.ndarray, stds: np.ndarray) -> np.ndarray:
     return np.array([0.5 * (1 + math.erf(m / (s * math.sqrt(2)))) for m, s in zip(means, stds)])
 
 
-def _score(ticker: str, fold: int, train: np.ndarray, test: np.ndarray, m: dict) -> dict:
+def _score(train: np.ndarray, test: np.ndarray, m: dict) -> dict:
     series = np.concatenate([train, test])
     filtered, _ = hmm.forward_filter(series, m["means"], m["stds"], m["trans"], m["start"])
     ahead = filtered[len(train) - 1 : -1] @ m["trans"]
@@ -61,12 +61,7 @@ def _score(ticker: str, fold: int, train: np.ndarray, test: np.ndarray, m: dict)
     equity = np.cumprod(1 + pos * test)
     peak = np.maximum.accumulate(np.concatenate([[1.0], equity]))[1:]
     invested = int(pos.sum())
-    year, quarter = divmod(fold, 4)
     return {
-        "ticker": ticker,
-        "fold_start": pd.Timestamp(year=year, month=3 * quarter + 1, day=1).date(),
-        "train_returns": len(train),
-        "test_bars": len(test),
         "invested_bars": invested,
         "brier": float(np.mean((p_up - (test > 0)) ** 2)),
         "hit_rate": float(((test > 0) & (pos == 1)).sum() / invested) if invested else None,
@@ -76,24 +71,40 @@ def _score(ticker: str, fold: int, train: np.ndarray, test: np.ndarray, m: dict)
     }
 
 
-def _walk_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))]
-    ticker = pdf["ticker"].iloc[0]
-    q = pdf["q"].to_numpy()
-    x = pdf["ret"].to_numpy(float)
+def _walk(dates: np.ndarray, ret: np.ndarray) -> list[dict]:
+    """Metrics of each quarter that has returns."""
+    quarters = np.array([day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1) for day in dates], object)
     rows, model = [], None
-    for fold in np.unique(q):
-        train, test = x[q < fold], x[q == fold]
-        if len(train) < MIN_TRAIN:
+    for fold in sorted({*quarters}):
+        train, test = ret[quarters < fold], ret[quarters == fold]
+        row = {"fold_start": fold, "train_returns": len(train), "test_bars": len(test)}
+        if len(train) < MIN_RETURNS:
+            rows.append(row | {"reason": TOO_FEW})
             continue
         model = hmm.fit(train, init=model)
-        rows.append(_score(ticker, int(fold), train, test, model))
-    return pd.DataFrame(rows, columns=_COLUMNS)
-
-
-def walk_forward(bars: DataFrame) -> DataFrame:
-    """Per (ticker, fold quarter) out-of-sample metrics of the regime model."""
-    rets = daily_returns(spread_groups(bars, "ticker"))
-    quarters = rets.select("ticker", "date", "ret", _quarter_index(F.col("date")).alias("q"))
-    return quarters.groupBy("ticker").applyInPandas(_walk_ticker, SCHEMA)
+        rows.append(row | _score(train, test, model))
+    return rows
+
+
+def walk_forward(bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per (model_version, ticker, fold quarter) out-of-sample metrics of the regime model.
+
+    ``versions`` has model_version, train_start and train_end, one row per registered version.
+    """
+    # At most one start per registered version, so the list stays short.
+    starts = [row.train_start for row in versions.select("train_start").distinct().collect()]
+    columns = [c.split(" ")[0] for c in SCHEMA.split(", ")]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        dates, ret = sorted_returns(pdf)
+        rows = []
+        for start in starts:
+            part = within(dates, start, None)
+            rows += [dict.fromkeys(columns) | row | {"train_start": start, "ticker": pdf["ticker"].iloc[0]} for row in _walk(dates[part], ret[part])]
+        return pd.DataFrame(rows, columns=columns, dtype=object)
+
+    returns = daily_returns(spread_groups(bars, "ticker")).select("ticker", "date", "ret")
+    folds = returns.groupBy("ticker").applyInPandas(run, SCHEMA)
+    named = versions.select("model_version", F.col("train_start").alias("_start"), "train_end")
+    after = F.coalesce(F.col("fold_start") > F.col("train_end"), F.lit(False)).alias("after_training")
+    return folds.join(named, F.col("train_start").eqNullSafe(F.col("_start"))).select("model_version", *columns[1:3], after, *columns[3:])

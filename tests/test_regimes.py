@@ -1,12 +1,23 @@
 """The regime model: exact filtering, recovery of known regimes, and the Spark jobs around it."""
 
+import collections
+import datetime as dt
 import itertools
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pricewell import jobs
 from pricewell.functions import hmm
+from pricewell.operators.regimes import regime_drift
+from pricewell.operators.requests import shadow_intervals
+from pricewell.operators.walkforward import walk_forward
+from pricewell.plans.model_scores import compare_shadow, registered_versions, store_fits
+from pricewell.schema import RELEASE_SCHEMA
+from pricewell.sources.store import TableStore
+from pricewell.sources.tables import read_table
+from tests.builders import bar, bars_df, d, request, requests_df
 from tests.conftest import data_dir
 
 
@@ -59,8 +70,11 @@ def test_fit_recovers_switching_regimes():
 def test_regime_jobs(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     fit = jobs.hmm_regime_fit(spark, folder).collect()
-    assert fit, "at least one ticker has enough history"
+    assert any(r["reason"] is None for r in fit), "at least one ticker has enough history"
     for r in fit:
+        if r["reason"] is not None:
+            assert r["n_returns"] < 30 and r["regime_probabilities"] is None and r["log_likelihood"] is None
+            continue
         assert abs(sum(r["regime_probabilities"].values()) - 1) < 1e-9
         assert r["bull_mean"] >= r["sideways_mean"] >= r["bear_mean"]
         assert all(abs(sum(row) - 1) < 1e-6 for row in r["transition"])
@@ -75,19 +89,116 @@ def test_regime_jobs(spark):
             assert r["confidence"] == max(r["regime_probabilities"].values())
 
 
-def test_walk_forward_uses_no_later_bars(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
+def price_series(ticker, n, seed, start=dt.date(2025, 1, 1)):
+    """Made-up bars on ``n`` consecutive days."""
+    close = 100 * np.cumprod(1 + np.random.default_rng(seed).normal(0, 0.02, n))
+    return [bar(ticker, str(start + dt.timedelta(days=i)), c, c, c, c, 1) for i, c in enumerate(np.round(close, 4))]
+
+
+def releases_df(spark, *events):
+    """Registry events given as (version, action, time, train_start, train_end)."""
+    rows = [
+        (i, "m", version, action, dt.datetime.fromisoformat(at).replace(tzinfo=dt.timezone.utc), "f", start and d(start), end and d(end), None)
+        for i, (version, action, at, start, end) in enumerate(events)
+    ]
+    return spark.createDataFrame(rows, RELEASE_SCHEMA)
+
+
+def test_stored_fits_are_never_changed(spark, workdir):
+    store = TableStore(spark, workdir)
+    first = releases_df(spark, ("v1", "register", "2025-06-01", None, "2025-02-20"))
+    bars = price_series("AAA", 90, 1) + price_series("ONE", 1, 2)
+    before = {(r.model_version, r.ticker): r for r in store_fits(store, bars_df(spark, bars), first).collect()}
+    assert set(before) == {("v1", "AAA"), ("v1", "ONE")}
+    assert before["v1", "AAA"].returns == 50 and before["v1", "AAA"].last_return == d("2025-02-20")
+    assert before["v1", "ONE"].returns == 0 and before["v1", "ONE"].log_likelihood is None
+
+    # Other prices under the same ticker, one more ticker, and one more version.
+    both = releases_df(
+        spark, ("v1", "register", "2025-06-01", None, "2025-03-20"), ("v2", "register", "2025-07-01", "2025-02-01", None)
+    )
+    changed = bars_df(spark, price_series("AAA", 90, 3) + price_series("BBB", 90, 4) + price_series("ONE", 1, 2))
+    after = {(r.model_version, r.ticker): r for r in store_fits(store, changed, both).collect()}
+    assert set(after) == {(v, t) for v in ("v1", "v2") for t in ("AAA", "BBB", "ONE")}
+    assert all(after[key] == row for key, row in before.items())
+    assert after["v2", "AAA"].first_return == d("2025-02-01")
+    segments = store.segments("regime_fits")
+    store_fits(store, changed, both)
+    assert store.segments("regime_fits") == segments, "a rerun has nothing to fit"
+
+
+def test_drift_equals_a_plain_count(spark, workdir):
+    series = {"AAA": price_series("AAA", 120, 5), "BBB": price_series("BBB", 100, 6)}
+    bars = bars_df(spark, series["AAA"] + series["BBB"] + price_series("ONE", 1, 2))
+    fits = store_fits(TableStore(spark, workdir), bars, releases_df(spark, ("v1", "register", "2025-06-01", "2025-01-05", "2025-03-10")))
+    counts = collections.defaultdict(lambda: np.zeros(3, int))
+    for fit in fits.where("means is not null").collect():
+        days = [row[1] for row in series[fit.ticker]][1:]
+        close = np.array([float(row[5]) for row in series[fit.ticker]])
+        ret = (close[1:] / close[:-1] - 1)[[day >= fit.train_start for day in days]]
+        probs, _ = hmm.forward_filter(ret, fit.means, fit.stds, np.array(fit.transition), fit.start)
+        for day, top in zip([day for day in days if day >= fit.train_start], probs.argmax(axis=1)):
+            counts[None if day <= fit.train_end else day.replace(day=1)][top] += 1
+    reference = np.maximum(counts[None] / counts[None].sum(), 1e-4)
+    rows = {r.month: r for r in regime_drift(bars, fits).collect()}
+    assert set(rows) == {month for month in counts if month} == {d("2025-03-01"), d("2025-04-01")}
+    for month, row in rows.items():
+        share = counts[month] / counts[month].sum()
+        assert np.allclose([row.bull, row.bear, row.sideways], share)
+        raised = np.maximum(share, 1e-4)
+        assert np.isclose(row.psi, ((raised - reference) * np.log(raised / reference)).sum())
+        assert (row.reference_returns, row.current_returns) == (counts[None].sum(), counts[month].sum())
+
+
+def test_shadow_version_over_time(spark):
+    events = releases_df(
+        spark,
+        ("v1", "register", "2025-01-01", None, None),
+        ("v1", "activate", "2025-01-03", None, None),
+        ("v2", "register", "2025-01-05", None, None),
+        ("v3", "register", "2025-01-07", None, None),
+        ("v3", "retire", "2025-01-09", None, None),
+    )
+    got = [(r.valid_from.day, r.version) for r in shadow_intervals(events).orderBy("valid_from").collect()]
+    assert got == [(1, "v1"), (3, None), (5, "v2"), (7, "v3"), (9, "v2")]
+
+
+def test_shadow_comparison(spark, workdir):
+    bars = bars_df(spark, price_series("AAA", 90, 1) + price_series("ONE", 1, 2))
+    releases = releases_df(
+        spark,
+        ("v1", "register", "2025-04-01", None, "2025-03-20"),
+        ("v1", "activate", "2025-04-02", None, None),
+        ("v2", "register", "2025-04-03", None, "2025-03-20"),
+    )
+    asked = [("AAA", "2025-04-02T12:00:00"), ("AAA", "2025-04-04T12:00:00"), ("ONE", "2025-04-04T12:00:00"), ("NONE", "2025-04-04T12:00:00")]
+    requests = requests_df(spark, [request(i, "/recommendation", ticker, received=at) for i, (ticker, at) in enumerate(asked)])
+    fits = store_fits(TableStore(spark, workdir), bars, releases)
+    row, = compare_shadow(requests, bars, releases, fits).collect()
+    # Both versions saw the same bars, so their answers are the same.
+    assert row.asDict() == {
+        "model_version": "v1", "shadow_version": "v2", "requests": 2, "unscored": 1, "same_regime": 1, "same_risk": 1, "mean_distance": 0.0
+    }
 
-    from pricewell.operators.walkforward import walk_forward
-    from pricewell.sources.tables import read_table
 
+def test_walk_forward_uses_no_later_bars(spark):
     bars = read_table(spark, os.path.join(data_dir(), "sf0.01"), "stored_bars")
+    versions = registered_versions(read_table(spark, os.path.join(data_dir(), "sf0.01"), "model_releases"))
     cut = dt.date(2025, 10, 1)
-    full = {(r["ticker"], r["fold_start"]): r for r in walk_forward(bars).collect()}
-    early = {(r["ticker"], r["fold_start"]): r for r in walk_forward(bars.where(F.col("date") < cut)).collect()}
+
+    def key(r):
+        return r["model_version"], r["ticker"], r["fold_start"]
+
+    full = {key(r): r for r in walk_forward(bars, versions).collect()}
+    early = {key(r): r for r in walk_forward(bars.where(F.col("date") < cut), versions).collect()}
     assert early
-    for key, row in early.items():
-        assert key[1] < cut
-        assert row == full[key]
+    for at, row in early.items():
+        assert at[2] < cut
+        assert row == full[at]
+        assert (row["reason"] is None) == (row["train_returns"] >= 30) == (row["brier"] is not None)
+
+
+def test_backtests_are_kept(spark, workdir):
+    folder = os.path.join(data_dir(), "sf0.001")
+    rows = [jobs.walk_forward_backtest(spark, folder, workdir).count() for _ in range(2)]
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{workdir}/walk_forward").count() == sum(rows)
