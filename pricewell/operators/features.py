@@ -52,17 +52,23 @@ def rolling_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def ma_crossover_signal(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    """Short and long simple moving averages of close, their sign, and the bars where it flips."""
+def _signals(bars: DataFrame, short: int, long: int) -> DataFrame:
+    """Per bar: close, both moving averages (``_s``, ``_l``) and the sign of their difference."""
     w = _w()
 
     def sma(n: int) -> Column:
         frame = w.rowsBetween(-(n - 1), 0)
         return F.when(F.count("close").over(frame) == n, F.avg("close").over(frame))
 
-    smas = bars.select("ticker", "date", sma(short).alias("_s"), sma(long).alias("_l"))
+    smas = bars.select("ticker", "date", _close().alias("close"), sma(short).alias("_s"), sma(long).alias("_l"))
     signal = F.when(F.col("_s").isNotNull() & F.col("_l").isNotNull(), F.signum(F.col("_s") - F.col("_l")).cast("int"))
-    with_sig = smas.withColumn("signal", signal)
+    return smas.withColumn("signal", signal)
+
+
+def ma_crossover_signal(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+    """Short and long simple moving averages of close, their sign, and the bars where it flips."""
+    w = _w()
+    with_sig = _signals(bars, short, long)
     prev = F.last("signal", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     crossed = F.coalesce(F.col("signal").isNotNull() & prev.isNotNull() & (F.col("signal") != prev), F.lit(False))
     return with_sig.select(
@@ -82,8 +88,7 @@ def backtest_ma_crossover(bars: DataFrame, short: int = 20, long: int = 50) -> D
     exponential of a running sum of logs so that it stays a window aggregate.
     """
     w = _w()
-    sig = ma_crossover_signal(bars, short, long).select("ticker", "date", "signal")
-    rows = bars.select("ticker", "date", _close().alias("close")).join(sig, ["ticker", "date"])
+    rows = _signals(bars, short, long)
     r = F.col("close") / F.lag("close").over(w) - 1
     pos = F.when(F.lag("signal").over(w) == 1, F.lit(1)).otherwise(F.lit(0))
     step = rows.select("ticker", "date", r.alias("r"), pos.alias("pos"))
@@ -123,12 +128,17 @@ def feature_drift_psi(features: DataFrame, reference_year: int = 2025, current_y
     ceil(k*n/bins)), found with a distributed global rank; the cut table has
     bins - 1 rows per feature, so it is broadcast.
     """
-    long = features.select(
-        "date", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("f")
-    ).select("date", "f.feature", "f.value").where(F.col("value").isNotNull())
     year = F.year("date")
-    ref = long.where(year == reference_year).select("feature", "value")
-    cur = long.where(year == current_year).select("feature", "value")
+    # Staged, as the reference rows are ranked before all rows are put into bins.
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("f")
+    long = (
+        features.where(year.isin(reference_year, current_year))
+        .select((year == reference_year).alias("reference"), values)
+        .select("reference", "f.feature", "f.value")
+        .where(F.col("value").isNotNull())
+        .checkpoint()
+    )
+    ref = long.where("reference").select("feature", "value")
     n_ref = ref.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
     ks = F.array(*[F.lit(k) for k in range(1, bins)])
     wanted = n_ref.select(
@@ -144,34 +154,18 @@ def feature_drift_psi(features: DataFrame, reference_year: int = 2025, current_y
     )
     bin_of = sum(F.when(F.col("value") > F.col("cuts")[i], F.lit(1)).otherwise(F.lit(0)) for i in range(bins - 1))
 
-    def shares(df: DataFrame, label: str) -> DataFrame:
-        binned = df.join(F.broadcast(cut_arr), "feature").select("feature", bin_of.alias("bin"))
-        counts = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"{label}_n"))
-        return counts
-
-    r = shares(ref, "ref")
-    c = shares(cur, "cur")
-    totals_r = ref.groupBy("feature").agg(F.count(F.lit(1)).alias("reference_rows"))
-    totals_c = cur.groupBy("feature").agg(F.count(F.lit(1)).alias("current_rows"))
-    grid = cut_arr.select("feature", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    per_bin = (
-        grid.join(r, ["feature", "bin"], "left")
-        .join(c, ["feature", "bin"], "left")
-        .join(totals_r, "feature", "left")
-        .join(totals_c, "feature", "left")
+    counts = long.join(F.broadcast(cut_arr), "feature", "left").groupBy("feature", bin_of.alias("bin")).agg(
+        F.count_if("reference").alias("ref_n"), F.count_if(~F.col("reference")).alias("cur_n")
     )
-    ri = F.greatest(F.coalesce(F.col("ref_n"), F.lit(0)) / F.col("reference_rows"), F.lit(0.0001))
-    si = F.greatest(F.coalesce(F.col("cur_n"), F.lit(0)) / F.col("current_rows"), F.lit(0.0001))
-    psi = per_bin.where(F.col("current_rows") > 0).groupBy("feature").agg(F.sum((si - ri) * F.log(si / ri)).alias("psi"))
+    totals = counts.groupBy("feature").agg(F.sum("ref_n").alias("reference_rows"), F.sum("cur_n").alias("current_rows"))
+    # A bin without rows on either side adds nothing, so it may be missing here.
+    ri = F.greatest(F.try_divide("ref_n", "reference_rows"), F.lit(0.0001))
+    si = F.greatest(F.try_divide("cur_n", "current_rows"), F.lit(0.0001))
+    drift = counts.join(totals, "feature").groupBy("feature").agg(F.sum((si - ri) * F.log(si / ri)).alias("psi"))
     names = features.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
-    return (
-        names.join(totals_r, "feature", "left")
-        .join(totals_c, "feature", "left")
-        .join(psi, "feature", "left")
-        .select(
-            "feature",
-            F.coalesce(F.col("reference_rows"), F.lit(0)).cast("bigint").alias("reference_rows"),
-            F.coalesce(F.col("current_rows"), F.lit(0)).cast("bigint").alias("current_rows"),
-            "psi",
-        )
+    return names.join(totals, "feature", "left").join(drift, "feature", "left").select(
+        "feature",
+        F.coalesce("reference_rows", F.lit(0)).cast("bigint").alias("reference_rows"),
+        F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
+        F.when((F.col("reference_rows") > 0) & (F.col("current_rows") > 0), F.col("psi")).alias("psi"),
     )
