@@ -344,10 +344,7 @@ def ingest_price_payloads(spark: SparkSession, folder: str, warehouse: str | Non
 
 def parse_service_logs(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write the parsed audit table and the quarantine of unparsed lines; returns the parsed table."""
-    root = warehouse or new_workspace(spark, "logs")
-    out, quarantine = f"{root}/audit_lines", f"{root}/quarantined_lines"
-    _log_src.write_parsed_logs(_logs(spark, folder), out, quarantine)
-    return spark.read.parquet(out)
+    return _log_src.write_parsed_logs(_logs(spark, folder), f"{warehouse or new_workspace(spark, 'logs')}/audit_lines")
 
 
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:

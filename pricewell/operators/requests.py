@@ -124,7 +124,11 @@ def bar_in_force(bars: DataFrame) -> DataFrame:
 
 
 def latest_bar_asof(requests: DataFrame, bars: DataFrame, day: str) -> DataFrame:
-    """Add ``bar_date`` (latest bar on or before ``day``, else null), ``bars_so_far`` and ``first_date``."""
+    """Add ``bar_date`` (latest bar on or before ``day``, else null), ``bars_so_far`` and ``first_date``.
+
+    Only the tickers that requests name are spread over their calendar days.
+    """
+    bars = bars.join(requests.select(F.col("ticker").alias("_asked")).distinct(), F.col("ticker") == F.col("_asked"), "left_semi")
     spans = bars.groupBy("ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_bars")
     )

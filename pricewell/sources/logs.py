@@ -61,8 +61,12 @@ def unparsed_lines(logs: DataFrame) -> DataFrame:
     return classify_lines(logs).where(~F.col("parsed")).select("line_id", "service", "logged_at", "line")
 
 
-def write_parsed_logs(logs: DataFrame, out_dir: str, quarantine_dir: str) -> None:
-    """Write the parsed audit table and the quarantine of lines that do not parse."""
-    classified = classify_lines(logs)
-    classified.where("parsed").select("line_id", "service", "logged_at", *FIELDS).write.mode("overwrite").parquet(out_dir)
-    classified.where(~F.col("parsed")).select("line_id", "service", "logged_at", "line").write.mode("overwrite").parquet(quarantine_dir)
+def write_parsed_logs(logs: DataFrame, folder: str) -> DataFrame:
+    """Write all lines in one pass, those that do not parse in a partition of their own; returns the parsed ones.
+
+    The quarantine is the partition ``parsed=false``, with the text of its lines.
+    """
+    lines = classify_lines(logs).withColumn("line", F.when(~F.col("parsed"), F.col("line")))
+    lines.write.mode("overwrite").partitionBy("parsed").parquet(folder)
+    written = logs.sparkSession.read.schema(lines.schema).parquet(folder)
+    return written.where("parsed").select("line_id", "service", "logged_at", *FIELDS)

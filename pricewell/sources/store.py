@@ -53,10 +53,16 @@ def bucket_of(col: str, n: int):
 
 
 class TableStore:
-    """Tables under one root folder (for example ``<warehouse>/prices``)."""
+    """Tables under one root folder (for example ``<warehouse>/prices``).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` is the bucket count of tables that get their first upsert here; a
+    table keeps its count, so choose it for the size the table will reach.  Without
+    it, the session's shuffle partition count is taken.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
