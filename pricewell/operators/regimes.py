@@ -93,10 +93,14 @@ def fit_versions(bars: DataFrame, missing: DataFrame) -> DataFrame:
 
     def run(returns: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
         dates, ret = sorted_returns(returns)
-        rows = []
+        rows, fits = [], {}
         for version in versions.to_dict("records"):
             window = within(dates, _date(version["train_start"]), _date(version["train_end"]))
-            rows.append(dict.fromkeys(FIT_COLUMNS) | version | _fit(dates[window], ret[window]))
+            # Versions whose windows hold the same returns share one fit.
+            span = window.start, window.stop
+            if span not in fits:
+                fits[span] = _fit(dates[window], ret[window])
+            rows.append(dict.fromkeys(FIT_COLUMNS) | version | fits[span])
         return pd.DataFrame(rows, columns=FIT_COLUMNS, dtype=object)
 
     return by_ticker(bars, missing.select(*FIT_COLUMNS[:5]), run, FIT_SCHEMA)
