@@ -14,6 +14,12 @@ pairs of one shard, which are 2**24 at most.
 A trusted document is scored with its own counts taken out, as if the model had
 not seen it.  Per language, a quantile of the trusted documents' perplexities is
 the highest that any document may have.
+
+Toxic text can be fluent, so it needs a measure of its own: how much likelier
+each word is in the texts labelled toxic than in trusted ones.  The two word
+tables are small, so documents are measured as their pairs are read.  Here, too,
+labelled documents are measured without their own counts, and a quantile of the
+trusted documents of each language is the limit.
 """
 
 from __future__ import annotations
@@ -36,6 +42,9 @@ SHARDS = 1 << (2 * CLASS_BITS - KEY_BITS)
 BLOCK_ROWS = 256
 HELD = 4_000_000
 QUANTILE = 0.995
+TOXIC_QUANTILE = 0.99
+#: Words of trusted text mixed into the toxic ones, so that only words found there again and again count as toxic.
+PRIOR_WORDS = 10_000_000
 #: Up to so many ids of trusted documents (8 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -102,7 +111,7 @@ def by_shard(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(partitions, "shard").sortWithinPartitions("shard", *order)
 
 
-def trusted_pairs(docs: DataFrame) -> DataFrame:
+def labelled_pairs(docs: DataFrame) -> DataFrame:
     """(shard, pairs): all word pairs of the texts, packed."""
 
     def run(batches):
@@ -162,11 +171,11 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ends, np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
 
 
-CLASS_STATS = ["total", "ones", "twos", "threes", "fours", "more", "before"]
+CLASS_STATS = ["total", "ones", "twos", "threes", "fours", "more", "before", "words"]
 
 
 def class_statistics(pairs: DataFrame) -> DataFrame:
-    """Per class: words after it, distinct pairs it starts by count (1, 2, 3, 4, more), and distinct pairs it ends."""
+    """Per class: words after it, distinct pairs it starts by count (1, 2, 3, 4, more), distinct pairs it ends, and its own count."""
 
     def run(batches):
         table, held, size = np.zeros((len(CLASS_STATS), CLASSES), np.int64), [], 0
@@ -179,6 +188,7 @@ def class_statistics(pairs: DataFrame) -> DataFrame:
             for times in range(1, 6):
                 table[times] += np.bincount(before[np.minimum(counts, 5) == times], minlength=CLASSES)
             table[6] += np.bincount(word, minlength=CLASSES)
+            table[7] += np.bincount(word, counts, CLASSES).astype(np.int64)
             held.clear()
 
         def close():
@@ -216,9 +226,9 @@ class Model:
         share = n1 / (n1 + 2 * n2)
         self.discounts = np.array([0.0] + [max(0.1, k - (k + 1) * share * above / of) for k, above, of in ((1, n2, n1), (2, n3, n2), (3, n4, n3))])
         self.kinds = int(rows["before"].sum())
-        self.total, self.taken, self.before = np.zeros((3, CLASSES))
+        self.total, self.taken, self.before, self.words = np.zeros((4, CLASSES))
         at = rows["class"].to_numpy(np.int64)
-        self.total[at], self.before[at] = rows["total"], rows["before"]
+        self.total[at], self.before[at], self.words[at] = rows["total"], rows["before"], rows["words"]
         self.taken[at] = self.discounts[1] * rows["ones"] + self.discounts[2] * rows["twos"] + self.discounts[3] * (rows["threes"] + rows["fours"] + rows["more"])
 
     def log_probability(self, before: np.ndarray, word: np.ndarray, count: np.ndarray, own: np.ndarray | int = 0) -> np.ndarray:
@@ -231,10 +241,37 @@ class Model:
         return np.log(np.where(self.total[before] > 0, seen, base))
 
 
-REQUEST = "shard int, row long, pairs binary, doc_id long, lang string, n_words long"
+class ToxicWords:
+    """How much likelier each class of words is in toxic than in trusted text."""
+
+    def __init__(self, trusted: np.ndarray, toxic: np.ndarray):
+        self.trusted, self.toxic = trusted, toxic
+        self.n_trusted, self.n_toxic = trusted.sum() + CLASSES / 2, toxic.sum()
+
+    def measure(self, doc: np.ndarray, word: np.ndarray, n_docs: int) -> list[np.ndarray]:
+        """Per document, the sum of its words' log ratios: as it is, without its counts in trusted, and without those in toxic text."""
+        key, own = np.unique(doc.astype(np.int64) << CLASS_BITS | word.astype(np.int64), return_counts=True)
+        doc, word = key >> CLASS_BITS, key & CLASSES - 1
+
+        def total(of_trusted: np.ndarray | int, of_toxic: np.ndarray | int) -> np.ndarray:
+            usual = (np.maximum(self.trusted[word] - of_trusted, 0) + 0.5) / self.n_trusted
+            ratio = (np.maximum(self.toxic[word] - of_toxic, 0) / usual + PRIOR_WORDS) / (self.n_toxic + PRIOR_WORDS)
+            return np.bincount(doc, own * np.log(ratio), n_docs)
+
+        return [total(0, 0), total(own, 0), total(0, own)]
+
+
+#: What is known of each document before its pairs are scored.
+HEAD = {"doc_id": "long", "lang": "string", "n_words": "long", "toxic_seen": "double", "toxic_as_trusted": "double", "toxic_as_toxic": "double"}
+HEAD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in HEAD.items())
+REQUEST = f"shard int, row long, pairs binary, {HEAD_SCHEMA}"
 
 
-def pairs_to_score(docs: DataFrame) -> DataFrame:
+def _no_head(n: int) -> list[pa.Array]:
+    return [pa.nulls(n, {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[kind]) for kind in HEAD.values()]
+
+
+def pairs_to_score(docs: DataFrame, toxic_words: ToxicWords) -> DataFrame:
     """Packed word pairs by shard and block, and one row per document that names it.
 
     Rows are told apart by partition and place, so ``docs`` should be a written
@@ -251,12 +288,12 @@ def pairs_to_score(docs: DataFrame) -> DataFrame:
                 shard = (key >> _KEY_SHIFT).astype(np.uint16)
                 packed = (key & _KEY | doc.astype(np.uint64) << _KEY_SHIFT).astype(np.uint32)[np.argsort(shard, kind="stable")]
                 shards, data = _by_shard(np.bincount(shard, minlength=SHARDS), packed, 4)
-                none = [pa.nulls(len(shards), kind) for kind in (pa.int64(), pa.string(), pa.int64())]
-                names = ["shard", "row", "pairs", "doc_id", "lang", "n_words"]
-                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(np.full(len(shards), row)), data, *none], names=names)
+                names = ["shard", "row", "pairs", *HEAD]
+                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(np.full(len(shards), row)), data, *_no_head(len(shards))], names=names)
                 rows = row + np.arange(batch.num_rows)
                 n_words = np.bincount(doc, minlength=batch.num_rows)
                 named = [batch.column("doc_id"), batch.column("lang").cast(pa.string()), pa.array(n_words, pa.int64())]
+                named += map(pa.array, toxic_words.measure(doc, word, batch.num_rows))
                 yield pa.RecordBatch.from_arrays([pa.array(rows % SHARDS, pa.int32()), pa.array(rows), pa.nulls(len(rows), pa.binary()), *named], names=names)
                 row += BLOCK_ROWS
 
@@ -270,7 +307,7 @@ def _sums(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return rows, np.bincount(at, seen, len(rows)), np.bincount(at, unseen, len(rows))
 
 
-PARTS = ["block", "row", "doc_id", "lang", "n_words", "sums"]
+PARTS = ["block", "row", *HEAD, "sums"]
 
 
 def _pack_sums(row: np.ndarray, seen: np.ndarray, unseen: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -282,7 +319,7 @@ def _pack_sums(row: np.ndarray, seen: np.ndarray, unseen: np.ndarray) -> Iterato
         table = np.zeros((len(block), 2, BLOCK_ROWS))
         table[at[rows] - start, 0, row[rows] % BLOCK_ROWS] = seen[rows]
         table[at[rows] - start, 1, row[rows] % BLOCK_ROWS] = unseen[rows]
-        none = [pa.nulls(len(block), kind) for kind in (pa.int64(), pa.int64(), pa.string(), pa.int64())]
+        none = [pa.nulls(len(block), pa.int64()), *_no_head(len(block))]
         yield pa.RecordBatch.from_arrays([pa.array(block), *none, pa.array([part.tobytes() for part in table], pa.binary())], names=PARTS)
 
 
@@ -294,7 +331,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for head in heads:
             n_words, slot = head.column("n_words").to_numpy(), head.column("row").to_numpy() % BLOCK_ROWS
             means = [pa.array(part[slot] / np.maximum(n_words, 1), mask=n_words == 0) for part in total]
-            yield pa.RecordBatch.from_arrays([*(head.column(name) for name in ("doc_id", "lang", "n_words")), *means], names=["doc_id", "lang", "n_words", "seen", "unseen"])
+            yield pa.RecordBatch.from_arrays([*map(head.column, HEAD), *means], names=[*HEAD, "seen", "unseen"])
 
     for batch in batches:
         block = batch.column("block").to_numpy()
@@ -310,11 +347,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from close()
 
 
-def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, lang, n_words, seen, unseen) per row: mean log probability per word, with and without the text's own counts."""
-    counted = trusted_pairs(trusted)
+def score(docs: DataFrame, trusted: DataFrame, toxic: DataFrame, folder: str) -> DataFrame:
+    """One row per document: the columns of HEAD, and the mean log probability per word with (seen) and without (unseen) its own counts."""
+    counted = labelled_pairs(trusted)
     class_statistics(counted).write.parquet(f"{folder}/classes")
     model = Model(docs.sparkSession.read.parquet(f"{folder}/classes"))
+    class_statistics(labelled_pairs(toxic)).write.parquet(f"{folder}/toxic-classes")
+    toxic_words = ToxicWords(model.words, Model(docs.sparkSession.read.parquet(f"{folder}/toxic-classes")).words)
 
     def run(batches):
         shard, tally, parts, size = None, Tally(), [], 0
@@ -322,7 +361,7 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
             heads = batch.filter(batch.column("n_words").is_valid())
             if heads.num_rows:
                 row = heads.column("row").to_numpy()
-                named = [heads.column(name) for name in ("doc_id", "lang", "n_words")]
+                named = map(heads.column, HEAD)
                 yield pa.RecordBatch.from_arrays([pa.array(row // BLOCK_ROWS), pa.array(row), *named, pa.nulls(len(row), pa.binary())], names=PARTS)
             ends, data = _binary(batch.column("pairs"))
             rows, shards = (batch.column(name).to_numpy() for name in ("row", "shard"))
@@ -356,33 +395,53 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
 
     # Trusted pairs carry row -1, which sorts them before the pairs to score.
     first = counted.select("shard", F.lit(-1).cast("long").alias("row"), "pairs")
-    both = by_shard(pairs_to_score(docs).unionByName(first, allowMissingColumns=True), "row")
-    parts = both.mapInArrow(run, "block long, row long, doc_id long, lang string, n_words long, sums binary")
+    both = by_shard(pairs_to_score(docs, toxic_words).unionByName(first, allowMissingColumns=True), "row")
+    parts = both.mapInArrow(run, f"block long, row long, {HEAD_SCHEMA}, sums binary")
     whole = parts.repartition("block").sortWithinPartitions("block")
-    return whole.mapInArrow(_add_up, "doc_id long, lang string, n_words long, seen double, unseen double")
+    return whole.mapInArrow(_add_up, f"{HEAD_SCHEMA}, seen double, unseen double")
 
 
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """One row per document: words, perplexity, its language's threshold, and whether it is kept.
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, toxic_quantile: float = TOXIC_QUANTILE) -> DataFrame:
+    """One row per document: words, perplexity, toxicity, its language's threshold of each, and whether it is kept.
 
     Trusted are the documents labelled as of good quality and not toxic.  Texts
     without words have no perplexity and are not kept; a language without trusted
-    documents has no threshold, and its documents are kept.  Rows that share a
+    documents has no thresholds, and its documents are kept.  Rows that share a
     doc_id are scored one by one.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "perplexity")
-    labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct().write.parquet(f"{folder}/trusted")
-    good = spark.read.parquet(f"{folder}/trusted")
-    if good.count() <= BROADCAST_IDS:
-        good = F.broadcast(good)
-    score(docs, docs.join(good, "doc_id", "left_semi"), folder).write.parquet(f"{folder}/scores")
+
+    def labelled(name: str, condition: str) -> DataFrame:
+        labels.where(condition).select("doc_id").distinct().write.parquet(f"{folder}/{name}")
+        ids = spark.read.parquet(f"{folder}/{name}")
+        return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+    good, toxic = labelled("trusted", "quality = 1 and coalesce(toxic, 0) = 0"), labelled("toxic", "toxic = 1")
+    score(docs, docs.join(good, "doc_id", "left_semi"), docs.join(toxic, "doc_id", "left_semi"), folder).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
-    rows = scores.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
-        "doc_id", "lang", "n_words", F.exp(-F.when(F.col("trusted"), F.col("unseen")).otherwise(F.col("seen"))).alias("perplexity"), "trusted"
+    log_ratio = F.when(F.col("trusted"), F.col("toxic_as_trusted")).when(F.col("toxic"), F.col("toxic_as_toxic")).otherwise(F.col("toxic_seen"))
+    rows = (
+        scores.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
+        .join(toxic.withColumn("toxic", F.lit(True)), "doc_id", "left")
+        .select(
+            "doc_id",
+            "lang",
+            "n_words",
+            F.exp(-F.when(F.col("trusted"), F.col("unseen")).otherwise(F.col("seen"))).alias("perplexity"),
+            # The sum over chance words grows with the root of their number.
+            F.when(F.col("n_words") > 0, log_ratio / F.sqrt("n_words")).alias("toxicity"),
+            "trusted",
+        )
+    )
+    limits = rows.where("trusted").groupBy(F.col("lang").alias("_lang")).agg(
+        F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
+        F.percentile_approx("toxicity", toxic_quantile, 10_000).alias("toxicity_threshold"),
+    )
+    within = lambda value, limit: F.coalesce(F.col(value) <= F.col(limit), F.lit(True))
+    kept = F.col("perplexity").isNotNull() & within("perplexity", "threshold") & within("toxicity", "toxicity_threshold")
+    return rows.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "doc_id", "lang", "n_words", "perplexity", "threshold", "toxicity", "toxicity_threshold", kept.alias("kept")
     )
-    limits = rows.where("trusted").groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return rows.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"))
 
 
 def perplexity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,26 @@ def test_gibberish_is_told_from_held_out_text(spark):
     assert classify(frame.limit(0), labels.limit(0)).collect() == []
 
 
+def test_fluent_toxic_text_is_rejected(spark):
+    """Made-up texts: all hold a few rare words, and in the toxic ones these are always the same insults."""
+    rng = random.Random(8)
+    invent = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    vocabulary, insults = [invent() for _ in range(60)], [invent() for _ in range(4)]
+
+    def text(toxic):
+        words = rng.choices(vocabulary, k=80)
+        for at in rng.sample(range(80), 3):
+            words[at] = rng.choice(insults) if toxic else invent()
+        return " ".join(words)
+
+    frame = spark.createDataFrame([(i, text(i % 4 == 0), "en") for i in range(800)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in classify(frame, labels).where("kept").collect()}
+    for held_out in (range(400), range(400, 800)):  # labelled texts are measured without their own counts
+        assert sum(i in kept for i in held_out if i % 4 == 0) <= 5
+        assert sum(i in kept for i in held_out if i % 4) >= 280
+
+
 def test_perplexity_equals_counting_by_hand(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("a b c d e f g h".split(), weights=range(1, 9), k=rng.randrange(1, 40))) for _ in range(600)]
