@@ -8,7 +8,9 @@
    with a gap cost; a Fenwick tree finds the best predecessor of each match.
 4. Along each chain the two texts are aligned word by word.  Aligned stretches of
    at least 80 % equal words are joined where they touch, and those of 50 words
-   or more are repeated passages.
+   or more are repeated passages.  Of a stretch with fewer equal words, the parts
+   that reach both limits count, so loosely similar text beside a passage does
+   not hide it.
 """
 
 from __future__ import annotations
@@ -172,17 +174,17 @@ def chains(links: DataFrame) -> DataFrame:
 _EDITS = sorted(((i, j) for i in range(MAX_EDIT + 1) for j in range(MAX_EDIT + 1) if i + j), key=lambda e: (max(e), abs(e[0] - e[1])))
 
 
-def follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Align two word sequences from their start, across edits; (words of a, words of b, equal words) up to the last equal word."""
-    i = j = equal = 0
-    end = (0, 0, 0)
+def follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Align two word sequences from their start, across edits: the runs of equal words as (place in a, place in b, words)."""
+    i = j = 0
+    runs = []
     while i < len(a) and j < len(b):
         size = min(len(a) - i, len(b) - j, 512)
         differs = np.flatnonzero(a[i : i + size] != b[j : j + size])
         n = int(differs[0]) if len(differs) else size
-        i, j, equal = i + n, j + n, equal + n
         if n:
-            end = (i, j, equal)
+            runs.append((i, j, n))
+        i, j = i + n, j + n
         if n == size:
             continue
         left, right = a[i : i + MAX_EDIT + RESUME].tolist(), b[j : j + MAX_EDIT + RESUME].tolist()
@@ -193,24 +195,46 @@ def follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
                 break
         else:
             break
-    return end
-
-
-def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    return runs
+
+
+def alike(runs: np.ndarray, min_words: int) -> Iterator[tuple[int, int]]:
+    """Stretches of ``a`` with enough equal words: all the runs if they reach that together, else the longest parts of ``min_words`` or more."""
+    if not len(runs):
+        return
+    x, y, n = runs.T
+    equal = np.cumsum(n)
+    if equal[-1] >= MIN_SIMILARITY * max(x[-1] + n[-1] - x[0], y[-1] + n[-1] - y[0]):
+        yield int(x[0]), int(x[-1] + n[-1])
+        return
+    longest, first, last = min_words - 1, 0, -1
+    for k in range(len(runs)):
+        if x[-1] + n[-1] - x[k] <= longest:
+            break
+        size = np.maximum(x[k:] + n[k:] - x[k], y[k:] + n[k:] - y[k])
+        enough = np.flatnonzero(equal[k:] - equal[k] + n[k] >= MIN_SIMILARITY * size)
+        end = k + int(enough[-1])  # a run alone is enough
+        if x[end] + n[end] - x[k] > longest:
+            longest, first, last = x[end] + n[end] - x[k], k, end
+    if last >= 0:
+        yield from alike(runs[:first], min_words)
+        yield int(x[first]), int(x[last] + n[last])
+        yield from alike(runs[last + 1 :], min_words)
+
+
+def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]], min_words: int = MIN_WORDS) -> Iterator[tuple[int, int]]:
     """Stretches (start, end) of ``a`` that repeat ``b`` along the anchors, with enough equal words."""
     done = 0
     for i, j in anchors:
         if i < done:
             continue
-        ahead = follow(a[i:], b[j:])
-        back = follow(a[done:i][::-1], b[:j][::-1])
-        size = max(ahead[0] + back[0], ahead[1] + back[1])
-        if ahead[2] + back[2] >= MIN_SIMILARITY * size:
-            yield i - back[0], i + ahead[0]
-        done = max(i + ahead[0], i + 1)
+        back = [(i - x - n, j - y - n, n) for x, y, n in reversed(follow(a[done:i][::-1], b[:j][::-1]))]
+        ahead = [(i + x, j + y, n) for x, y, n in follow(a[i:], b[j:])]
+        yield from alike(np.array(back + ahead), min_words)
+        done = max(ahead[-1][0] + ahead[-1][2] if ahead else i, i + 1)
 
 
-def stretches(found: DataFrame, docs: DataFrame) -> DataFrame:
+def stretches(found: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, source_id, first, last, start, end): aligned stretches as word numbers and byte offsets, ends excluded."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     offset = lambda place: place.bitwiseAND(F.lit(LOW).cast("long"))
@@ -243,7 +267,7 @@ def stretches(found: DataFrame, docs: DataFrame) -> DataFrame:
                 x = np.searchsorted(a.start[of_a], (places & LOW) - begin)
                 y = np.searchsorted(b.start[of_b], (others & LOW) - columns["source_start"][k])
                 number = int(places[0] >> 32) - int(x[0])  # of the part's first word
-                for s, e in align(a.hash[of_a], b.hash[of_b], list(zip(x.tolist(), y.tolist(), strict=True))):
+                for s, e in align(a.hash[of_a], b.hash[of_b], list(zip(x.tolist(), y.tolist(), strict=True)), min_words):
                     where = (begin + a.start[of_a][s], begin + a.end[of_a][e - 1])
                     out.append((row["doc_id"], row["source_id"], number + s, number + e, *map(int, where)))
             arrays = [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 6)]
@@ -260,7 +284,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "passages")
     chains(matches(seeds(docs), folder)).write.parquet(f"{folder}/chains")
-    found = stretches(spark.read.parquet(f"{folder}/chains"), docs)
+    found = stretches(spark.read.parquet(f"{folder}/chains"), docs, min_words)
     ordered = Window.partitionBy("doc_id").orderBy("first", "last")  # of one text
     before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("first") > before + MAX_APART, F.lit(True)).cast("int")

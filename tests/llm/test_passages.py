@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from pricewell.llm.passages import chain, cut_repeated_passages, repeated_passages
+from pricewell.llm.passages import align, chain, cut_repeated_passages, repeated_passages
 
 
 def invented(rng, n):
@@ -62,6 +62,19 @@ def test_chain_has_the_best_score():
         assert max([gain(p) for p in paths], default=5) == pytest.approx(max(score))
 
 
+def test_loosely_similar_text_does_not_hide_a_passage():
+    """60 equal words beside a form whose fields differ, on either side of it or on both."""
+    passage = np.arange(60)
+    form = lambda seed: np.concatenate([np.r_[1000 + 3 * k : 1003 + 3 * k, seed + 9 * k : seed + 9 * k + 9] for k in range(8)])
+    for before, after in ((0, 1), (1, 0), (1, 1)):
+        a, b = (np.concatenate([form(s)] * before + [passage] + [form(s + 500) + 5000] * after) for s in (10_000, 20_000))
+        start = 96 * before
+        for anchor in (start, start + 30):
+            ((first, last),) = align(a, b, [(anchor, anchor)])
+            assert first <= start and last >= start + 60
+            assert np.mean(a[first:last] == b[first:last]) >= 0.8
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(none).collect() == [] and cut_repeated_passages(none).collect() == []
