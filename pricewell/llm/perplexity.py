@@ -256,7 +256,7 @@ class ToxicWords:
         def total(of_trusted: np.ndarray | int, of_toxic: np.ndarray | int) -> np.ndarray:
             usual = (np.maximum(self.trusted[word] - of_trusted, 0) + 0.5) / self.n_trusted
             ratio = (np.maximum(self.toxic[word] - of_toxic, 0) / usual + PRIOR_WORDS) / (self.n_toxic + PRIOR_WORDS)
-            return np.bincount(doc, own * np.log(ratio), n_docs)
+            return np.bincount(doc, own * np.log(ratio), n_docs).astype(float)  # without words, bincount gives integers
 
         return [total(0, 0), total(own, 0), total(0, own)]
 
