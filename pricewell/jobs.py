@@ -20,7 +20,7 @@ from pricewell.plans.ingest import failed_batches as _failed_batches
 from pricewell.plans.transform import forward_fill_prices as _forward_fill_prices
 from pricewell.schema import VALUES
 from pricewell.sources.store import TableStore
-from pricewell.sources.tables import read_table, table_exists, table_path
+from pricewell.sources.tables import read_table, table_exists
 from pricewell.workspace import new_run, new_workspace
 from pricewell.plans import audit as _audit
 from pricewell.plans import backfill as _backfill
@@ -211,13 +211,8 @@ CLEAN = "clean_prices"
 
 
 def _store_with_prices(spark: SparkSession, folder: str, label: str, warehouse: str | None) -> TableStore:
-    """A store whose price table starts as the folder's stored bars, read in place (not copied), or empty without them."""
-    store = TableStore(spark, warehouse or new_workspace(spark, label))
-    if table_exists(spark, folder, "stored_bars"):
-        store.link(STORED, table_path(folder, "stored_bars"))
-    else:
-        store.create_if_absent(STORED, PRICE_SCHEMA)
-    return store
+    """A store whose price table starts as the folder's stored bars."""
+    return TableStore(spark, warehouse or new_workspace(spark, label), initial={STORED: _bars(spark, folder)})
 
 
 def ingest_landed_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -242,13 +237,13 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, warehouse: str |
 def insert_if_absent(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Insert the first valid landed row of each new key; returns the table after."""
     store = _store_with_prices(spark, folder, "insert", warehouse)
-    return _merges.insert_good_rows(_landed(spark, folder), store, run_id=new_run("insert"), table=STORED)
+    return _merges.insert_good_rows(_landed(spark, folder), store, table=STORED)
 
 
 def upsert_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the last valid landed row of each key; returns the table after."""
     store = _store_with_prices(spark, folder, "upsert", warehouse)
-    return _merges.upsert_good_rows(_landed(spark, folder), store, table=STORED)
+    return _merges.upsert_good_rows(_landed(spark, folder), store, run_id=new_run("upsert"), table=STORED)
 
 
 def seed_price_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -261,7 +256,7 @@ def quarantine_bad_bars(spark: SparkSession, folder: str, warehouse: str | None
     """Quarantine rule-breaking landed rows and insert the rest; returns the quarantine table."""
     store = _store_with_prices(spark, folder, "quarantine", warehouse)
     return _merges.quarantine_then_insert(
-        _landed(spark, folder), store, run_id=new_run("quarantine"), quarantine_dir=f"{store.root}/quarantined_bars", table=STORED
+        _landed(spark, folder), store, quarantine_dir=f"{store.root}/quarantined_bars", table=STORED
     )
 
 
@@ -284,9 +279,13 @@ def backfill_five_years(spark: SparkSession, folder: str, warehouse: str | None
 
 
 def incremental_refresh_clean(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Fill the clean table, ingest new landed bars, refill only changed tickers; returns the clean table."""
+    """Ingest new landed bars and refill the tickers that got any; returns the clean table.
+
+    The first call on a warehouse fills the clean table from the stored bars.
+    """
     store = _store_with_prices(spark, folder, "refresh", warehouse)
-    _forward_fill_prices(spark, store.read(STORED, PRICE_SCHEMA), store, run_id=new_run("initial-fill"), table=CLEAN)
+    if not store.exists(CLEAN):
+        _forward_fill_prices(spark, store.read(STORED, PRICE_SCHEMA), store, run_id=new_run("initial-fill"), table=CLEAN)
     _incremental_refresh(spark, _landed(spark, folder), store, run_id=new_run("daily"), raw_table=STORED, clean_table=CLEAN)
     return store.read(CLEAN, PRICE_SCHEMA)
 

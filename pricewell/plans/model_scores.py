@@ -51,7 +51,10 @@ def store_fits(store: TableStore, bars: DataFrame, releases: DataFrame) -> DataF
         wanted = bars.select("ticker").distinct().select("ticker", F.explode(F.array(*versions)).alias("v")).select("ticker", "v.*")
         missing = wanted.join(store.read(FITS, schema), ["model_version", "ticker"], "left_anti")
         if not missing.isEmpty():
-            store.append(FITS, fit_versions(bars, missing), new_run("fits"))
+            # Staged, as inserting reads the rows twice.
+            fits = f"{store.scratch_dir(new_run('fits'))}/fits"
+            fit_versions(bars, missing).write.parquet(fits)
+            store.insert(FITS, store.spark.read.schema(schema).parquet(fits), ["ticker", "model_version"])
     return store.read(FITS, schema)
 
 

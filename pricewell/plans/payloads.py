@@ -67,7 +67,6 @@ def ingest_payloads(
     """Insert new keys from successful payloads; returns the per-payload report (staged, then applied)."""
     scratch = store.scratch_dir(run_id)
     entries_dir, inserts_dir, summary_dir = f"{scratch}/entries", f"{scratch}/inserts", f"{scratch}/summary"
-    store.create_if_absent(table, PRICE_SCHEMA)
     if not (store.is_done(inserts_dir) and store.is_done(summary_dir)):
         if not store.is_done(entries_dir):
             parse_daily_payload(payloads).write.mode("overwrite").parquet(entries_dir)
@@ -76,7 +75,7 @@ def ingest_payloads(
         ok = outcomes.where(F.col("status") == "success").select("payload_id")
         accepted = entries.where(F.col("parsed")).join(ok, "payload_id", "left_semi")
         first = pick_per_key(accepted, PAYLOAD_ORDER, ["payload_id", *VALUES])
-        target = store.read(table, PRICE_SCHEMA, exclude=run_id)
+        target = store.read(table, PRICE_SCHEMA)
         new_keys(first, target).select(*STAGED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(inserts_dir)
         staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
         counts = staged.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
@@ -89,6 +88,5 @@ def ingest_payloads(
             F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"),
         ).write.mode("overwrite").parquet(summary_dir)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(inserts_dir)
-    missing = new_keys(staged.select(*KEY, *PRICES, "volume"), store.read(table, PRICE_SCHEMA, exclude=run_id))
-    store.append(table, missing, segment=run_id)
+    store.insert(table, staged.select(*KEY, *PRICES, "volume"))
     return spark.read.parquet(summary_dir)

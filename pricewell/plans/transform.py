@@ -8,10 +8,9 @@ and a repeated run leaves the table unchanged.  The report says
 ``rows_upserted``: the rows written, changed or not.
 
 The fill is staged once in scratch storage; the upsert and the returned rows
-both read the staged copy, so the fill is computed once and the clean table
-is replaced only after the merged version is fully written.  The clean table
-is bucketed by ticker, so the daily refresh rewrites only the buckets of the
-tickers that received new bars.
+both read the staged copy, so the fill is computed once.  The clean table is
+partitioned by ticker hash, so the daily refresh reads and rewrites only the
+partitions of the tickers that received new bars.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewell.operators.fill import forward_fill
 from pricewell.plans.ingest import IngestRun, ingest_landed
-from pricewell.plans.merges import upsert_table
 from pricewell.schema import KEY, PRICE_SCHEMA, VALUES
 from pricewell.sources.store import TableStore
 
@@ -29,31 +27,20 @@ def _report(spark: SparkSession, rows: int) -> DataFrame:
     return spark.createDataFrame([("success", rows)], "status string, rows_upserted bigint")
 
 
-def upsert_filled(store: TableStore, table: str, filled_dir: str, touched_only: bool = False) -> int:
-    """Upsert a staged fill into ``table``; returns the number of rows upserted."""
-    staged = store.spark.read.schema(PRICE_SCHEMA).parquet(filled_dir)
-    upsert_table(store, table, staged, touched_only)
-    return staged.count()
-
-
 def forward_fill_prices(
     spark: SparkSession,
     raw: DataFrame,
     store: TableStore,
     run_id: str,
     table: str = "clean_prices",
-    touched_only: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Fill ``raw`` and upsert it into ``table``; returns (rows upserted, one-row report).
-
-    ``touched_only`` rewrites only the clean table's buckets that hold
-    ``raw``'s tickers (for a refill of a few tickers).
-    """
+    """Fill ``raw`` and upsert it into ``table``; returns (rows upserted, one-row report)."""
     filled_dir = f"{store.scratch_dir(run_id)}/filled"
     if not store.is_done(filled_dir):
         forward_fill(raw.select(*KEY, *VALUES)).write.mode("overwrite").parquet(filled_dir)
-    rows = upsert_filled(store, table, filled_dir, touched_only)
-    return spark.read.schema(PRICE_SCHEMA).parquet(filled_dir), _report(spark, rows)
+    filled = spark.read.schema(PRICE_SCHEMA).parquet(filled_dir)
+    store.upsert(table, filled, run_id)
+    return filled, _report(spark, filled.count())
 
 
 def incremental_refresh(
@@ -70,9 +57,10 @@ def incremental_refresh(
     new rows keep their clean rows.  Returns (ingest summary, refill report);
     a rerun with nothing new refills nothing.
     """
-    summary, _ = ingest_landed(spark, landed, store, run_id=f"{run_id}-ingest", table=raw_table)
-    run = IngestRun(store, raw_table, f"{run_id}-ingest")
-    changed = run.staged_inserts().select("ticker").distinct()
+    ingest_id = f"{run_id}-ingest"
+    summary, _ = ingest_landed(spark, landed, store, run_id=ingest_id, table=raw_table)
+    changed = IngestRun(store, raw_table, ingest_id).staged_inserts().select("ticker").distinct()
+    if changed.isEmpty():
+        return summary, _report(spark, 0)
     raw = store.read(raw_table, PRICE_SCHEMA).join(changed, "ticker", "left_semi")
-    _, report = forward_fill_prices(spark, raw, store, run_id=f"{run_id}-refill", table=clean_table, touched_only=True)
-    return summary, report
+    return summary, forward_fill_prices(spark, raw, store, run_id=f"{run_id}-refill", table=clean_table)[1]

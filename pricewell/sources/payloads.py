@@ -46,6 +46,13 @@ def _decoded(payloads: DataFrame) -> DataFrame:
     return parsed.select("payload_id", "symbol", "fetched_at", "series", reason.alias("reason"))
 
 
+def _last_of_each(series: F.Column) -> F.Column:
+    """The entries of a parsed map, which may hold a key twice; the last one counts, as for other JSON readers."""
+    keys, entries = F.map_keys(series), F.map_entries(series)
+    is_last = lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
+
+
 def _price(text: str) -> F.Column:
     return F.col(f"e.{text}").try_cast("decimal(12,4)")
 
@@ -57,9 +64,10 @@ def parse_daily_payload(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "fetched_at",
         normalize_ticker("symbol").alias("ticker"),
-        F.explode_outer(F.when(F.col("reason").isNull(), F.col("series"))).alias("day_key", "_entry"),
+        F.explode_outer(F.when(F.col("reason").isNull(), _last_of_each(F.col("series")))).alias("_day"),
     )
-    entries = exploded.select("payload_id", "fetched_at", "ticker", "day_key", F.from_json("_entry", ENTRY_TYPE).alias("e"))
+    entry = F.from_json("_day.value", ENTRY_TYPE).alias("e")
+    entries = exploded.select("payload_id", "fetched_at", "ticker", F.col("_day.key").alias("day_key"), entry)
     return entries.select(
         "payload_id",
         "ticker",

@@ -1,296 +1,96 @@
-"""Price tables on plain Parquet with idempotent appends and safe replaces.
+"""Keyed tables in plain Parquet, partitioned by a hash of their first key column.
 
-Plain Parquet has no MERGE and refuses to overwrite a table that the same job
-reads, and an in-place overwrite that fails loses the data.  A table here is a
-folder of *generations*; a generation is a folder of *segments*; a segment is
-one ordinary Spark Parquet write.
+    <root>/<table>/bucket=<k>/part-*.parquet
 
-    <root>/<table>/gen=000001/_COMMITTED
-    <root>/<table>/gen=000001/seg=<id>/part-*.parquet, _SUCCESS
+``insert`` appends the rows whose key the table lacks.  A run that is repeated
+after a failure finds the rows that it wrote before, and adds the others.
 
-* Reading takes the newest committed generation and, inside it, every
-  segment that Spark committed (``_SUCCESS`` present), so a failed write is
-  never visible.
-* ``append`` writes one named segment.  Rewriting a segment with the same id
-  replaces it, so a retried job lands its rows once.
-* ``replace`` writes a whole new generation and commits it last; until then
-  readers keep seeing the previous one, so a failed replace loses nothing.
-* ``link`` starts a table from an existing Parquet dataset in place: the
-  first generation lists the dataset's path in a ``_LINKS`` file instead of
-  copying it.  Linked data is only read, never rewritten; appends land in
-  segments beside it, and a replace writes a full new generation.
-* A replace may bucket the table by the hash of a key column
-  (``bucket=<k>`` folders, bucket count fixed for the table's life).  Then
-  ``replace_buckets`` rewrites only the buckets a change touches: the new
-  generation writes those and links the previous generation's other bucket
-  folders, so a small update does not rewrite a large table.
+``upsert`` replaces the buckets that hold the incoming keys, and no others.
+Their new content is written to a folder of the run first, and then takes the
+place of the old by Spark's dynamic partition overwrite.  A run that failed on
+the way is repeated from that folder, so no bucket can stay half written.
 
-Only one writer per table is assumed.  Nothing is ever deleted.  Listing goes
-through the Hadoop FileSystem API, so the root may be any Hadoop path (HDFS,
-object stores, local disk).
+One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GEN = re.compile(r"^gen=(\d{6})$")
-_COMMITTED = "_COMMITTED"
-_LINKS = "_LINKS"
-_BUCKETS = "_BUCKETS"
-_BUCKET = re.compile(r"^bucket=(\d+)$")
-#: Parts a run's id from the name of one of its segments; run ids do not contain it.
-RUN_PART = "+"
-
+from pricewell.operators.merge import new_keys, upsert
+from pricewell.schema import KEY
+from pricewell.sources.tables import path_exists
 
-def bucket_of(col: str, n: int):
-    """Bucket number of a key: a stable 64-bit hash modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+BUCKET = "bucket"
 
 
 class TableStore:
     """Tables under one root folder (for example ``<warehouse>/prices``).
 
-    ``buckets`` is the bucket count of tables that get their first upsert here; a
-    table keeps its count, so choose it for the size the table will reach.  Without
-    it, the session's shuffle partition count is taken.
+    ``initial`` gives the rows of tables that do not exist yet.  They are read where
+    they are until the table's first write takes them over.  ``buckets`` is the
+    number of partitions of every table here: choose it for the size that the
+    largest will reach, and keep it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        root_path = self._Path(self.root)
-        self._fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None, buckets: int = 16):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.initial, self.buckets = initial or {}, buckets
 
-    # -- paths -------------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def scratch_dir(self, run_id: str) -> str:
-        """Hidden folder for a job's staged intermediate results."""
+        """Folder for a run's staged results."""
         return f"{self.root}/_runs/{run_id}"
 
-    def _generations(self, name: str) -> list[tuple[int, bool]]:
-        base = self._Path(self.table_dir(name))
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for st in self._fs.listStatus(base):
-            m = _GEN.match(st.getPath().getName())
-            if st.isDirectory() and m:
-                committed = self._fs.exists(self._Path(st.getPath(), _COMMITTED))
-                out.append((int(m.group(1)), committed))
-        return sorted(out)
-
-    def _current(self, name: str) -> int | None:
-        done = [g for g, ok in self._generations(name) if ok]
-        return done[-1] if done else None
-
-    def _gen_dir(self, name: str, gen: int) -> str:
-        return f"{self.table_dir(name)}/gen={gen:06d}"
-
-    def segments(self, name: str) -> list[str]:
-        """Committed segment ids of the current generation, sorted."""
-        gen = self._current(name)
-        if gen is None:
-            return []
-        base = self._Path(self._gen_dir(name, gen))
-        out = []
-        for st in self._fs.listStatus(base):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith("seg=") and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(n[len("seg="):])
-        return sorted(out)
-
-    def links(self, name: str) -> list[str]:
-        """External dataset paths that the current generation reads in place."""
-        gen = self._current(name)
-        if gen is None:
-            return []
-        text = self._read_text(self._Path(self._gen_dir(name, gen), _LINKS)) or ""
-        return [line for line in text.splitlines() if line]
-
-    def segment_path(self, name: str, segment: str) -> str:
-        """Folder of segment ``segment`` in the current generation (the table must exist).
-
-        A job may write there itself; the segment becomes visible once the
-        write commits.  Extra columns in its files are ignored on read.
-        """
-        gen = self._current(name)
-        if gen is None:
-            raise ValueError(f"table {name} does not exist")
-        return f"{self._gen_dir(name, gen)}/seg={segment}"
-
-    def _read_text(self, path) -> str | None:
-        if not self._fs.exists(path):
-            return None
-        stream = self._fs.open(path)
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def _write_text(self, path, text: str) -> None:
-        out = self._fs.create(path, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def bucketing(self, name: str) -> tuple[str, int] | None:
-        """(key column, bucket count) when the current generation is bucketed."""
-        gen = self._current(name)
-        if gen is None:
-            return None
-        text = self._read_text(self._Path(self._gen_dir(name, gen), _BUCKETS))
-        if not text:
-            return None
-        col, n = text.split()
-        return col, int(n)
-
-    def bucket_folders(self, name: str) -> dict[int, list[str]] | None:
-        """Bucket number to its folders in the current generation; None if some data is not bucketed."""
-        gen = self._current(name)
-        if gen is None or self.bucketing(name) is None:
-            return None
-        out: dict[int, list[str]] = {}
-        for link in self.links(name):
-            m = _BUCKET.match(link.rstrip("/").rsplit("/", 1)[-1])
-            if not m:
-                return None
-            out.setdefault(int(m.group(1)), []).append(link)
-        for seg in self.segments(name):
-            base = self._Path(f"{self._gen_dir(name, gen)}/seg={seg}")
-            for st in self._fs.listStatus(base):
-                m = _BUCKET.match(st.getPath().getName())
-                if st.isDirectory() and m:
-                    out.setdefault(int(m.group(1)), []).append(st.getPath().toString())
-                elif not st.getPath().getName().startswith(("_", ".")):
-                    return None
-        return out
-
-    def exists(self, name: str) -> bool:
-        return self._current(name) is not None
-
     def is_done(self, path: str) -> bool:
-        """True when a Spark write to ``path`` committed."""
-        return self._fs.exists(self._Path(path, "_SUCCESS"))
+        """True when a Spark write to ``path`` was completed."""
+        return path_exists(self.spark, f"{path}/_SUCCESS")
 
-    def mark_done(self, path: str) -> None:
-        """Make ``is_done(path)`` true."""
-        self._fs.create(self._Path(path, "_SUCCESS"), True).close()
-
-    # -- reads -------------------------------------------------------------
-    def read(self, name: str, schema: T.StructType, exclude: str | None = None) -> DataFrame:
-        """Current rows of ``name``; an absent table reads as empty.
-
-        ``exclude`` hides the segment of that id, or all segments of the run of
-        that id, so that a retried job can plan against the table as it was
-        before its own writes.
-        """
-        gen = self._current(name)
-        segs = self.segments(name)
-        if exclude:
-            segs = [s for s in segs if exclude not in (s, s.split(RUN_PART)[0])]
-        paths = self.links(name) + [f"{self._gen_dir(name, gen)}/seg={s}" for s in segs]
-        return self._read_paths(paths, schema)
+    def exists(self, name: str) -> bool:
+        return self.is_done(self.table_dir(name))
 
-    def _read_paths(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame(self.spark.sparkContext.emptyRDD(), schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths).select(*schema.fieldNames())
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
-    def read_buckets(self, name: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-        """Rows of the given buckets only, read from their folders (no scan of the rest)."""
-        folders = self.bucket_folders(name) or {}
-        return self._read_paths([p for b in buckets for p in folders.get(b, [])], schema)
+    def _read_buckets(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(path)
 
-    # -- writes ------------------------------------------------------------
-    def create_if_absent(self, name: str, schema: T.StructType) -> bool:
-        """Create an empty table; returns True when it was created."""
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Current rows of ``name``; a table that does not exist has its initial rows, or none."""
         if self.exists(name):
-            return False
-        gens = self._generations(name)
-        gen_dir = self._gen_dir(name, (gens[-1][0] + 1) if gens else 1)
-        self._fs.mkdirs(self._Path(gen_dir))
-        self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
-        return True
-
-    def link(self, name: str, path: str) -> bool:
-        """Start table ``name`` from the Parquet dataset at ``path``, read in place; False if it exists."""
+            return self._read_buckets(self.table_dir(name), schema).drop(BUCKET)
+        rows = self.initial.get(name)
+        return self.spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+    def _write(self, rows: DataFrame, column: str, path: str, mode: str) -> None:
+        """Write by bucket; rows are gathered first, so that a bucket gets as many files as its size asks for."""
+        placed = rows.withColumn(BUCKET, self._bucket(column)).hint("rebalance", BUCKET)
+        placed.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
+
+    def insert(self, name: str, rows: DataFrame, key: list[str] = KEY) -> None:
+        """Add the rows (one per key) whose key the table lacks."""
+        missing = new_keys(rows, self.read(name, rows.schema), key)
         if self.exists(name):
-            return False
-        gens = self._generations(name)
-        gen_dir = self._gen_dir(name, (gens[-1][0] + 1) if gens else 1)
-        self._fs.mkdirs(self._Path(gen_dir))
-        self._write_text(self._Path(gen_dir, _LINKS), path + "\n")
-        self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
-        return True
-
-    def append(self, name: str, df: DataFrame, segment: str) -> None:
-        """Write ``df`` as segment ``segment`` of the current generation (idempotent per id)."""
-        if self._current(name) is None:
-            self.create_if_absent(name, T.StructType(df.schema.fields))
-        self.write_segment(df, self.segment_path(name, segment), self.bucketing(name))
-
-    @staticmethod
-    def write_segment(df: DataFrame, path: str, bucket_by: tuple[str, int] | None) -> None:
-        """Write one segment, split into bucket folders when the table is bucketed.
-
-        Rows are gathered by bucket first, so that a bucket gets as many files
-        as its size asks for and not one from every task.
-        """
-        if bucket_by:
-            col, n = bucket_by
-            df.withColumn("bucket", bucket_of(col, n)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+            self._write(missing, key[0], self.table_dir(name), "append")
         else:
-            df.write.mode("overwrite").parquet(path)
-
-    def replace(self, name: str, df: DataFrame, segment: str = "base", bucket_by: tuple[str, int] | None = None) -> None:
-        """Make ``df`` the whole content of ``name`` once it is fully written.
-
-        ``df`` may read the table itself: the new generation goes to a fresh
-        folder and the old one stays readable until the commit marker is made.
-        ``bucket_by`` = (key column, bucket count) writes ``bucket=<k>`` folders.
-        """
-        self._write_generation(name, df, segment, bucket_by, links=[])
+            self._write(self.read(name, rows.schema).unionByName(missing), key[0], self.table_dir(name), "overwrite")
 
-    def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
-        """Replace only ``buckets`` of a bucketed table by ``df`` (which must hold exactly their rows).
+    def upsert(self, name: str, rows: DataFrame, run_id: str) -> None:
+        """Let price rows (one per key) replace the table's rows of the same keys, or join them; nothing is deleted.
 
-        The other buckets' folders are linked from the previous generation, not copied.
+        Pass the id of an earlier run only to repeat it after a failure, before anything else is written.
         """
-        bucket_by = self.bucketing(name)
-        folders = self.bucket_folders(name)
-        if bucket_by is None or folders is None:
-            raise ValueError(f"table {name} is not bucketed")
-        keep = [p for b, paths in sorted(folders.items()) if b not in set(buckets) for p in paths]
-        self._write_generation(name, df, "base", bucket_by, links=keep)
-
-    def _write_generation(self, name, df, segment, bucket_by, links) -> None:
-        gens = self._generations(name)
-        gen = (gens[-1][0] + 1) if gens else 1
-        gen_dir = self._gen_dir(name, gen)
-        self.write_segment(df, f"{gen_dir}/seg={segment}", bucket_by)
-        if bucket_by:
-            col, n = bucket_by
-            self._write_text(self._Path(gen_dir, _BUCKETS), f"{col} {n}\n")
-        if links:
-            self._write_text(self._Path(gen_dir, _LINKS), "".join(p + "\n" for p in links))
-        self._fs.create(self._Path(gen_dir, _COMMITTED), False).close()
-
-
-def import_table(store: TableStore, name: str, df: DataFrame) -> bool:
-    """Copy an existing table into the store once; True when imported, False when already present."""
-    if store.exists(name):
-        return False
-    store.replace(name, df)
-    return True
+        if not self.exists(name):
+            self._write(upsert(self.read(name, rows.schema), rows), KEY[0], self.table_dir(name), "overwrite")
+            return
+        staged = f"{self.scratch_dir(run_id)}/{name}"
+        if not self.is_done(staged):
+            touched = [r[0] for r in rows.select(self._bucket(KEY[0])).distinct().collect()]
+            old = self._read_buckets(self.table_dir(name), rows.schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            self._write(upsert(old, rows), KEY[0], staged, "overwrite")
+        whole = self._read_buckets(staged, rows.schema)
+        whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table_dir(name))

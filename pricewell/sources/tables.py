@@ -35,9 +35,12 @@ def read_table(
     return reader.format(fmt).load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on any file system that Spark can reach."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """True when the table's dataset exists in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    return p.getFileSystem(conf).exists(p)
+    return path_exists(spark, table_path(folder, name))

@@ -15,7 +15,7 @@ from pricewell.plans.merges import seed_prices
 from pricewell.plans.transform import forward_fill_prices
 from pricewell.schema import PAYLOAD_SCHEMA, PRICE_SCHEMA
 from pricewell.sources.payloads import parse_daily_payload
-from pricewell.sources.store import TableStore, import_table
+from pricewell.sources.store import TableStore
 from tests.builders import GAPS, SEED, bar, bars_df, d, landed_df, landed_row, request, requests_df
 
 
@@ -117,8 +117,7 @@ def ingest_batch(spark):
 
 
 def test_ingest_into_seed_and_rerun(spark, workdir):
-    store = TableStore(spark, workdir)
-    import_table(store, "stored_prices", bars_df(spark, SEED))
+    store = TableStore(spark, workdir, initial={"stored_prices": bars_df(spark, SEED)})
     summary, done = ingest_landed(spark, ingest_batch(spark), store, run_id="first")
     assert done
     assert rows(summary, "batch_id", "ticker", "status", "rows_ingested", "rows_inserted") == [
@@ -146,7 +145,7 @@ def test_late_bar_upsert(spark, workdir):
     store = TableStore(spark, workdir)
     gaps = bars_df(spark, GAPS)
     forward_fill_prices(spark, gaps, store, run_id="r1")
-    store.append("clean_prices", bars_df(spark, [bar("OLD", "2020-01-01", 1, 1, 1, 1, 1)]), segment="old")
+    store.insert("clean_prices", bars_df(spark, [bar("OLD", "2020-01-01", 1, 1, 1, 1, 1)]))
     late = bars_df(spark, GAPS + [bar("AAPL", "2025-01-04", 193, 194, 192, "193.5", 1000)])
     filled, report = forward_fill_prices(spark, late, store, run_id="r2")
     assert report.first()["rows_upserted"] == 9

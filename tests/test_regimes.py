@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import itertools
 import os
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -122,9 +123,9 @@ def test_stored_fits_are_never_changed(spark, workdir):
     assert set(after) == {(v, t) for v in ("v1", "v2") for t in ("AAA", "BBB", "ONE")}
     assert all(after[key] == row for key, row in before.items())
     assert after["v2", "AAA"].first_return == d("2025-02-01")
-    segments = store.segments("regime_fits")
+    files = sorted(Path(workdir).rglob("*.parquet"))
     store_fits(store, changed, both)
-    assert store.segments("regime_fits") == segments, "a rerun has nothing to fit"
+    assert sorted(Path(workdir).rglob("*.parquet")) == files, "a rerun has nothing to fit"
 
 
 def test_drift_equals_a_plain_count(spark, workdir):

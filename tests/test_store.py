@@ -7,84 +7,99 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewell import jobs
-from pricewell.functions.json import is_json_object
 from pricewell.operators.ranking import global_rank
 from pricewell.plans.ingest import ingest_landed
 from pricewell.plans.merges import upsert_good_rows
+from pricewell.plans.transform import incremental_refresh
 from pricewell.schema import PRICE_SCHEMA
-from pricewell.sources.store import TableStore, import_table
+from pricewell.sources.store import TableStore
 from pricewell.sources.tables import read_table
-from tests.builders import GAPS, SEED, bars_df
+from tests.builders import GAPS, SEED, bar, bars_df
 from tests.conftest import data_dir
 
 
-def test_append_same_segment_twice_lands_once(spark, workdir):
-    store = TableStore(spark, workdir)
-    store.create_if_absent("t", PRICE_SCHEMA)
-    store.append("t", bars_df(spark, SEED), "s1")
-    store.append("t", bars_df(spark, SEED), "s1")
-    assert store.read("t", PRICE_SCHEMA).count() == 3
-    assert store.read("t", PRICE_SCHEMA, exclude="s1").count() == 0
+def keys(df):
+    return sorted((r["ticker"], r["date"]) for r in df.collect())
 
 
-def test_failed_replace_keeps_previous_content(spark, workdir):
+def test_insert_repeated_lands_once(spark, workdir):
     store = TableStore(spark, workdir)
-    store.replace("t", bars_df(spark, SEED))
+    store.insert("t", bars_df(spark, SEED[:2]))
+    store.insert("t", bars_df(spark, SEED))  # as after a failure that left two rows behind
+    store.insert("t", bars_df(spark, SEED))
+    assert keys(store.read("t", PRICE_SCHEMA)) == sorted(b[:2] for b in SEED)
+
+
+def test_failed_writes_keep_previous_content(spark, workdir):
+    store = TableStore(spark, workdir, initial={"t": bars_df(spark, SEED[:1])})
     broken = bars_df(spark, GAPS).withColumn("volume", F.raise_error(F.lit("write failed")).cast("bigint"))
-    with pytest.raises(Exception):
-        store.replace("t", broken)
-    assert store.read("t", PRICE_SCHEMA).count() == 3
-    store.replace("t", bars_df(spark, GAPS))
+    for before in (1, 3):
+        with pytest.raises(Exception):
+            store.insert("t", broken)
+        with pytest.raises(Exception):
+            store.upsert("t", broken, "broken")
+        assert store.read("t", PRICE_SCHEMA).count() == before
+        store.insert("t", bars_df(spark, SEED))
+    store.upsert("t", bars_df(spark, GAPS), "broken")  # the same run, repeated
     assert store.read("t", PRICE_SCHEMA).count() == 6
 
 
-def test_replace_may_read_its_own_table(spark, workdir):
+def test_initial_rows_are_read_in_place_and_never_changed(spark, workdir):
+    src = f"{workdir}/external"
+    bars_df(spark, SEED).write.parquet(src)
+    store = TableStore(spark, f"{workdir}/store", initial={"t": spark.read.parquet(src)})
+    assert store.read("t", PRICE_SCHEMA).count() == 3 and not store.exists("t")
+    store.upsert("t", bars_df(spark, [(*SEED[0][:6], 7), GAPS[3]]), "change")
+    assert sorted(r["volume"] for r in store.read("t", PRICE_SCHEMA).collect()) == sorted([7, SEED[1][6], SEED[2][6], GAPS[3][6]])
+    assert sorted(r["volume"] for r in spark.read.parquet(src).collect()) == sorted(b[6] for b in SEED)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     store = TableStore(spark, workdir)
-    store.replace("t", bars_df(spark, SEED))
-    store.replace("t", store.read("t", PRICE_SCHEMA).where(F.col("ticker") == "AAPL"))
-    assert store.read("t", PRICE_SCHEMA).count() == 2
+    store.insert("t", bars_df(spark, GAPS))
+    before = set(Path(workdir, "t").rglob("*.parquet"))
+    change = [bar("LEAP", "2024-03-01", 1, 1, 1, 1, 1), bar("LEAP", "2024-03-05", 2, 2, 2, 2, 2)]
+    store.upsert("t", bars_df(spark, change), "change")
+    after = {(r["ticker"], r["date"]): r["volume"] for r in store.read("t", PRICE_SCHEMA).collect()}
+    assert len(after) == 7 and after["LEAP", change[0][1]] == 1 and after["LEAP", change[1][1]] == 2
+    assert len(before - set(Path(workdir, "t").rglob("*.parquet"))) == 1
+
+
+def test_interrupted_upsert_is_completed_by_its_run(spark, workdir):
+    store = TableStore(spark, workdir)
+    store.insert("t", bars_df(spark, GAPS))
+    change = bars_df(spark, [bar("AAPL", "2025-01-02", 1, 1, 1, 1, 1)])
+    store.upsert("t", change, "r")
+    lost = spark.read.parquet(f"{workdir}/t").where("ticker = 'AAPL'").select("bucket").first()[0]
+    # As if the run had stopped between removing a partition and replacing it.
+    spark.createDataFrame([], PRICE_SCHEMA).write.mode("overwrite").parquet(f"{workdir}/t/bucket={lost}")
+    store.upsert("t", change, "r")
+    assert store.read("t", PRICE_SCHEMA).count() == len(GAPS)
 
 
 def test_sliced_ingest_equals_one_run(spark, workdir):
     folder = os.path.join(data_dir(), "sf0.001")
     landed = read_table(spark, folder, "landed_bars")
-    one = TableStore(spark, f"{workdir}/one")
-    sliced = TableStore(spark, f"{workdir}/sliced")
-    for store in (one, sliced):
-        import_table(store, "stored_prices", read_table(spark, folder, "stored_bars"))
+    initial = {"stored_prices": read_table(spark, folder, "stored_bars")}
+    one = TableStore(spark, f"{workdir}/one", initial)
     s1, _ = ingest_landed(spark, landed, one, run_id="r")
     calls = 0
     finished = False
     while not finished:
-        restarted = TableStore(spark, f"{workdir}/sliced")
+        restarted = TableStore(spark, f"{workdir}/sliced", initial)
         s2, finished = ingest_landed(spark, landed, restarted, run_id="r", max_chunks=1, chunk_unit="month")
         calls += 1
     assert calls > 1
     a = sorted(map(tuple, one.read("stored_prices", PRICE_SCHEMA).collect()))
-    b = sorted(map(tuple, sliced.read("stored_prices", PRICE_SCHEMA).collect()))
+    b = sorted(map(tuple, restarted.read("stored_prices", PRICE_SCHEMA).collect()))
     assert a == b
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
 
 
-def test_linked_table_is_read_in_place_and_never_rewritten(spark, workdir):
-    src = f"{workdir}/external"
-    bars_df(spark, SEED).write.parquet(src)
-    store = TableStore(spark, f"{workdir}/store")
-    assert store.link("t", src)
-    assert not store.link("t", src)
-    store.append("t", bars_df(spark, GAPS[3:]), "more")
-    assert store.read("t", PRICE_SCHEMA).count() == 6
-    assert store.read("t", PRICE_SCHEMA, exclude="more").count() == 3
-    store.replace("t", store.read("t", PRICE_SCHEMA).where(F.col("ticker") != "MSFT"))
-    assert store.read("t", PRICE_SCHEMA).count() == 5
-    assert spark.read.parquet(src).count() == 3
-
-
 def test_second_ingest_run_inserts_nothing(spark, workdir):
     folder = os.path.join(data_dir(), "sf0.001")
     landed = read_table(spark, folder, "landed_bars")
-    store = TableStore(spark, workdir)
-    store.link("stored_prices", os.path.join(folder, "stored_bars.parquet"))
+    store = TableStore(spark, workdir, initial={"stored_prices": read_table(spark, folder, "stored_bars")})
     first, _ = ingest_landed(spark, landed, store, run_id="one")
     second, _ = ingest_landed(spark, landed, store, run_id="two")
     a = {r["batch_id"]: r for r in first.collect()}
@@ -94,43 +109,10 @@ def test_second_ingest_run_inserts_nothing(spark, workdir):
     assert all(b[k]["rows_inserted"] == 0 and b[k]["rows_ingested"] == a[k]["rows_ingested"] for k in a)
 
 
-def test_bucket_replace_rewrites_only_touched_buckets(spark, workdir):
-    from pricewell.operators.merge import upsert
-    from pricewell.sources.store import bucket_of
-    from tests.builders import bar
-
-    store = TableStore(spark, workdir)
-    store.replace("t", bars_df(spark, GAPS), bucket_by=("ticker", 4))
-    folders_before = store.bucket_folders("t")
-    change = bars_df(spark, [bar("LEAP", "2024-03-01", 1, 1, 1, 1, 1), bar("NEWT", "2024-01-01", 2, 2, 2, 2, 2)])
-    touched = sorted(r[0] for r in change.select(bucket_of("ticker", 4)).distinct().collect())
-    merged = upsert(store.read_buckets("t", PRICE_SCHEMA, touched), change)
-    store.replace_buckets("t", merged, touched)
-    after = {(r["ticker"], r["date"]): r for r in store.read("t", PRICE_SCHEMA).collect()}
-    assert len(after) == 7
-    assert after[("LEAP", GAPS[5][1])]["volume"] == 1
-    kept = [p for b, paths in folders_before.items() if b not in touched for p in paths]
-    assert set(kept) <= set(store.links("t"))
-
-
-def test_appends_to_a_bucketed_table_stay_bucketed(spark, workdir):
-    from tests.builders import bar
-
-    folder = os.path.join(data_dir(), "sf0.001")
-    store = TableStore(spark, workdir)
-    store.replace("stored_prices", read_table(spark, folder, "stored_bars"), bucket_by=("ticker", 4))
-    ingest_landed(spark, read_table(spark, folder, "landed_bars"), store, run_id="r")
-    store.append("stored_prices", bars_df(spark, [bar("ZZZ", "2020-01-01", 1, 1, 1, 1, 1)]), "extra")
-    assert store.bucket_folders("stored_prices") is not None
-    total = store.read("stored_prices", PRICE_SCHEMA).count()
-    by_bucket = sum(store.read_buckets("stored_prices", PRICE_SCHEMA, [b]).count() for b in range(4))
-    assert by_bucket == total
-
-
 def test_bucketed_write_makes_few_files(spark, workdir):
     bars = read_table(spark, os.path.join(data_dir(), "sf0.001"), "stored_bars").repartition(8)
-    store = TableStore(spark, workdir)
-    store.replace("t", bars, bucket_by=("ticker", 4))
+    store = TableStore(spark, workdir, buckets=4)
+    store.insert("t", bars)
     assert len(list(Path(workdir).rglob("*.parquet"))) <= 4
     assert sorted(map(tuple, store.read("t", PRICE_SCHEMA).collect())) == sorted(map(tuple, bars.collect()))
 
@@ -152,6 +134,20 @@ def test_jobs_repeated_on_one_warehouse_keep_earlier_rows(spark, workdir):
     assert jobs.ingest_landed_bars(spark, large, warehouse=workdir).agg({"rows_inserted": "sum"}).first()[0] == 0
 
 
+def test_refresh_without_new_rows_fills_nothing(spark, workdir):
+    small, large = (os.path.join(data_dir(), sf) for sf in ("sf0.001", "sf0.01"))
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(workdir, "clean_prices").rglob("*.parquet")}
+    first = sorted(map(tuple, jobs.incremental_refresh_clean(spark, small, warehouse=workdir).collect()))
+    written = files()
+    assert sorted(map(tuple, jobs.incremental_refresh_clean(spark, small, warehouse=workdir).collect())) == first
+    assert files() == written
+    landed = read_table(spark, large, "landed_bars").where("batch_id = 1 or ticker = 'QXV'")
+    store = TableStore(spark, workdir)
+    _, report = incremental_refresh(spark, landed, store, "more")
+    assert 0 < report.first()["rows_upserted"] < store.read("clean_prices", PRICE_SCHEMA).count()
+    assert written.keys() & files().keys(), "buckets without new rows stay"
+
+
 def test_missing_price_table_counts_as_empty(spark, workdir):
     assert jobs.seed_price_table(spark, f"{workdir}/none").count() == 3
     assert jobs.forward_fill_prices(spark, f"{workdir}/none").count() == 0
@@ -161,7 +157,7 @@ def test_ingest_resumed_after_an_upsert_keeps_keys_unique(spark, workdir):
     landed = read_table(spark, os.path.join(data_dir(), "sf0.001"), "landed_bars")
     store = TableStore(spark, workdir)
     ingest_landed(spark, landed, store, run_id="r", max_chunks=1, chunk_unit="month")
-    upsert_good_rows(landed, store)
+    upsert_good_rows(landed, store, "upsert")
     while not ingest_landed(spark, landed, store, run_id="r", max_chunks=4, chunk_unit="month")[1]:
         pass
     table = store.read("stored_prices", PRICE_SCHEMA)
@@ -172,9 +168,3 @@ def test_ranks_keep_all_rows_with_further_columns(spark):
     rows = spark.range(20_000).selectExpr("hash(id) as v", "id as other")
     ranks = global_rank(rows, ["v"]).agg({"rank": "max", "*": "count", "other": "sum"}).first()
     assert sorted(ranks) == [20_000, 20_000, sum(range(20_000))]
-
-
-def test_only_one_complete_json_object_counts(spark):
-    texts = {'{"a": 1}': True, ' \n{"a": {}}\n': True, '{"a": 1}] trailing': False, "{'a': 1}": False, '{"a": 1': False, '{"a":1},{"a":2}': False, "[]": False}
-    frame = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert {r.t: r.ok for r in frame.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == texts

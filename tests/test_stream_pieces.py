@@ -4,26 +4,37 @@ import datetime as dt
 
 from pricewell.schema import BATCH_SUMMARY_SCHEMA, LANDED_SCHEMA, PRICE_SCHEMA
 from pricewell.sources.store import TableStore
-from pricewell.streaming.ingest import SUMMARIES, finish_ingest, ingest_micro_batch
+from pricewell.streaming.ingest import SUMMARIES, finish_ingest, ingest_micro_batch, run_ingest_stream
 
 
-def test_pieces_count_towards_one_summary(spark, workdir):
-    def piece(*rows):
-        values = {"open": 2.0, "high": 3.0, "low": 1.0, "close": 2.0, "volume": 10.0}
-        made = []
-        for batch, row, high in rows:
-            known = values | {"high": high, "batch_id": batch, "row_no": row, "ticker": f"T{batch}", "bar_time": dt.datetime(2026, 1, row + 1), "fetched_at": dt.datetime(2026, 2, batch)}
-            made.append(tuple(known.get(name) for name in LANDED_SCHEMA.fieldNames()))
-        return spark.createDataFrame(made, LANDED_SCHEMA)
+def piece(spark, *rows):
+    values = {"open": 2.0, "high": 3.0, "low": 1.0, "close": 2.0, "volume": 10.0}
+    made = []
+    for batch, row, high in rows:
+        known = values | {"high": high, "batch_id": batch, "row_no": row, "ticker": f"T{batch}", "bar_time": dt.datetime(2026, 1, row + 1), "fetched_at": dt.datetime(2026, 2, batch)}
+        made.append(tuple(known.get(name) for name in LANDED_SCHEMA.fieldNames()))
+    return spark.createDataFrame(made, LANDED_SCHEMA)
+
 
+def test_pieces_count_towards_one_summary(spark, workdir):
     store = TableStore(spark, f"{workdir}/store")
-    store.create_if_absent("stored_prices", PRICE_SCHEMA)
     # The second download's last piece holds a bad row (high below low).
     for epoch, rows in enumerate([[(1, 0, 3.0)], [(1, 1, 3.0), (2, 0, 3.0)], [(2, 1, 0.5)], [(3, 0, 3.0)]]):
-        ingest_micro_batch(store, "stored_prices", piece(*rows), epoch)
-        ingest_micro_batch(store, "stored_prices", piece(*rows), epoch)  # run again, as after a failure
+        ingest_micro_batch(store, "stored_prices", piece(spark, *rows), "one", epoch)
+        ingest_micro_batch(store, "stored_prices", piece(spark, *rows), "one", epoch)  # run again, as after a failure
     finish_ingest(store)
     finish_ingest(store)
     got = sorted((r.batch_id, r.status, r.rows_inserted) for r in store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA).collect())
     assert got == [(1, "success", 2), (2, "failed", 0), (3, "success", 1)]
     assert store.read("stored_prices", PRICE_SCHEMA).count() == 3
+
+
+def test_two_streams_on_one_store_drop_nothing(spark, workdir):
+    store = TableStore(spark, f"{workdir}/store")
+    for stream, batches in enumerate([(1, 2, 3), (4, 5, 6, 7)]):
+        for batch in batches:
+            piece(spark, (batch, 0, 3.0)).coalesce(1).write.mode("append").parquet(f"{workdir}/landing{stream}")
+        run_ingest_stream(spark, f"{workdir}/landing{stream}", store, f"{workdir}/checkpoint{stream}").awaitTermination()
+    finish_ingest(store)
+    assert sorted(r.batch_id for r in store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA).collect()) == [*range(1, 8)]
+    assert store.read("stored_prices", PRICE_SCHEMA).count() == 7
