@@ -29,6 +29,7 @@ from pricewell.plans.ingest import ingest_landed as _ingest_landed
 from pricewell.plans.transform import incremental_refresh as _incremental_refresh
 from pricewell.schema import PRICE_SCHEMA
 from pricewell.operators import features as _features
+from pricewell.operators import latency as _latency
 from pricewell.operators import logstats as _logstats
 from pricewell.operators import regimes as _regimes
 from pricewell.operators import requests as _req_stats
@@ -314,6 +315,13 @@ def audit_ingest_batches(spark: SparkSession, folder: str, warehouse: str | None
     return _audit.read_audit(spark, out, _audit.T.StructField("batch_id", _audit.T.LongType()))
 
 
+def latency_sketches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Store a latency summary of each hour that has none yet; returns weekly percentiles drawn from the summaries."""
+    store = TableStore(spark, warehouse or new_workspace(spark, "latencies"))
+    _latency.store_latencies(store, _requests(spark, folder), read_table(spark, folder, "api_replies"))
+    return _latency.latency_percentiles_by_week(store.read(_latency.SKETCHES, _latency.SKETCH_SCHEMA))
+
+
 # -- payloads, logs and analytics --------------------------------------------
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_payloads")
