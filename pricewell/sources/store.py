@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewell.operators.merge import new_keys, upsert
+from pricewell.operators.merge import new_keys
 from pricewell.schema import KEY
 from pricewell.sources.tables import path_exists
 
@@ -66,31 +66,42 @@ class TableStore:
         rows = self.initial.get(name)
         return self.spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
 
-    def _write(self, rows: DataFrame, column: str, path: str, mode: str) -> None:
+    def read_near(self, name: str, schema: T.StructType, rows: DataFrame, column: str) -> DataFrame:
+        """Rows of ``name`` that may share the first key column with ``column`` of ``rows``: only their buckets are read."""
+        if not self.exists(name):
+            return self.read(name, schema)
+        touched = [r[0] for r in rows.select(self._bucket(column)).distinct().collect()]
+        return self._read_buckets(self.table_dir(name), schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+    def _write(self, rows: DataFrame, column: str, path: str) -> None:
         """Write by bucket; rows are gathered first, so that a bucket gets as many files as its size asks for."""
         placed = rows.withColumn(BUCKET, self._bucket(column)).hint("rebalance", BUCKET)
-        placed.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
 
-    def insert(self, name: str, rows: DataFrame, key: list[str] = KEY) -> None:
-        """Add the rows (one per key) whose key the table lacks."""
-        missing = new_keys(rows, self.read(name, rows.schema), key)
+    def insert(self, name: str, rows: DataFrame, key: list[str] = KEY, staged: bool = False) -> None:
+        """Add the rows (one per key) whose key the table lacks.
+
+        Rows that are ``staged``, so cheap to read twice, are compared with their buckets only.
+        """
+        old = self.read_near(name, rows.schema, rows, key[0]) if staged else self.read(name, rows.schema)
+        missing = new_keys(rows, old, key)
         if self.exists(name):
-            self._write(missing, key[0], self.table_dir(name), "append")
+            placed = missing.withColumn(BUCKET, self._bucket(key[0])).hint("rebalance", BUCKET)
+            placed.write.mode("append").partitionBy(BUCKET).parquet(self.table_dir(name))
         else:
-            self._write(self.read(name, rows.schema).unionByName(missing), key[0], self.table_dir(name), "overwrite")
+            self._write(old.unionByName(missing), key[0], self.table_dir(name))
 
-    def upsert(self, name: str, rows: DataFrame, run_id: str) -> None:
-        """Let price rows (one per key) replace the table's rows of the same keys, or join them; nothing is deleted.
+    def upsert(self, name: str, rows: DataFrame, run_id: str, key: list[str] = KEY) -> None:
+        """Let the rows (one per key) replace the table's rows of the same keys, or join them; nothing is deleted.
 
         Pass the id of an earlier run only to repeat it after a failure, before anything else is written.
         """
         if not self.exists(name):
-            self._write(upsert(self.read(name, rows.schema), rows), KEY[0], self.table_dir(name), "overwrite")
+            self._write(new_keys(self.read(name, rows.schema), rows, key).unionByName(rows), key[0], self.table_dir(name))
             return
         staged = f"{self.scratch_dir(run_id)}/{name}"
         if not self.is_done(staged):
-            touched = [r[0] for r in rows.select(self._bucket(KEY[0])).distinct().collect()]
-            old = self._read_buckets(self.table_dir(name), rows.schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            self._write(upsert(old, rows), KEY[0], staged, "overwrite")
+            old = self.read_near(name, rows.schema, rows, key[0])
+            self._write(new_keys(old, rows, key).unionByName(rows), key[0], staged)
         whole = self._read_buckets(staged, rows.schema)
         whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table_dir(name))

@@ -10,6 +10,9 @@ before are skipped, so a re-landed copy changes nothing.
 A download may arrive in several pieces.  Downloads land in order of fetch time
 and id, so one is complete when a later one arrives; the newest waits in the
 micro-batch's folder until then, or until :func:`finish_ingest` ends the stream.
+
+A store whose initial tables include ``price_features`` keeps that table current:
+after each micro-batch, the features of the tickers that got bars are replaced.
 """
 
 from __future__ import annotations
@@ -22,20 +25,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewell.plans.ingest import ingest_landed
-from pricewell.schema import BATCH_SUMMARY_SCHEMA, LANDED_SCHEMA
+from pricewell.operators.features import rolling_features
+from pricewell.plans.ingest import IngestRun, ingest_landed
+from pricewell.schema import BATCH_SUMMARY_SCHEMA, LANDED_SCHEMA, PRICE_SCHEMA
 from pricewell.sources.store import TableStore
 from pricewell.sources.tables import path_exists
 
 SUMMARIES = "ingest_summaries"
 WAITING = "waiting_downloads"
+FEATURE_TABLE = "price_features"
 WAITING_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("stream", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
+def refresh_features(store: TableStore, table: str, inserted: DataFrame, run_id: str) -> None:
+    """Compute the features of all tickers with inserted bars anew, as a late bar changes those of the bars after it."""
+    changed = inserted.select("ticker").distinct()
+    if not changed.isEmpty():
+        bars = store.read_near(table, PRICE_SCHEMA, changed, "ticker").join(changed, "ticker", "left_semi")
+        store.upsert(FEATURE_TABLE, rolling_features(bars), f"{run_id}-features")
+
+
 def _ingest(store: TableStore, table: str, rows: DataFrame, run_id: str) -> None:
-    """Ingest the downloads in ``rows`` that have no summary yet."""
+    """Ingest the downloads in ``rows`` that have no summary yet, and keep the features current if the store has any."""
     seen = store.read(SUMMARIES, BATCH_SUMMARY_SCHEMA).select("batch_id")
     summary, _ = ingest_landed(store.spark, rows.join(seen, "batch_id", "left_anti"), store, run_id=run_id, table=table)
+    if FEATURE_TABLE in store.initial:
+        refresh_features(store, table, IngestRun(store, table, run_id).staged_inserts(), run_id)
     store.insert(SUMMARIES, summary, ["batch_id"])
 
 
