@@ -7,8 +7,8 @@ its words; marked spans are cut out of the text, and a document with too large a
 marked share is dropped.
 
 The items are a stated query set.  They are read in blocks of a bounded number
-of words, each block's automaton is broadcast, and every document is matched
-against every block.
+of words, and the documents pass each block's automaton in turn.  So workers hold
+one automaton at a time, and need only this package's dependencies.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.llm.text import blocks, utf8
+from pricewell.workspace import new_workspace
 
 WINDOW = 10
 #: A document is dropped when test items cover more than this share of its words.
@@ -165,40 +167,60 @@ def _spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
     return [(int(edges[2 * a]), int(edges[2 * b - 1])) for a, b in zip(runs[::2], runs[1::2], strict=True)]
 
 
+def _pass(docs: DataFrame, automaton: Automaton) -> DataFrame:
+    """Documents (row, text, hits, items) with the words and items that the automaton finds added."""
+    # Pickled with this module by value: workers need not have it.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(automaton))
+
+    def run(batches):
+        find = cloudpickle.loads(shared.value).find
+        for batch in blocks(batches):
+            hits, items = [], []
+            for text, before, known in zip(utf8(batch.column("text")), batch.column("hits").to_pylist(), batch.column("items").to_pylist(), strict=True):
+                hit, found = find(text.translate(NORMAL).split())
+                packed = np.packbits(hit)
+                hits.append((packed | np.frombuffer(before, np.uint8) if before else packed).tobytes() if found or before else None)
+                items.append(sorted(found.union(known)))
+            made = [pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), *made], names=["row", "text", "hits", "items"])
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def mark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add ``_n_words``, ``_n_hit``, ``_items`` (ids as sorted strings) and ``_clean_text`` to the documents.
+    """Each document as ``row``, with ``n_words``, ``n_hit``, ``items`` (ids as sorted strings) and ``clean_text``.
 
-    ``_clean_text`` is the text without the marked spans; it is null where the text is.
+    ``clean_text`` is the text without the marked spans; it is null where the text is.
     """
-    context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(a) for a in automata(benchmark, window, block_words)]
-    names = ["_n_words", "_n_hit", "_items", "_clean_text"]
-    kinds = [T.LongType(), T.LongType(), T.ArrayType(T.StringType()), T.StringType()]
-    columns = [c for c in docs.columns if c not in names]
-    schema = T.StructType([*docs.select(*columns).schema.fields, *map(T.StructField, names, kinds)])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    marked = docs.select(row, "text", F.lit(None).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"))
+    for number, automaton in enumerate(automata(benchmark, window, block_words)):
+        if number:  # written, so that the automata follow each other
+            folder = new_workspace(docs.sparkSession, "decontamination")
+            marked.write.parquet(folder)
+            marked = docs.sparkSession.read.schema(marked.schema).parquet(folder)
+        marked = _pass(marked, automaton)
+    kinds = {"n_words": T.LongType(), "n_hit": T.LongType(), "clean_text": T.StringType()}
+    schema = T.StructType([*marked.select("row", "items").schema.fields, *[T.StructField(*named) for named in kinds.items()]])
 
     def run(batches):
-        found = [b.value for b in shared]
         for batch in blocks(batches):
             out = []
-            for text, valid in zip(utf8(batch.column("text")), batch.column("text").is_valid().to_pylist(), strict=True):
-                words = text.translate(NORMAL).split()
-                parts = [a.find(words) for a in found]
-                hit = np.logical_or.reduce([p[0] for p in parts])
-                if not hit.any():
-                    out.append((len(words), 0, [], text if valid else None))
+            for text, hits, valid in zip(utf8(batch.column("text")), batch.column("hits").to_pylist(), batch.column("text").is_valid().to_pylist(), strict=True):
+                words = len(text.translate(NORMAL).split())
+                if not hits:
+                    out.append((words, 0, text if valid else None))
                     continue
+                hit = np.unpackbits(np.frombuffer(hits, np.uint8), count=words)
                 kept, at = [], 0
                 for start, end in _spans(text, hit):
                     kept.append(text[at:start])
                     at = end
-                items = sorted(set().union(*(p[1] for p in parts)))
-                out.append((len(words), int(hit.sum()), items, b"".join([*kept, text[at:]])))
-            made = [pa.array(x, k) for x, k in zip(zip(*out), [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.binary()], strict=True)]
-            made[3] = made[3].cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *made], names=[*columns, *names])
+                out.append((words, int(hit.sum()), b"".join([*kept, text[at:]])))
+            made = [pa.array(x, k) for x, k in zip(zip(*out), [pa.int64(), pa.int64(), pa.binary()], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("items"), *made[:2], made[2].cast(pa.string())], names=["row", "items", *kinds])
 
-    return docs.mapInArrow(run, schema)
+    return marked.mapInArrow(run, schema)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -206,21 +228,23 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and are clean.  Repeated rows are reported each.
     """
-    ids = F.array_join("_items", ",")
     return mark(docs.select("doc_id", "text"), benchmark).select(
-        "doc_id",
-        F.col("_n_words").alias("n_words"),
-        F.col("_n_hit").alias("n_hit"),
-        F.size("_items").cast("long").alias("n_items"),
-        F.sha2(ids, 256).alias("items_sha256"),
-        (F.col("_n_hit") > 0).alias("contaminated"),
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MAX_COVERAGE) -> DataFrame:
-    """The documents without the spans that repeat test items, and without those that are mostly test items."""
-    marked = mark(docs, benchmark).where(F.col("_n_hit") <= max_coverage * F.col("_n_words"))
-    return marked.withColumn("text", F.col("_clean_text")).select(*docs.columns)
+    """The documents without the spans that repeat test items, and without those that are mostly test items.
+
+    Null and empty texts stay as they are, and repeated rows are treated each.
+    """
+    marked = mark(docs, benchmark).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    return marked.select(*[F.col("clean_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -306,22 +306,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with each repeated passage left in its earliest document only.
 
-    Documents that hold nothing else afterwards are dropped.
+    Documents that hold nothing else afterwards are dropped.  Null and empty texts
+    stay, and so do rows without an id.  Rows that repeat an id are taken for copies
+    of one document, and are cut alike.
     """
     folder = new_workspace(docs.sparkSession, "passages-cut")
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")
-    repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(spans).write.parquet(folder)
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("id")).agg(spans).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
     data = F.col("text").cast("binary")
     part = lambda start, end: F.call_function("substring", data, (start + 1).cast("int"), (end - start).cast("int"))
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform("_spans", lambda s: s["end"]))
-    starts = F.concat(F.transform("_spans", lambda s: s["start"]), F.array(F.octet_length("text").cast("long")))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["end"]))
+    starts = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length("text").cast("long")))
     kept = F.array_join(F.zip_with(ends, starts, lambda a, b: part(a, b).cast("string")), "")
     return (
-        docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(kept))
-        .where(F.col("_spans").isNull() | F.col("text").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]"))
-        .select(*docs.columns)
+        rows.join(found, F.col("row.doc_id") == F.col("id"), "left")
+        .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept))
+        .where(F.col("spans").isNull() | F.col("text").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]"))
+        .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
     )
 
 

@@ -3,13 +3,14 @@
 A line that many different documents of one host carry (a banner, a menu, a
 footer) says nothing about any of them.  Lines are hashed after trimming and
 lower-casing; per host, the distinct documents of each line are counted, and
-lines above the limits are removed.  A document that loses more than half of
-its characters is depleted and is rejected.
+lines above the limit are removed.  A document that loses more than half of its
+characters is depleted and is rejected.
 
-Copies of one text count as one document.  Otherwise a page copied a thousand
-times would make all of its own lines frequent and vanish altogether.  Two
-documents count as the same one when they share their smallest three-word
-window hash, which close copies almost always do.
+Copies of a text count as one document.  Near copies are told by a sketch, the
+eight smallest hashes of three-word windows: a line is not frequent while most of
+its documents share their sketches, as documents that agree in over nine tenths do.
+Otherwise a page copied a thousand times would make all of its own lines frequent
+and vanish altogether.
 
 Everything runs in built-in Spark functions.
 """
@@ -25,9 +26,11 @@ from pricewell.workspace import new_workspace
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is frequent in more than this share of its host's distinct documents, and in this many at least.
-MAX_LINE_SHARE = 0.05
+#: A line is frequent in this many distinct documents of its host, whatever the host's size ...
 MIN_LINE_DOCUMENTS = 10
+#: ... if they have at least this many different sketches per document.
+MIN_SKETCH_SHARE = 0.5
+SKETCH_SIZE = 8
 #: A document is depleted when frequent lines hold more than this share of the characters in its lines.
 MAX_LOST_SHARE = 0.5
 
@@ -44,9 +47,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line, equal for lines that differ in case or outer white space only."""
-    return F.xxhash64(F.lower(F.trim(line, F.lit(SPACES))))
+def line_key(host: Column, line: Column) -> Column:
+    """Hash of a host's line, equal for lines that differ in case or outer white space only."""
+    return F.xxhash64(host, F.lower(F.trim(line, F.lit(SPACES))))
 
 
 def _windows(words: Column) -> Column:
@@ -77,8 +80,8 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(counted)
 
 
-def measure(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per document: the base counts, its host, its sketch and its lines as (key, characters)."""
+def measure(docs: DataFrame, host: str, *kept: Column) -> DataFrame:
+    """Per document: a number for the row, the base counts, text and sketch hashes, and its lines as (key, characters)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     counts = bind(
         words_of(text),
@@ -88,7 +91,8 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 _repeated_words(windows).alias("n_repeat_words"),
-                F.coalesce(F.array_min(windows), F.xxhash64(F.array_join(words, " "))).alias("sketch"),
+                F.xxhash64(F.lower(F.array_join(words, " "))).alias("whole"),
+                F.xxhash64(F.slice(F.sort_array(windows), 1, SKETCH_SIZE)).alias("sketch"),
             ),
         ),
     )
@@ -96,86 +100,69 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")),
         lambda lines: F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.length(x).alias("chars"))).alias("lines"),
+            F.transform(lines, lambda x: F.struct(line_key(F.col(host), x).alias("key"), F.length(x).alias("chars"))).alias("lines"),
         ),
     )
-    return docs.select(
-        "doc_id",
-        F.col(host).alias("host"),
-        counts.alias("c"),
-        by_line.alias("l"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-    ).select("doc_id", "host", "c.*", "l.*", "n_symbols")
-
-
-def frequent_lines(
-    measured: DataFrame, max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_LINE_DOCUMENTS
-) -> DataFrame:
-    """One row per host with frequent lines: (host, keys).
-
-    Since each such line is in over ``max_share`` of the host's documents, a
-    host has at most (lines of a mean document) / ``max_share`` of them.
+    symbols = F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), counts.alias("c"), by_line.alias("l"), symbols, *kept)
+    return rows.select("row", "c.*", "l.*", "n_symbols", *[c for c in rows.columns[4:]])
+
+
+def frequent_lines(carried: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, min_share: float = MIN_SKETCH_SHARE) -> DataFrame:
+    """Keys of the frequent lines, from (key, whole, sketch) of each document that has them.
+
+    Repeated combinations are counted before they are shuffled, so a line in every document gathers nowhere.
     """
-    line = measured.select("host", "sketch", F.explode(F.array_distinct(F.transform("lines", lambda x: x["key"]))).alias("key"))
-    per_line = line.groupBy("host", "key").agg(F.countDistinct("sketch").alias("n")).where(F.col("n") >= min_documents)
-    per_host = measured.groupBy(F.col("host").alias("of")).agg(F.countDistinct("sketch").alias("documents"))
-    return (
-        per_line.join(per_host, F.col("host").eqNullSafe(F.col("of")))
-        .where(F.col("n") > max_share * F.col("documents"))
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("keys"))
-    )
+    texts = carried.select("key", "whole", "sketch").distinct()
+    by_sketch = texts.groupBy("key", "sketch").agg(F.count(F.lit(1)).alias("n"))
+    by_line = by_sketch.groupBy("key").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("sketches"))
+    return by_line.where((F.col("documents") >= min_documents) & (F.col("sketches") >= min_share * F.col("documents"))).select("key")
 
 
-def judge(measured: DataFrame, frequent: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
-    """Add ``lost_chars``, ``base_failed`` and ``kept`` to the measured documents."""
+def judge(docs: DataFrame, host: str, *kept: Column, max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
+    """Measure all documents and add ``frequent`` (keys of their frequent lines), ``lost_chars``, ``base_failed`` and ``kept``.
+
+    The measures are written first, so that no text is read again for its lines.
+    """
+    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "quality-rules")
+    measure(docs, host, *kept).write.parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
+    carried = measured.select("row", "whole", "sketch", F.explode(F.array_distinct(F.transform("lines", lambda x: x["key"]))).alias("key"))
+    frequent_lines(carried).write.parquet(f"{folder}/frequent")
+    found = carried.select("row", "key").join(spark.read.parquet(f"{folder}/frequent"), "key").groupBy("row").agg(F.collect_list("key").alias("frequent"))
+
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    lost = chars(F.filter("lines", lambda x: F.array_contains(F.col("keys"), x["key"])))
+    lost = chars(F.filter("lines", lambda x: F.array_contains(F.col("frequent"), x["key"])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    frequent = frequent.withColumnRenamed("host", "of")
     return (
-        measured.join(frequent, F.col("host").eqNullSafe(F.col("of")), "left")
-        .withColumn("lost_chars", F.when(F.col("keys").isNull(), F.lit(0).cast("long")).otherwise(lost))
+        measured.join(found, "row", "left")
+        .withColumn("lost_chars", F.when(F.col("frequent").isNull(), F.lit(0).cast("long")).otherwise(lost))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("lost_chars") <= max_lost_share * chars(F.col("lines"))))
-        .drop("keys", "of")
     )
 
 
-def _staged(docs: DataFrame, host: str) -> tuple[DataFrame, DataFrame]:
-    """Measured documents and frequent lines, both written once so that no text is read again for them."""
-    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "quality-rules")
-    measure(docs, host).write.parquet(f"{folder}/measured")
-    measured = spark.read.parquet(f"{folder}/measured")
-    frequent_lines(measured).write.parquet(f"{folder}/frequent")
-    return measured, spark.read.parquet(f"{folder}/frequent")
-
-
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document with its counts and whether it is kept.
 
     A null text has no words and fails the base rules; documents without a
     host form one host of their own; repeated rows are judged one by one.
     """
-    measured, frequent = _staged(docs, host)
-    return judge(measured, frequent).select(
+    return judge(docs, host, F.col("doc_id")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars"
     )
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The kept documents with the frequent lines taken out of their texts; all other columns stay as they are."""
-    measured, frequent = _staged(docs, host)
-    rejected = judge(measured, frequent).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
-    frequent = frequent.select(F.col("host").alias("_of"), F.col("keys").alias("_keys"))
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col("_keys"), line_key(x)))
-    text = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return (
-        docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
-        .join(frequent, F.col(host).eqNullSafe(F.col("_of")), "left")
-        .withColumn("text", text)
-        .select(*docs.columns)
-    )
+    """The kept documents with the frequent lines taken out of their texts; all other columns stay as they are.
+
+    Rows are judged one by one, also those that share an id.  Null texts go, as they
+    have no words, and documents without a host form one host.
+    """
+    kept = judge(docs, host, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).where("kept")
+    lines = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains(F.col("frequent"), line_key(F.col("doc")[host], x)))
+    text = F.when(F.col("frequent").isNull(), F.col("doc.text")).otherwise(F.array_join(lines, "\n"))
+    return kept.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Decontamination against a brute-force window search."""
 
 import hashlib
+import os
 import random
 import re
+import subprocess
+import sys
 
-from pricewell.llm.decontamination import contamination_report, decontaminate, mark
+from pyspark import cloudpickle
+
+from pricewell.llm.decontamination import Automaton, contamination_report, decontaminate, mark
 
 
 def words(text):
@@ -73,3 +78,15 @@ def test_empty_tables(spark):
     assert contamination_report(none, none).collect() == []
     one = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert [r.contaminated for r in contamination_report(one, none).collect()] == [False]
+
+
+def test_automaton_works_where_the_package_is_missing(tmp_path):
+    item = b"one two three four five six seven eight nine ten eleven".split()
+    (tmp_path / "automaton").write_bytes(cloudpickle.dumps(Automaton([("7", item)])))
+    code = """
+import importlib.util, pickle, sys
+assert importlib.util.find_spec("pricewell") is None
+hit, found = pickle.load(open("automaton", "rb")).find(b"x one two three four five six seven eight nine ten y".split())
+assert found == {"7"} and hit.tolist() == [False] + [True] * 10 + [False]
+"""
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, check=True, env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})

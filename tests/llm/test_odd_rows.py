@@ -30,7 +30,8 @@ ROWS = [
 EXTRA = """shard row pairs block sums slot size law key hash fingerprint component_id component signature member members value values
 kept n_words n_hit n_items tokens restored pieces line lines host position place word words start end first last count bytes n_bytes
 n_tokens digest payload cache model threshold perplexity trusted quality toxic item_id spans a b x y id part copies src dst label links
-lost base_failed frequent word_chars text_crc32 grown_shard normalised content tree region rack doc seed chain passages hits n rank total""".split()
+_keys _of _rejected _id _spans _n_hit _items _clean_text _n_words _place _group _offset _rows _apart _passage clean_text whole sketch chars
+lost base_failed frequent lost_chars word_chars text_crc32 grown_shard normalised content tree region rack doc seed chain passages hits n rank total""".split()
 WIDE = DOCUMENTS + "".join(f", {name} string" for name in EXTRA)
 
 

@@ -38,3 +38,44 @@ def test_frequent_lines_go_and_copies_stay(spark):
     texts = {r.doc_id: r.text for r in apply_quality_rules(docs).collect()}
     assert set(texts) == {i for i, *_ in rows} - set(range(100, 105))
     assert all(texts[i] == (t.split("\n")[1] if i < 30 else t) for i, t, _ in rows if i in texts)
+
+
+def made_up_words(rng, n):
+    return " ".join("".join(rng.choice("abcdefghijk") for _ in range(6)) for _ in range(n))
+
+
+def test_pages_that_are_mostly_banner_go(spark):
+    rng = random.Random(10)
+    rows = []
+    for host in range(30):
+        banner = "\n".join(made_up_words(rng, 67) for _ in range(3))  # 77 % of each page
+        rows += [(host * 100 + i, f"{banner}\n{made_up_words(rng, 60)}", f"h{host}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [r for r in quality_verdicts(docs).collect() if r.kept] == []
+
+
+def test_a_footer_goes_however_large_the_host(spark):
+    rng = random.Random(11)
+    footer = made_up_words(rng, 12)
+    rows = [(i, made_up_words(rng, 60) + (f"\n{footer}" if i < 40 else ""), "a") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = apply_quality_rules(docs).collect()
+    assert len(kept) == 1000 and not any(footer in r.text for r in kept)
+
+
+def test_near_copies_keep_their_lines(spark):
+    rng = random.Random(12)
+    page = [made_up_words(rng, 40) for _ in range(6)]
+    rows = []
+    for i in range(300):
+        words = "\n".join(page).split(" ")
+        words[rng.randrange(len(words))] = "other"  # one word differs
+        rows.append((i, " ".join(words), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert apply_quality_rules(docs).count() == 300
+
+
+def test_a_good_row_stays_beside_a_bad_one_of_the_same_id(spark):
+    good = made_up_words(random.Random(13), 80)
+    docs = spark.createDataFrame([(1, good, None), (1, "short", None)], "doc_id long, text string, source string")
+    assert [r.text for r in apply_quality_rules(docs).collect()] == [good]
