@@ -9,6 +9,7 @@ that write tables do so in a fresh workspace under ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,14 @@ from pricewell.plans import merges as _merges
 from pricewell.plans.ingest import ingest_landed as _ingest_landed
 from pricewell.plans.transform import incremental_refresh as _incremental_refresh
 from pricewell.schema import PRICE_SCHEMA
+from pricewell.operators import breaks as _breaks
 from pricewell.operators import features as _features
 from pricewell.operators import latency as _latency
 from pricewell.operators import logstats as _logstats
 from pricewell.operators import regimes as _regimes
 from pricewell.operators import requests as _req_stats
 from pricewell.operators import walkforward as _walkforward
+from pricewell.plans import direction as _dir
 from pricewell.plans import model_scores as _model_scores
 from pricewell.plans import payloads as _payload_plan
 from pricewell.sources import logs as _log_src
@@ -474,3 +477,34 @@ def walk_forward_backtest(spark: SparkSession, folder: str, warehouse: str | Non
     versions = _model_scores.registered_versions(_releases(spark, folder))
     _walkforward.walk_forward(_bars(spark, folder), versions).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def regime_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments of steady behaviour in each ticker's returns."""
+    return _breaks.regime_breaks(_bars(spark, folder))
+
+
+def _direction(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, _dir.DirectionModel | None]:
+    """The model's inputs, written once, and the model; its weights are kept with their training period."""
+    _dir.model_inputs(_bars(spark, folder)).write.mode("overwrite").parquet(f"{root}/inputs")
+    inputs = spark.read.parquet(f"{root}/inputs")
+    model = _dir.train_direction(inputs)
+    if model:
+        spark.createDataFrame([asdict(model)], _dir.MODEL_SCHEMA).write.parquet(f"{root}/models/{new_run('direction')}")
+    return inputs, model
+
+
+def regime_direction_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Train the direction model, store it, and test it on later bars; how often it was right is stored beside it."""
+    root = warehouse or new_workspace(spark, "direction")
+    inputs, model = _direction(spark, folder, root)
+    _dir.score_later_bars(inputs, _bars(spark, folder), model).write.mode("overwrite").parquet(f"{root}/tested")
+    tested = spark.read.parquet(f"{root}/tested")
+    _dir.direction_accuracy(tested).write.mode("overwrite").parquet(f"{root}/accuracy")
+    return tested
+
+
+def explain_recommendation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """What drove the direction model's score of each recommendation request of a known ticker."""
+    inputs, model = _direction(spark, folder, warehouse or new_workspace(spark, "direction"))
+    return _dir.explain_recommendations(_known_recommendations(spark, folder), _bars(spark, folder), inputs, model)
