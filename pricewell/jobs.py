@@ -23,6 +23,7 @@ from pricewell.schema import VALUES
 from pricewell.sources.store import TableStore
 from pricewell.sources.tables import read_table, table_exists
 from pricewell.workspace import new_run, new_workspace
+from pricewell.plans import adjust as _adjust
 from pricewell.plans import audit as _audit
 from pricewell.plans import backfill as _backfill
 from pricewell.plans import merges as _merges
@@ -508,3 +509,10 @@ def explain_recommendation(spark: SparkSession, folder: str, warehouse: str | No
     """What drove the direction model's score of each recommendation request of a known ticker."""
     inputs, model = _direction(spark, folder, warehouse or new_workspace(spark, "direction"))
     return _dir.explain_recommendations(_known_recommendations(spark, folder), _bars(spark, folder), inputs, model)
+
+
+def adjusted_close_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write each ticker's closes on one price basis to a table of their own; returns it."""
+    out = f"{warehouse or new_workspace(spark, 'adjusted')}/adjusted_closes"
+    _adjust.adjusted_closes(_landed(spark, folder), _bars(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
