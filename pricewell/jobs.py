@@ -40,6 +40,7 @@ from pricewell.operators import walkforward as _walkforward
 from pricewell.plans import direction as _dir
 from pricewell.plans import model_scores as _model_scores
 from pricewell.plans import payloads as _payload_plan
+from pricewell.plans import retrain as _retrain
 from pricewell.sources import logs as _log_src
 from pricewell.sources import payloads as _payload_src
 
@@ -516,3 +517,10 @@ def adjusted_close_history(spark: SparkSession, folder: str, warehouse: str | No
     out = f"{warehouse or new_workspace(spark, 'adjusted')}/adjusted_closes"
     _adjust.adjusted_closes(_landed(spark, folder), _bars(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def retrain_online(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Add a version of the Markov regime model for each month since the last call on this warehouse; returns all versions."""
+    store = TableStore(spark, warehouse or new_workspace(spark, "markov"))
+    _retrain.retrain(store, _bars(spark, folder))
+    return _retrain.versions(store)
