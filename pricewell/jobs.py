@@ -37,6 +37,7 @@ from pricewell.operators import logstats as _logstats
 from pricewell.operators import regimes as _regimes
 from pricewell.operators import requests as _req_stats
 from pricewell.operators import walkforward as _walkforward
+from pricewell.plans import calibration as _calibration
 from pricewell.plans import direction as _dir
 from pricewell.plans import model_scores as _model_scores
 from pricewell.plans import payloads as _payload_plan
@@ -481,6 +482,16 @@ def walk_forward_backtest(spark: SparkSession, folder: str, warehouse: str | Non
     return spark.read.parquet(out)
 
 
+def calibrate_confidence(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Learn from past forecasts how often each version's confidence comes true, store that, and check it on the latest quarter."""
+    root = f"{warehouse or new_workspace(spark, 'calibration')}/calibration/{new_run('fit')}"
+    versions = _model_scores.registered_versions(_releases(spark, folder))
+    _walkforward.forecast_days(_bars(spark, folder), versions).write.partitionBy("model_version").parquet(f"{root}/forecasts")
+    days = spark.read.schema("ticker string, fold_start date, date date, confidence double, correct int, model_version string").parquet(f"{root}/forecasts")
+    _calibration.fit_calibrations(days).write.parquet(f"{root}/steps")
+    return _calibration.check_calibration(days, spark.read.parquet(f"{root}/steps"))
+
+
 def regime_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The segments of steady behaviour in each ticker's returns."""
     return _breaks.regime_breaks(_bars(spark, folder))

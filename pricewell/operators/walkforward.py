@@ -28,7 +28,9 @@ still sees only returns before it.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,20 +45,34 @@ SCHEMA = (
     "train_start date, ticker string, fold_start date, train_returns bigint, test_bars bigint, invested_bars bigint, "
     "brier double, hit_rate double, max_drawdown double, regime_accuracy double, total_return double, reason string"
 )
+DAY_SCHEMA = "train_start date, ticker string, fold_start date, date date, confidence double, correct int"
 
 
 def _p_up(means: np.ndarray, stds: np.ndarray) -> np.ndarray:
     return np.array([0.5 * (1 + math.erf(m / (s * math.sqrt(2)))) for m, s in zip(means, stds)])
 
 
-def _score(train: np.ndarray, test: np.ndarray, m: dict) -> dict:
-    series = np.concatenate([train, test])
-    filtered, _ = hmm.forward_filter(series, m["means"], m["stds"], m["trans"], m["start"])
-    ahead = filtered[len(train) - 1 : -1] @ m["trans"]
+def _folds(dates: np.ndarray, ret: np.ndarray) -> Iterator[tuple[dt.date, slice, dict | None]]:
+    """Each quarter that has returns: its first day, its part of the series, and the model fitted before it (None for too few returns)."""
+    quarters = np.array([day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1) for day in dates], object)
+    model = None
+    for fold in sorted({*quarters}):
+        test = slice(int((quarters < fold).sum()), int((quarters <= fold).sum()))
+        if test.start >= MIN_RETURNS:
+            model = hmm.fit(ret[: test.start], init=model)
+        yield fold, test, model
+
+
+def _forecast(ret: np.ndarray, test: slice, m: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each bar of ``test``: the regime probabilities forecast the bar before, and the regime that was realised."""
+    filtered, _ = hmm.forward_filter(ret[: test.stop], m["means"], m["stds"], m["trans"], m["start"])
+    band = 0.5 * ret[: test.start].std()
+    return filtered[test.start - 1 : -1] @ m["trans"], np.where(ret[test] > band, 0, np.where(ret[test] < -band, 1, 2))
+
+
+def _score(test: np.ndarray, ahead: np.ndarray, realised: np.ndarray, m: dict) -> dict:
     p_up = ahead @ _p_up(m["means"], m["stds"])
     top = ahead.argmax(axis=1)
-    band = 0.5 * train.std()
-    realised = np.where(test > band, 0, np.where(test < -band, 1, 2))
     pos = (top == 0).astype(float)
     equity = np.cumprod(1 + pos * test)
     peak = np.maximum.accumulate(np.concatenate([[1.0], equity]))[1:]
@@ -73,38 +89,55 @@ def _score(train: np.ndarray, test: np.ndarray, m: dict) -> dict:
 
 def _walk(dates: np.ndarray, ret: np.ndarray) -> list[dict]:
     """Metrics of each quarter that has returns."""
-    quarters = np.array([day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1) for day in dates], object)
-    rows, model = [], None
-    for fold in sorted({*quarters}):
-        train, test = ret[quarters < fold], ret[quarters == fold]
-        row = {"fold_start": fold, "train_returns": len(train), "test_bars": len(test)}
-        if len(train) < MIN_RETURNS:
-            rows.append(row | {"reason": TOO_FEW})
-            continue
-        model = hmm.fit(train, init=model)
-        rows.append(row | _score(train, test, model))
+    rows = []
+    for fold, test, model in _folds(dates, ret):
+        scored = _score(ret[test], *_forecast(ret, test, model), model) if model else {"reason": TOO_FEW}
+        rows.append({"fold_start": fold, "train_returns": test.start, "test_bars": test.stop - test.start} | scored)
     return rows
 
 
-def walk_forward(bars: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per (model_version, ticker, fold quarter) out-of-sample metrics of the regime model.
+def _forecast_days(dates: np.ndarray, ret: np.ndarray) -> list[dict]:
+    """Each forecast bar with the probability of its likeliest regime, and whether that one was realised."""
+    rows = []
+    for fold, test, model in _folds(dates, ret):
+        if model:
+            ahead, realised = _forecast(ret, test, model)
+            right = (ahead.argmax(axis=1) == realised).astype(int)
+            rows += [{"fold_start": fold, "date": d, "confidence": c, "correct": r} for d, c, r in zip(dates[test], ahead.max(axis=1).tolist(), right.tolist(), strict=True)]
+    return rows
 
-    ``versions`` has model_version, train_start and train_end, one row per registered version.
-    """
+
+def _per_ticker(bars: DataFrame, versions: DataFrame, walk, schema: str) -> DataFrame:
+    """``walk(dates, returns)`` of each ticker, from each train_start on, for every version with that start."""
     # At most one start per registered version, so the list stays short.
     starts = [row.train_start for row in versions.select("train_start").distinct().collect()]
-    columns = [c.split(" ")[0] for c in SCHEMA.split(", ")]
+    columns = [c.split(" ")[0] for c in schema.split(", ")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         dates, ret = sorted_returns(pdf)
         rows = []
         for start in starts:
             part = within(dates, start, None)
-            rows += [dict.fromkeys(columns) | row | {"train_start": start, "ticker": pdf["ticker"].iloc[0]} for row in _walk(dates[part], ret[part])]
+            rows += [dict.fromkeys(columns) | row | {"train_start": start, "ticker": pdf["ticker"].iloc[0]} for row in walk(dates[part], ret[part])]
         return pd.DataFrame(rows, columns=columns, dtype=object)
 
     returns = daily_returns(spread_groups(bars, "ticker")).select("ticker", "date", "ret")
-    folds = returns.groupBy("ticker").applyInPandas(run, SCHEMA)
+    found = returns.groupBy("ticker").applyInPandas(run, schema)
     named = versions.select("model_version", F.col("train_start").alias("_start"), "train_end")
+    return found.join(named, F.col("train_start").eqNullSafe(F.col("_start")))
+
+
+def walk_forward(bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per (model_version, ticker, fold quarter) out-of-sample metrics of the regime model.
+
+    ``versions`` has model_version, train_start and train_end, one row per registered version.
+    """
     after = F.coalesce(F.col("fold_start") > F.col("train_end"), F.lit(False)).alias("after_training")
-    return folds.join(named, F.col("train_start").eqNullSafe(F.col("_start"))).select("model_version", *columns[1:3], after, *columns[3:])
+    columns = [c.split(" ")[0] for c in SCHEMA.split(", ")]
+    return _per_ticker(bars, versions, _walk, SCHEMA).select("model_version", *columns[1:3], after, *columns[3:])
+
+
+def forecast_days(bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """The single forecasts behind ``walk_forward``: confidence is the largest probability, correct is 1 if that regime came true."""
+    found = _per_ticker(bars, versions, _forecast_days, DAY_SCHEMA)
+    return found.select("model_version", "ticker", "fold_start", "date", "confidence", "correct")
