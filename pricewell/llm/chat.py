@@ -80,9 +80,18 @@ class Flattener:
         self._attach(part, (part["pages"] or 0) * TOKENS_PER_PAGE)
 
 
+def escape_role(role: str) -> str:
+    """A role on one line: backslashes are doubled and line breaks written as ``\\n``."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescape(role))
+
+
 def format_turn(role: str | None, parts: list[dict[str, Any]]) -> tuple[str, int, int, list[dict[str, Any]]]:
     """A turn's text, the range of characters under the loss mask, and its attachments."""
-    head = f"{START}{escape(role or '').replace(chr(10), chr(92) + 'n')}\n"
+    head = f"{START}{escape_role(role or '')}\n"
     flat = Flattener(len(head))
     for part in parts:
         flat.visit(part)
@@ -115,7 +124,7 @@ def parse_turn(formatted: str) -> tuple[str, str]:
     if not formatted.startswith(START) or not formatted.endswith(END) or formatted.count(START) != 1:
         raise ValueError("not one formatted turn")
     role, text = formatted[len(START) : -len(END)].split("\n", 1)
-    return unescape(role.replace("\\n", "\n")), unescape(text)
+    return unescape_role(role), unescape(text)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
