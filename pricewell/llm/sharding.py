@@ -1,16 +1,15 @@
-"""Sharding: place documents with a tree of weighted hash draws over regions, racks and shards.
-
-Every shard draws a waiting time for a document's key from a hash of the two,
-exponentially distributed with the shard's weight as its rate.  A rack waits as
-long as its quickest shard, a region as long as its quickest rack, and the
-document descends to the quickest child at each level.  A subtree thus receives
-documents in proportion to the weights below it.
-
-Since a node's draw comes from the shards below it, changing one shard's weight
-moves documents only into or out of that shard.  (With a draw of its own for
-every node, documents that enter a heavier region would also land on its
-unchanged shards.)  The key and the tree alone decide, so any cluster and any
-input order give the same placement.
+"""Sharding: place documents by descending a tree of regions, racks and shards with weighted hash draws.
+
+At each level every child draws a waiting time from a hash of its place in the
+tree and the document's key, exponentially distributed with the child's weight as
+its rate, and the document descends to the quickest.  A node weighs as much as
+the shards below it, so it receives documents in proportion.
+
+A draw depends on nothing but the key, the node and its weight.  If a weight
+changes, documents therefore move only into or out of the subtrees that hold the
+change; inside all others nothing moves.  A shard added in a region of its own
+changes no other node, and so takes documents into itself only.  The key and the
+tree alone decide, so any cluster and any input order give the same placement.
 """
 
 from __future__ import annotations
@@ -34,23 +33,48 @@ def even_tree(shards: int, per_rack: int = SHARDS_PER_RACK, per_region: int = RA
     return [racks[at : at + per_region] for at in range(0, len(racks), per_region)]
 
 
-def draw(key: Column, shard: Column, weight: Column) -> Column:
-    """Waiting time of ``shard`` for ``key``: exponential with rate ``weight``."""
-    unit = (F.shiftrightunsigned(F.xxhash64(shard, key), 11) + F.lit(0.5)) / F.lit(float(2**53))
+def with_new_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """The tree with one more shard, which takes documents from all others and moves none between them."""
+    return [*tree, [[(shard, weight)]]]
+
+
+def draw(key: Column, weight: Column, *node: Column) -> Column:
+    """Waiting time of a node for ``key``: exponential with rate ``weight``."""
+    unit = (F.shiftrightunsigned(F.xxhash64(*node, key), 11) + F.lit(0.5)) / F.lit(float(2**53))
     return -F.log(unit) / weight
 
 
+def _nodes(tree: Tree) -> Column:
+    """The tree as nested arrays of structs, each with its weight and its place; shards without weight are left out."""
+
+    def node(weight: float, **fields: int | Column) -> Column:
+        values = {name: value if isinstance(value, Column) else F.lit(value) for name, value in fields.items()}
+        return F.struct(F.lit(float(weight)).alias("weight"), *[value.alias(name) for name, value in values.items()])
+
+    regions = []
+    for g, region in enumerate(tree):
+        racks, total = [], 0.0
+        for r, rack in enumerate(region):
+            leaves = [(shard, weight) for shard, weight in rack if weight > 0]
+            if leaves:
+                below = F.array(*[node(weight, region=g, rack=r, shard=shard) for shard, weight in leaves])
+                racks.append(node(sum(w for _, w in leaves), region=g, rack=r, below=below))
+                total += sum(w for _, w in leaves)
+        if racks:
+            regions.append(node(total, region=g, below=F.array(*racks)))
+    return F.array(*regions)
+
+
 def place(key: Column, tree: Tree) -> Column:
-    """struct(wait, region, rack, shard) that a key descends to; ties go to the lower shard."""
-    node = lambda region, rack, leaf: F.struct(
-        F.lit(float(leaf[1])).alias("weight"), F.lit(region).alias("region"), F.lit(rack).alias("rack"), F.lit(leaf[0]).alias("shard")
-    )
-    nested = F.array(*[F.array(*[F.array(*[node(g, r, leaf) for leaf in rack]) for r, rack in enumerate(region)]) for g, region in enumerate(tree)])
-    quickest_leaf = lambda rack: F.array_min(
-        F.transform(rack, lambda s: F.struct(draw(key, s["shard"], s["weight"]).alias("wait"), s["region"], s["rack"], s["shard"]))
-    )
-    quickest_rack = lambda region: F.array_min(F.transform(region, quickest_leaf))
-    return F.array_min(F.transform(nested, quickest_rack))
+    """struct(weight, region, rack, shard) that a key descends to."""
+
+    def descend(children: Column, *names: str) -> Column:
+        waits = F.transform(children, lambda c: F.struct(draw(key, c["weight"], *[c[name] for name in names]).alias("wait"), c.alias("node")))
+        return F.array_min(waits)["node"]
+
+    region = descend(_nodes(tree), "region")
+    rack = descend(region["below"], "region", "rack")
+    return descend(rack["below"], "region", "rack", "shard")
 
 
 def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame:
@@ -81,7 +105,7 @@ def number_slots(placed: DataFrame, key: str = "doc_id", groups: int | None = No
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """One row per document with its size, checksum, shard, slot, and its shard if one more shard is added.
+    """One row per document with its size, checksum, shard, slot, and its shard if one more is added in a region of its own.
 
     A null text has no bytes.  Repeated ids share a shard and take a slot each.
     """
@@ -89,8 +113,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = docs.select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    grown = assign_shards(rows, even_tree(shards + 1)).withColumnRenamed("shard", "grown_shard").drop("region", "rack")
-    placed = number_slots(assign_shards(grown, even_tree(shards)))
+    tree = even_tree(shards)
+    grown = assign_shards(rows, with_new_region(tree, shards)).withColumnRenamed("shard", "grown_shard").drop("region", "rack")
+    placed = number_slots(assign_shards(grown, tree))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack"
     )
