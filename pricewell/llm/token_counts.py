@@ -82,8 +82,11 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, limit: int = LIMIT
     keyed = docs.select("doc_id", text.alias("text"), digest.alias("digest"))
     misses = keyed.select("digest", "text").dropDuplicates(["digest"]).join(read_cache(spark, cache), "digest", "left_anti")
     encode_misses(misses, model, kind).write.mode("append").parquet(cache)
+    # Written first: Spark can divide a much-copied text's rows in a join of plain tables, but not beside an aggregation.
+    counts = new_workspace(spark, "text-counts")
+    read_cache(spark, cache).write.parquet(counts)
     return keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(
-        read_cache(spark, cache), "digest"
+        spark.read.schema(CACHE_SCHEMA).parquet(counts), "digest"
     ).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
