@@ -106,7 +106,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     as_text = F.struct(F.lit("text").alias("kind"), F.coalesce("text", F.lit("")).alias("text"), *[F.lit(None)] * 5) if "text" in turns.columns else None
     parts = F.coalesce("parts", F.array().cast(PARTS)) if "parts" in turns.columns else F.array(as_text).cast(PARTS)
-    rows = turns.select("conv_id", F.col("turn").cast("long").alias("place"), "role", parts.alias("parts"), F.to_json(parts).alias("size"))
+    size = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + F.coalesce(F.octet_length(part["text"]), F.lit(0)))
+    rows = turns.select("conv_id", F.col("turn").cast("long").alias("place"), "role", parts.alias("parts"), size.alias("size"))
     names = ["formatted", "loss_start", "loss_end", "attachments"]
     listed = pa.list_(pa.struct([("kind", pa.string()), ("uri", pa.string()), ("tokens", pa.int64()), ("position", pa.int64())]))
 

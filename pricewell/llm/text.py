@@ -24,9 +24,14 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece hold at most ``limit`` bytes, or are a single text."""
+    """Cut record batches so that the texts of each piece hold at most ``limit`` bytes, or are a single text.
+
+    ``column`` holds the texts, or their sizes as integers.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = batch.column(column)
+        sizes = sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
