@@ -6,6 +6,8 @@
    a passage in a thousand documents gives a thousand links, not a million.
 3. Per pair of documents, seed matches that advance in both texts are chained
    with a gap cost; a Fenwick tree finds the best predecessor of each match.
+   A match without any other counts if the words around it are alike too: each
+   seed carries a 32-bit set of the 16 words before it and one of the 16 after.
 4. Along each chain the two texts are aligned word by word.  Aligned stretches of
    at least 80 % equal words are joined where they touch, and those of 50 words
    or more are repeated passages.  Of a stretch with fewer equal words, the parts
@@ -29,8 +31,8 @@ SEED_WORDS = 5
 SEED_WINDOW = 16  # a power of two
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-#: Chains of fewer seeds are chance; 50 equal words hold at least two.
-MIN_SEEDS = 2
+#: Share of a seed's surrounding words, on one side at least, that must recur if no other seed confirms it.
+MIN_AROUND = 0.7
 GAP_COST = 0.05  # per word skipped in either text; a seed gains SEED_WORDS
 #: Bytes read before and after a chain, room for the words between its last seed and the next.
 MARGIN = 600
@@ -52,6 +54,18 @@ def _slide(values: np.ndarray, best) -> np.ndarray:
     return values
 
 
+def _around(words: Words, first: np.ndarray) -> np.ndarray:
+    """Sets of the SEED_WINDOW words before (low half) and after (high half) each seed; empty where the text has fewer."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    edge = np.zeros(SEED_WINDOW, np.uint64)
+    sets = _slide(np.concatenate((edge, np.uint64(1) << (words.hash >> np.uint64(59)), edge)), np.bitwise_or)
+    after = first + SEED_WORDS
+    has_after = after + SEED_WINDOW <= words.first[words.doc[first] + 1]
+    before = np.where(words.position[first] >= SEED_WINDOW, sets[first], edge[0])
+    return before | np.where(has_after, sets[np.minimum(after + SEED_WINDOW, len(sets) - 1)], edge[0]) << np.uint64(32)
+
+
 def seed_places(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(hash, first word) of the sampled five-word runs of many texts."""
     n = len(words) - SEED_WORDS + 1
@@ -69,7 +83,10 @@ def seed_places(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, place, again): sampled seeds; place is word number * 2**32 + byte offset, again marks repeats in a text."""
+    """(key, doc_id, place, around, again): sampled seeds with the words around them.
+
+    ``place`` is word number * 2**32 + byte offset; ``again`` marks repeats in a text.
+    """
 
     def run(batches):
         for batch in blocks(batches):
@@ -82,25 +99,38 @@ def seeds(docs: DataFrame) -> DataFrame:
             place = (words.position[first] << 32) | words.start[first]
             ids = batch.column("doc_id").take(pa.array(doc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), ids, pa.array(place), pa.array(again)], names=["key", "doc_id", "place", "again"]
+                [pa.array(key.view(np.int64)), ids, pa.array(place), pa.array(_around(words, first).view(np.int64)), pa.array(again)],
+                names=["key", "doc_id", "place", "around", "again"],
             )
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(run, "key long, doc_id long, place long, again boolean")
+    return texts.mapInArrow(run, "key long, doc_id long, place long, around long, again boolean")
+
+
+def similar_around(one: str, other: str) -> Column:
+    """Whether two seeds have like words before them, or after them."""
+
+    def side(half: int) -> Column:
+        a, b = (F.col(name).bitwiseAND(F.lit(half)) for name in (one, other))
+        larger = F.greatest(F.bit_count(a), F.bit_count(b))
+        return (larger > 0) & (F.bit_count(a.bitwiseAND(b)) >= MIN_AROUND * larger)
+
+    return side(LOW) | side(~LOW)
 
 
 def matches(found: DataFrame, folder: str) -> DataFrame:
-    """Each seed with the earliest other document that has it: (doc_id, source_id, place, source_place)."""
+    """Each seed with the earliest other document that has it: (doc_id, source_id, place, source_place, alike)."""
     earliest = (
         found.where(~F.col("again"))
         .groupBy("key")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("place", "doc_id").alias("source_place"))
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by(F.struct("place", "around"), "doc_id").alias("source"))
         .where("last > source_id")
-        .drop("last")
+        .select("key", "source_id", F.col("source.place").alias("source_place"), F.col("source.around").alias("source_around"))
     )
     earliest.write.parquet(f"{folder}/earliest")
     earliest = found.sparkSession.read.parquet(f"{folder}/earliest")
-    return found.join(earliest, "key").where("doc_id > source_id").select("doc_id", "source_id", "place", "source_place")
+    alike = similar_around("around", "source_around").cast("long").alias("alike")
+    return found.join(earliest, "key").where("doc_id > source_id").select("doc_id", "source_id", "place", "source_place", alike)
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
@@ -135,7 +165,7 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
             used[i] = True
             path.append(i)
             i = previous[i]
-        if len(path) >= MIN_SEEDS:
+        if path:
             chains.append(path[::-1])
     return chains
 
@@ -143,16 +173,17 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
 def chains(links: DataFrame) -> DataFrame:
     """(doc_id, source_id, places, source_places): the chained matches of each pair of documents."""
 
-    def pair(doc: int, source: int, place: np.ndarray, other: np.ndarray) -> Iterator[tuple]:
-        for path in chain(place >> 32, other >> 32):
-            yield doc, source, place[path].tolist(), other[path].tolist()
+    def pair(doc: int, source: int, place: np.ndarray, other: np.ndarray, alike: np.ndarray) -> Iterator[tuple]:
+        for path in chain(place >> 32, other >> 32) if len(place) > 1 else [[0]]:
+            if len(path) > 1 or alike[path[0]]:
+                yield doc, source, place[path].tolist(), other[path].tolist()
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("source_id", pa.int64()), ("places", pa.list_(pa.int64())), ("source_places", pa.list_(pa.int64()))]
     )
 
     def run(batches):
-        rest = np.zeros((4, 0), np.int64)  # the pair that may go on in the next batch: at most one text's matches
+        rest = np.zeros((5, 0), np.int64)  # the pair that may go on in the next batch: at most one text's matches
         for batch in batches:
             rows = np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
             if not rows.shape[1]:
@@ -160,10 +191,10 @@ def chains(links: DataFrame) -> DataFrame:
             cuts = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)) + 1
             bounds = np.concatenate(([0], cuts))
             rest = rows[:, bounds[-1] :]
-            large = np.flatnonzero(np.diff(bounds) >= MIN_SEEDS)
+            large = np.flatnonzero((np.diff(bounds) > 1) | (rows[4, bounds[:-1]] > 0))
             out = [c for i in large for c in pair(*rows[:2, bounds[i]].tolist(), *rows[2:, bounds[i] : bounds[i + 1]])]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, c, strict=True)) for c in out], schema)
-        if rest.shape[1] >= MIN_SEEDS:
+        if rest.shape[1]:
             out = list(pair(*rest[:2, 0].tolist(), *rest[2:]))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, c, strict=True)) for c in out], schema)
 
@@ -175,7 +206,11 @@ _EDITS = sorted(((i, j) for i in range(MAX_EDIT + 1) for j in range(MAX_EDIT + 1
 
 
 def follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Align two word sequences from their start, across edits: the runs of equal words as (place in a, place in b, words)."""
+    """Align two word sequences from their start, across edits: the runs of equal words as (place in a, place in b, words).
+
+    An edit ends at RESUME equal words.  If it replaces as many words as it removes,
+    equal words inside it count.  One replaced word may also precede two equal ones.
+    """
     i = j = 0
     runs = []
     while i < len(a) and j < len(b):
@@ -191,10 +226,14 @@ def follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
         for di, dj in _EDITS:
             ahead = left[di : di + RESUME]
             if len(ahead) == RESUME and ahead == right[dj : dj + RESUME]:
+                if di == dj:
+                    runs += [(i + k, j + k, 1) for k in range(di) if left[k] == right[k]]
                 i, j = i + di, j + dj
                 break
         else:
-            break
+            if len(left) < 3 or left[1:3] != right[1:3]:
+                break
+            i, j = i + 1, j + 1
     return runs
 
 

@@ -75,6 +75,28 @@ def test_loosely_similar_text_does_not_hide_a_passage():
             assert np.mean(a[first:last] == b[first:last]) >= 0.8
 
 
+def test_most_edited_passages_are_found(spark):
+    """Passages of 55 to 80 words with 5 to 15 % of the words replaced at random, in texts that share common words."""
+    rng = random.Random(12)
+    common = invented(rng, 2000)
+    usual = lambda n: rng.choices(common, [1 / rank for rank in range(1, 2001)], k=n)  # as frequent as in real text
+    cases = [(n, equal) for n, equal in ((55, 0.95), (55, 0.9), (60, 0.85), (80, 0.85)) for _ in range(100)]
+    docs = []
+    for k, (n, equal) in enumerate(cases):
+        passage = usual(n)
+        copy = list(passage)
+        for at in rng.sample(range(n), round(n * (1 - equal))):
+            copy[at] = "".join(invented(rng, 1)) + "0"
+        docs += [(i, " ".join(usual(100) + part + usual(100))) for i, part in ((k, passage), (1000 + k, copy))]
+    docs += [(2000 + k, " ".join(usual(260))) for k in range(200)]
+    rows = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.source_ids == [r.doc_id - 1000] for r in rows)
+    found = {r.doc_id - 1000 for r in rows}
+    for case in sorted(set(cases)):
+        of_case = [k for k, c in enumerate(cases) if c == case]
+        assert len(found.intersection(of_case)) >= 0.9 * len(of_case), case
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(none).collect() == [] and cut_repeated_passages(none).collect() == []
