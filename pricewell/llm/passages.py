@@ -31,6 +31,8 @@ SEED_WORDS = 5
 SEED_WINDOW = 16  # a power of two
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
+#: A text that repeats a seed gives it once for every so many words; in a row of one repeated word, each place would have it.
+REPEAT_WORDS = 32
 #: Share of a seed's surrounding words, on one side at least, that must recur if no other seed confirms it.
 MIN_AROUND = 0.7
 GAP_COST = 0.05  # per word skipped in either text; a seed gains SEED_WORDS
@@ -92,10 +94,14 @@ def seeds(docs: DataFrame) -> DataFrame:
         for batch in blocks(batches):
             words = Words(utf8(batch.column("text")))
             key, first = seed_places(words)
-            doc = words.doc[first]
-            order = np.lexsort((key, doc))
+            order = np.lexsort((key, words.doc[first]))
+            key, first = key[order], first[order]
+            doc, stretch = words.doc[first], words.position[first] // REPEAT_WORDS
             again = np.zeros(len(key), bool)
-            again[order[1:]] = (np.diff(doc[order]) == 0) & (key[order[1:]] == key[order[:-1]])
+            again[1:] = (np.diff(doc) == 0) & (key[1:] == key[:-1])
+            kept = ~again
+            kept[1:] |= np.diff(stretch) != 0
+            key, first, doc, again = key[kept], first[kept], doc[kept], again[kept]
             place = (words.position[first] << 32) | words.start[first]
             ids = batch.column("doc_id").take(pa.array(doc))
             yield pa.RecordBatch.from_arrays(
