@@ -1,14 +1,15 @@
 """Regime models: a three-state Gaussian HMM per ticker, and the probabilities drawn from it.
 
-Spark partitions the work by ticker: a group is one ticker's daily returns, at
-most one per trading day, and it is fitted or filtered inside one task.  Model
-parameters reach a task once per ticker and version, beside the returns and not
-on each of them.  The probability at a bar uses only that bar and earlier ones.
+Spark partitions the work by ticker: a row holds one ticker's daily returns, at
+most one per trading day, beside the parameters of one model version.  A task
+fits or filters many such rows together, which costs far less than one after the
+other.  The probability at a bar uses only that bar and earlier ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,15 +35,17 @@ FIT_SCHEMA = (
     "means array<double>, stds array<double>, transition array<array<double>>, start array<double>"
 )
 FIT_COLUMNS = [c.split(" ")[0] for c in FIT_SCHEMA.split(", ")]
-PROBABILITY_SCHEMA = "model_version string, ticker string, date date, p_bull double, p_bear double, p_sideways double"
+#: Rows that a task handles at a time.
+PIECE = 1024
+PROBABILITY_SCHEMA = "model_version string, ticker string, day int, p_bull double, p_bear double, p_sideways double"
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition by ``keys`` into the session's shuffle partition count.
 
-    The per-group fits are CPU-heavy but their input is small, so adaptive
-    execution would otherwise coalesce the shuffle into a few partitions and
-    run the fits one after another.  An explicit count is kept, and the
+    The fits are CPU-heavy but their input is small, so adaptive execution
+    would otherwise coalesce the shuffle into a few partitions and leave most
+    cores idle.  An explicit count is kept, and the
     grouping that follows reuses this partitioning without another shuffle.
     Apply it before any other operator that hashes on the same keys (such as
     a per-ticker window): Spark drops a repartition that repeats its input's
@@ -58,79 +61,99 @@ def sorted_returns(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return pdf["date"].to_numpy(), pdf["ret"].to_numpy(float)
 
 
-def within(dates: np.ndarray, first: dt.date | None, last: dt.date | None) -> slice:
-    """The part of sorted ``dates`` from ``first`` to ``last``, both included; None leaves a side open."""
-    start = 0 if first is None else int(np.searchsorted(dates, first, "left"))
-    end = len(dates) if last is None else int(np.searchsorted(dates, last, "right"))
-    return slice(start, max(start, end))
+def ticker_series(bars: DataFrame) -> DataFrame:
+    """One row per ticker: its finite returns in date order as ``series``, and their dates as ``days`` since 1970."""
+    finite = daily_returns(spread_groups(bars, "ticker")).where(F.abs("ret") < float("inf"))
+    pairs = F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret"))).alias("pairs")
+    return finite.groupBy("ticker").agg(pairs).select("ticker", F.col("pairs.day").alias("days"), F.col("pairs.ret").alias("series"))
 
 
-def _date(value) -> dt.date | None:
-    return None if pd.isna(value) else value
+def in_pieces(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows, so many at a time at most."""
+    for frame in frames:
+        for i in range(0, len(frame), rows):
+            yield frame[i : i + rows]
 
 
-def _fit(dates: np.ndarray, ret: np.ndarray) -> dict:
-    """Metadata and parameters of a fit; no parameters for too few returns."""
-    row = {"returns": len(ret), "first_return": dates[0] if len(ret) else None, "last_return": dates[-1] if len(ret) else None}
-    if len(ret) >= MIN_RETURNS:
-        m = hmm.fit(ret)
-        row |= {name: m[name] for name in ("log_likelihood", "iterations", "converged")}
-        row |= {"means": m["means"].tolist(), "stds": m["stds"].tolist(), "transition": m["trans"].tolist(), "start": m["start"].tolist()}
-    return row
+def since_1970(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days
 
 
-def by_ticker(bars: DataFrame, models: DataFrame, run, schema: str) -> DataFrame:
-    """Call ``run(returns, models)`` for each ticker that has rows in ``models``."""
+def _day(days: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(int(days))
+
+
+def _with_returns(models: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the returns of its ticker to each model, and its training window as ``first_day`` and ``last_day`` since 1970."""
     # New column identities, as both sides may come from the same bars.
     models = models.select(*[F.col(c).alias(c) for c in models.columns])
     asked = bars.join(models.select("ticker").distinct(), "ticker", "left_semi")
-    returns = daily_returns(spread_groups(asked, "ticker")).select("ticker", "date", "ret")
-    return returns.groupBy("ticker").cogroup(spread_groups(models, "ticker").groupBy("ticker")).applyInPandas(run, schema)
-
-
-def fit_versions(bars: DataFrame, missing: DataFrame) -> DataFrame:
-    """One fit for each row of ``missing``: model_version, ticker, feature_version, train_start, train_end."""
+    bounds = {"first_day": F.coalesce(F.unix_date("train_start"), F.lit(-(2**31))), "last_day": F.coalesce(F.unix_date("train_end"), F.lit(2**31 - 1))}
+    # A merge join keeps the models dealt out, also where there are few.
+    return spread_groups(models, "ticker").withColumns(bounds).join(ticker_series(asked).hint("merge"), "ticker", "left")
 
-    def run(returns: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
-        dates, ret = sorted_returns(returns)
-        rows, fits = [], {}
-        for version in versions.to_dict("records"):
-            window = within(dates, _date(version["train_start"]), _date(version["train_end"]))
-            # Versions whose windows hold the same returns share one fit.
-            span = window.start, window.stop
-            if span not in fits:
-                fits[span] = _fit(dates[window], ret[window])
-            rows.append(dict.fromkeys(FIT_COLUMNS) | version | fits[span])
-        return pd.DataFrame(rows, columns=FIT_COLUMNS, dtype=object)
 
-    return by_ticker(bars, missing.select(*FIT_COLUMNS[:5]), run, FIT_SCHEMA)
+def _models(piece: pd.DataFrame) -> list[dict]:
+    """The parameters in each row, as the functions on series take them."""
+    trans = [np.stack(rows) for rows in piece["transition"]]
+    return [dict(zip(hmm.PARAMETERS, m)) for m in zip(piece["means"], piece["stds"], trans, piece["start"])]
 
 
-def _filtered(dates: np.ndarray, ret: np.ndarray, fit: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Dates from the start of training on, and the regime probabilities at each."""
-    window = within(dates, _date(fit["train_start"]), None)
-    if window.start == window.stop:
-        return dates[window], np.empty((0, 3))
-    trans = np.array([list(row) for row in fit["transition"]], float)
-    return dates[window], hmm.forward_filter(ret[window], fit["means"], fit["stds"], trans, fit["start"])[0]
+def fit_versions(bars: DataFrame, missing: DataFrame) -> DataFrame:
+    """One fit for each row of ``missing``: model_version, ticker, feature_version, train_start, train_end."""
+    given = FIT_COLUMNS[:5]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in in_pieces(frames, PIECE):
+            rows, spans = [], {}
+            for row in piece.to_dict("records"):
+                days, ret = (np.array([]) if row[c] is None else row[c] for c in ("days", "series"))
+                start, end = np.searchsorted(days, row["first_day"], "left"), np.searchsorted(days, row["last_day"], "right")
+                found = {"returns": max(int(end - start), 0)}
+                if start < end:
+                    found |= {"first_return": _day(days[start]), "last_return": _day(days[end - 1])}
+                if end - start >= MIN_RETURNS:
+                    # Versions whose windows hold the same returns share one fit.
+                    spans[row["ticker"], start, end] = ret[start:end]
+                rows.append(((row["ticker"], start, end), dict.fromkeys(FIT_COLUMNS) | {c: row[c] for c in given} | found))
+            fits = dict(zip(spans, hmm.fit_all(list(spans.values()))))
+            for span, row in rows:
+                if span in fits:
+                    m = fits[span]
+                    row |= {name: m[name] for name in ("log_likelihood", "iterations", "converged")}
+                    row |= {"means": m["means"].tolist(), "stds": m["stds"].tolist(), "transition": m["trans"].tolist(), "start": m["start"].tolist()}
+            yield pd.DataFrame([row for _, row in rows], columns=FIT_COLUMNS, dtype=object)
+
+    return _with_returns(missing.select(*given), bars).mapInPandas(run, FIT_SCHEMA)
+
+
+def _filtered(bars: DataFrame, fits: DataFrame, result, schema: str) -> DataFrame:
+    """``result(row, days, probabilities)`` of each fit: the days of its ticker's returns from train_start on, and the regime probabilities at each."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in in_pieces(frames, PIECE):
+            rows = piece.to_dict("records")
+            starts = [int(np.searchsorted(row["days"], row["first_day"], "left")) for row in rows]
+            some = [i for i, row in enumerate(rows) if starts[i] < len(row["days"])]
+            models = _models(piece.iloc[some])
+            parts = [result(rows[some[i]], rows[some[i]]["days"][starts[some[i]] :], probs) for i, probs in hmm.filter_all([rows[i]["series"][starts[i] :] for i in some], models)]
+            if parts:
+                yield pd.DataFrame({c: np.concatenate([part[c] for part in parts]) for c in parts[0]})
+
+    return _with_returns(fits.where("means is not null"), bars).where("days is not null").mapInPandas(run, schema)
 
 
 def probabilities_at(wanted: DataFrame, bars: DataFrame, fits: DataFrame) -> DataFrame:
     """Regime probabilities for each distinct (model_version, ticker, date) of ``wanted`` that has a fit and a return."""
 
-    def run(returns: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        dates, ret = sorted_returns(returns)
-        parts = []
-        for fit in asked.to_dict("records"):
-            days, probs = _filtered(dates, ret, fit)
-            hit = np.isin(days, np.array(list(fit["dates"]), object))
-            part = pd.DataFrame(probs[hit], columns=[f"p_{r}" for r in hmm.REGIMES])
-            parts.append(part.assign(model_version=fit["model_version"], ticker=fit["ticker"], date=days[hit]))
-        columns = [c.split(" ")[0] for c in PROBABILITY_SCHEMA.split(", ")]
-        return pd.concat(parts)[columns] if parts else pd.DataFrame(columns=columns)
+    def result(row: dict, days: np.ndarray, probs: np.ndarray) -> dict:
+        hit = np.isin(days, row["asked"])
+        names = {c: np.full(hit.sum(), row[c], object) for c in ("model_version", "ticker")}
+        return names | {"day": days[hit]} | {f"p_{r}": probs[hit, i] for i, r in enumerate(hmm.REGIMES)}
 
-    days = wanted.dropna().groupBy("model_version", "ticker").agg(F.collect_set("date").alias("dates"))
-    return by_ticker(bars, fits.where("means is not null").join(days, ["model_version", "ticker"]), run, PROBABILITY_SCHEMA)
+    asked = wanted.dropna().groupBy("model_version", "ticker").agg(F.collect_set(F.unix_date("date")).alias("asked"))
+    found = _filtered(bars, fits.join(asked, ["model_version", "ticker"]), result, PROBABILITY_SCHEMA)
+    return found.select("model_version", "ticker", F.date_from_unix_date("day").alias("date"), *[f"p_{r}" for r in hmm.REGIMES])
 
 
 def regime_counts(bars: DataFrame, fits: DataFrame) -> DataFrame:
@@ -139,19 +162,17 @@ def regime_counts(bars: DataFrame, fits: DataFrame) -> DataFrame:
     Returns up to the end of training count under a null month.
     """
 
-    def run(returns: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        dates, ret = sorted_returns(returns)
-        rows = []
-        for fit in asked.to_dict("records"):
-            days, probs = _filtered(dates, ret, fit)
-            top, trained = probs.argmax(axis=1), within(days, None, _date(fit["train_end"])).stop
-            months = np.array([None] * trained + [day.replace(day=1) for day in days[trained:]], object)
-            for month in {*months}:
-                rows.append([fit["model_version"], month, *np.bincount(top[months == month], minlength=3).tolist()])
-        return pd.DataFrame(rows, columns=["model_version", "month", *hmm.REGIMES])
-
-    counts = by_ticker(bars, fits.where("means is not null"), run, "model_version string, month date, bull bigint, bear bigint, sideways bigint")
-    return counts.groupBy("model_version", "month").agg(*[F.sum(r).alias(r) for r in hmm.REGIMES])
+    def result(row: dict, days: np.ndarray, probs: np.ndarray) -> dict:
+        later = days > row["last_day"]
+        months = np.where(later, days.astype("datetime64[D]").astype("datetime64[M]").astype(int), 0)
+        keys, place = np.unique(np.stack([later, months]), axis=1, return_inverse=True)
+        counts = np.bincount(place.ravel() * 3 + probs.argmax(axis=1), minlength=3 * keys.shape[1]).reshape(-1, 3)
+        found = {"model_version": np.full(len(counts), row["model_version"], object), "later": keys[0].astype(bool), "months": keys[1]}
+        return found | {r: counts[:, i] for i, r in enumerate(hmm.REGIMES)}
+
+    counts = _filtered(bars, fits, result, "model_version string, later boolean, months int, bull bigint, bear bigint, sideways bigint")
+    month = F.when(F.col("later"), F.add_months(F.lit(dt.date(1970, 1, 1)), F.col("months"))).alias("month")
+    return counts.groupBy("model_version", month).agg(*[F.sum(r).alias(r) for r in hmm.REGIMES])
 
 
 def regime_drift(bars: DataFrame, fits: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ was released without having seen them.  A fold with too few earlier returns has
 null metrics and says so in ``reason``.  Versions with the same train_start share
 their fits.
 
-One task handles one ticker: its whole history (at most one return per
-trading day) is one group, and the folds run in order inside it, each fit
-continuing from the previous fold's parameters (a warm start), so a fold
-still sees only returns before it.
+Spark deals the tickers over tasks, each with its whole history (at most one
+return per trading day).  A task takes many tickers through the folds in order,
+each fit continuing from the previous fold's parameters (a warm start), so a
+fold still sees only returns before it.
 """
 
 from __future__ import annotations
@@ -38,36 +38,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions import hmm
-from pricewell.operators.features import daily_returns
-from pricewell.operators.regimes import MIN_RETURNS, TOO_FEW, sorted_returns, spread_groups, within
+from pricewell.operators.regimes import MIN_RETURNS, TOO_FEW, in_pieces, since_1970, ticker_series
 
 SCHEMA = (
     "train_start date, ticker string, fold_start date, train_returns bigint, test_bars bigint, invested_bars bigint, "
     "brier double, hit_rate double, max_drawdown double, regime_accuracy double, total_return double, reason string"
 )
-DAY_SCHEMA = "train_start date, ticker string, fold_start date, date date, confidence double, correct int"
+#: The days of a fold, counted from 1970, with their forecasts.
+DAY_SCHEMA = "train_start date, ticker string, fold_start date, day array<int>, confidence array<double>, correct array<int>"
+#: Tickers that a task handles at a time.
+PIECE = 256
 
 
 def _p_up(means: np.ndarray, stds: np.ndarray) -> np.ndarray:
     return np.array([0.5 * (1 + math.erf(m / (s * math.sqrt(2)))) for m, s in zip(means, stds)])
 
 
-def _folds(dates: np.ndarray, ret: np.ndarray) -> Iterator[tuple[dt.date, slice, dict | None]]:
-    """Each quarter that has returns: its first day, its part of the series, and the model fitted before it (None for too few returns)."""
-    quarters = np.array([day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1) for day in dates], object)
-    model = None
-    for fold in sorted({*quarters}):
-        test = slice(int((quarters < fold).sum()), int((quarters <= fold).sum()))
-        if test.start >= MIN_RETURNS:
-            model = hmm.fit(ret[: test.start], init=model)
-        yield fold, test, model
+def _folds(days: list[np.ndarray], ret: list[np.ndarray]) -> Iterator[tuple[int, dt.date, slice, dict | None, np.ndarray | None]]:
+    """Each quarter in which a series has returns, quarter by quarter.
 
-
-def _forecast(ret: np.ndarray, test: slice, m: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For each bar of ``test``: the regime probabilities forecast the bar before, and the regime that was realised."""
-    filtered, _ = hmm.forward_filter(ret[: test.stop], m["means"], m["stds"], m["trans"], m["start"])
+    Gives the place of the series, the quarter's first day, its part of the
+    series, the model fitted before it, and the regime probabilities forecast for
+    each of its bars the bar before (both None for too few returns).
+    """
+    quarters = [d.astype("datetime64[D]").astype("datetime64[M]").astype(int) // 3 for d in days]
+    models: list[dict | None] = [None] * len(ret)
+    for fold in np.unique(np.concatenate(quarters)) if quarters else []:
+        first = dt.date(1970 + int(fold) // 4, int(fold) % 4 * 3 + 1, 1)
+        tests = {i: slice(*(int(np.searchsorted(q, fold, side)) for side in ("left", "right"))) for i, q in enumerate(quarters)}
+        tests = {i: test for i, test in tests.items() if test.start < test.stop}
+        ready = [i for i, test in tests.items() if test.start >= MIN_RETURNS]
+        for i, model in zip(ready, hmm.fit_all([ret[i][: tests[i].start] for i in ready], [models[i] for i in ready])):
+            models[i] = model
+        for place, filtered in hmm.filter_all([ret[i][: tests[i].stop] for i in ready], [models[i] for i in ready]):
+            i = ready[place]
+            yield i, first, tests[i], models[i], filtered[tests[i].start - 1 : -1] @ models[i]["trans"]
+        yield from ((i, first, test, None, None) for i, test in tests.items() if test.start < MIN_RETURNS)
+
+
+def _realised(ret: np.ndarray, test: slice) -> np.ndarray:
+    """The regime that was realised at each bar of ``test``."""
     band = 0.5 * ret[: test.start].std()
-    return filtered[test.start - 1 : -1] @ m["trans"], np.where(ret[test] > band, 0, np.where(ret[test] < -band, 1, 2))
+    return np.where(ret[test] > band, 0, np.where(ret[test] < -band, 1, 2))
 
 
 def _score(test: np.ndarray, ahead: np.ndarray, realised: np.ndarray, m: dict) -> dict:
@@ -87,42 +99,42 @@ def _score(test: np.ndarray, ahead: np.ndarray, realised: np.ndarray, m: dict) -
     }
 
 
-def _walk(dates: np.ndarray, ret: np.ndarray) -> list[dict]:
-    """Metrics of each quarter that has returns."""
-    rows = []
-    for fold, test, model in _folds(dates, ret):
-        scored = _score(ret[test], *_forecast(ret, test, model), model) if model else {"reason": TOO_FEW}
-        rows.append({"fold_start": fold, "train_returns": test.start, "test_bars": test.stop - test.start} | scored)
-    return rows
+def _metrics(days: np.ndarray, ret: np.ndarray, test: slice, model: dict | None, ahead: np.ndarray | None) -> dict:
+    """Metrics of a fold."""
+    scored = _score(ret[test], ahead, _realised(ret, test), model) if model else {"reason": TOO_FEW}
+    return {"train_returns": test.start, "test_bars": test.stop - test.start} | scored
 
 
-def _forecast_days(dates: np.ndarray, ret: np.ndarray) -> list[dict]:
-    """Each forecast bar with the probability of its likeliest regime, and whether that one was realised."""
-    rows = []
-    for fold, test, model in _folds(dates, ret):
-        if model:
-            ahead, realised = _forecast(ret, test, model)
-            right = (ahead.argmax(axis=1) == realised).astype(int)
-            rows += [{"fold_start": fold, "date": d, "confidence": c, "correct": r} for d, c, r in zip(dates[test], ahead.max(axis=1).tolist(), right.tolist(), strict=True)]
-    return rows
+def _forecasts(days: np.ndarray, ret: np.ndarray, test: slice, model: dict | None, ahead: np.ndarray | None) -> dict | None:
+    """Each forecast bar of a fold with the probability of its likeliest regime, and whether that one was realised."""
+    if model is None:
+        return None
+    return {"day": days[test], "confidence": ahead.max(axis=1), "correct": (ahead.argmax(axis=1) == _realised(ret, test)).astype("int32")}
 
 
-def _per_ticker(bars: DataFrame, versions: DataFrame, walk, schema: str) -> DataFrame:
-    """``walk(dates, returns)`` of each ticker, from each train_start on, for every version with that start."""
+def _per_fold(bars: DataFrame, versions: DataFrame, result, schema: str) -> DataFrame:
+    """``result`` of each ticker and fold, from each train_start on, for every version with that start."""
     # At most one start per registered version, so the list stays short.
     starts = [row.train_start for row in versions.select("train_start").distinct().collect()]
     columns = [c.split(" ")[0] for c in schema.split(", ")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        dates, ret = sorted_returns(pdf)
-        rows = []
-        for start in starts:
-            part = within(dates, start, None)
-            rows += [dict.fromkeys(columns) | row | {"train_start": start, "ticker": pdf["ticker"].iloc[0]} for row in walk(dates[part], ret[part])]
-        return pd.DataFrame(rows, columns=columns, dtype=object)
-
-    returns = daily_returns(spread_groups(bars, "ticker")).select("ticker", "date", "ret")
-    found = returns.groupBy("ticker").applyInPandas(run, schema)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in in_pieces(frames, PIECE):
+            names, days, ret = [], [], []
+            for ticker, at, values in zip(piece["ticker"], piece["days"], piece["series"]):
+                for start in starts:
+                    first = 0 if start is None else int(np.searchsorted(at, since_1970(start), "left"))
+                    names.append({"train_start": start, "ticker": ticker})
+                    days.append(at[first:])
+                    ret.append(values[first:])
+            rows = []
+            for i, fold, *forecast in _folds(days, ret):
+                found = result(days[i], ret[i], *forecast)
+                if found is not None:
+                    rows.append(dict.fromkeys(columns) | names[i] | {"fold_start": fold} | found)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+    found = ticker_series(bars).mapInPandas(run, schema)
     named = versions.select("model_version", F.col("train_start").alias("_start"), "train_end")
     return found.join(named, F.col("train_start").eqNullSafe(F.col("_start")))
 
@@ -134,10 +146,11 @@ def walk_forward(bars: DataFrame, versions: DataFrame) -> DataFrame:
     """
     after = F.coalesce(F.col("fold_start") > F.col("train_end"), F.lit(False)).alias("after_training")
     columns = [c.split(" ")[0] for c in SCHEMA.split(", ")]
-    return _per_ticker(bars, versions, _walk, SCHEMA).select("model_version", *columns[1:3], after, *columns[3:])
+    return _per_fold(bars, versions, _metrics, SCHEMA).select("model_version", *columns[1:3], after, *columns[3:])
 
 
 def forecast_days(bars: DataFrame, versions: DataFrame) -> DataFrame:
     """The single forecasts behind ``walk_forward``: confidence is the largest probability, correct is 1 if that regime came true."""
-    found = _per_ticker(bars, versions, _forecast_days, DAY_SCHEMA)
-    return found.select("model_version", "ticker", "fold_start", "date", "confidence", "correct")
+    found = _per_fold(bars, versions, _forecasts, DAY_SCHEMA)
+    days = found.select("model_version", "ticker", "fold_start", F.inline(F.arrays_zip("day", "confidence", "correct")))
+    return days.select("model_version", "ticker", "fold_start", F.date_from_unix_date("day").alias("date"), "confidence", "correct")

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import itertools
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -203,3 +204,14 @@ def test_backtests_are_kept(spark, workdir):
     folder = os.path.join(data_dir(), "sf0.001")
     rows = [jobs.walk_forward_backtest(spark, folder, workdir).count() for _ in range(2)]
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{workdir}/walk_forward").count() == sum(rows)
+
+
+def test_series_fitted_together_take_a_fraction_of_the_time():
+    series = [np.random.default_rng(seed).normal(0, 0.02, 300 + seed) for seed in range(100)]
+    started = time.process_time()
+    together = hmm.fit_all(series)
+    middle = time.process_time()
+    alone = [hmm.fit(x) for x in series[:10]]
+    assert middle - started < 5 * (time.process_time() - middle), "100 series at once cost less than half of 100 single ones"
+    for a, b in zip(together, alone):
+        assert all(np.allclose(a[name], b[name], rtol=1e-9, atol=1e-12) for name in (*hmm.PARAMETERS, "log_likelihood"))
