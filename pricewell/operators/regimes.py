@@ -9,12 +9,13 @@ other.  The probability at a bar uses only that bar and earlier ones.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pricewell
@@ -55,6 +56,22 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def deal_tickers(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows out over so many tasks (the session's shuffle partition count unless given), each ticker's to one.
+
+    Place it right before the Python function.  It goes by a hash of the ticker, as
+    Spark drops a repartition by the ticker itself after a join on it, and would
+    run the function in the few tasks that the small input of that join asks for.
+    """
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("ticker"))
+
+
+def fit_tasks(spark: SparkSession, series: int) -> int:
+    """As many tasks as give each a good group of series to fit together, in whole rounds over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(series / (0.8 * hmm.GROUP * cores)))
+
+
 def sorted_returns(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Dates and finite returns of one ticker, in date order."""
     pdf = pdf[np.isfinite(pdf["ret"].to_numpy(float))].sort_values("date")
@@ -63,7 +80,7 @@ def sorted_returns(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def ticker_series(bars: DataFrame) -> DataFrame:
     """One row per ticker: its finite returns in date order as ``series``, and their dates as ``days`` since 1970."""
-    finite = daily_returns(spread_groups(bars, "ticker")).where(F.abs("ret") < float("inf"))
+    finite = daily_returns(bars).where(F.abs("ret") < float("inf"))
     pairs = F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret"))).alias("pairs")
     return finite.groupBy("ticker").agg(pairs).select("ticker", F.col("pairs.day").alias("days"), F.col("pairs.ret").alias("series"))
 
@@ -83,14 +100,13 @@ def _day(days: int) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(int(days))
 
 
-def _with_returns(models: DataFrame, bars: DataFrame) -> DataFrame:
+def _with_returns(models: DataFrame, bars: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the returns of its ticker to each model, and its training window as ``first_day`` and ``last_day`` since 1970."""
     # New column identities, as both sides may come from the same bars.
     models = models.select(*[F.col(c).alias(c) for c in models.columns])
     asked = bars.join(models.select("ticker").distinct(), "ticker", "left_semi")
     bounds = {"first_day": F.coalesce(F.unix_date("train_start"), F.lit(-(2**31))), "last_day": F.coalesce(F.unix_date("train_end"), F.lit(2**31 - 1))}
-    # A merge join keeps the models dealt out, also where there are few.
-    return spread_groups(models, "ticker").withColumns(bounds).join(ticker_series(asked).hint("merge"), "ticker", "left")
+    return deal_tickers(models.withColumns(bounds).join(ticker_series(asked), "ticker", "left"), tasks)
 
 
 def _models(piece: pd.DataFrame) -> list[dict]:
@@ -124,7 +140,7 @@ def fit_versions(bars: DataFrame, missing: DataFrame) -> DataFrame:
                     row |= {"means": m["means"].tolist(), "stds": m["stds"].tolist(), "transition": m["trans"].tolist(), "start": m["start"].tolist()}
             yield pd.DataFrame([row for _, row in rows], columns=FIT_COLUMNS, dtype=object)
 
-    return _with_returns(missing.select(*given), bars).mapInPandas(run, FIT_SCHEMA)
+    return _with_returns(missing.select(*given), bars, fit_tasks(bars.sparkSession, missing.count())).mapInPandas(run, FIT_SCHEMA)
 
 
 def _filtered(bars: DataFrame, fits: DataFrame, result, schema: str) -> DataFrame:

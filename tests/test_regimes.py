@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewell import jobs
 from pricewell.functions import hmm
-from pricewell.operators.regimes import regime_drift
+from pricewell.operators.regimes import fit_versions, probabilities_at, regime_drift
 from pricewell.operators.requests import shadow_intervals
 from pricewell.operators.walkforward import walk_forward
 from pricewell.plans.model_scores import compare_shadow, registered_versions, store_fits
@@ -215,3 +215,17 @@ def test_series_fitted_together_take_a_fraction_of_the_time():
     assert middle - started < 5 * (time.process_time() - middle), "100 series at once cost less than half of 100 single ones"
     for a, b in zip(together, alone):
         assert all(np.allclose(a[name], b[name], rtol=1e-9, atol=1e-12) for name in (*hmm.PARAMETERS, "log_likelihood"))
+
+
+def test_models_are_dealt_out_after_joins(spark):
+    bars = bars_df(spark, [row for i in range(24) for row in price_series(f"T{i}", 40, i)])
+    version = [F.lit(None).cast(kind).alias(name) for name, kind in (("feature_version", "string"), ("train_start", "date"), ("train_end", "date"))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        fits = fit_versions(bars, bars.select(F.lit("v1").alias("model_version"), "ticker", *version).distinct()).checkpoint()
+        found = probabilities_at(bars.select(F.lit("v1").alias("model_version"), "ticker", "date"), bars, fits)
+        places = found.select("ticker", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(places) == 24 and len({row.task for row in places}) > 1
