@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions import hmm
-from pricewell.operators.regimes import MIN_RETURNS, TOO_FEW, in_pieces, since_1970, ticker_series
+from pricewell.operators.regimes import MIN_RETURNS, TOO_FEW, deal_tickers, fit_tasks, in_pieces, since_1970, ticker_series
 
 SCHEMA = (
     "train_start date, ticker string, fold_start date, train_returns bigint, test_bars bigint, invested_bars bigint, "
@@ -47,7 +47,7 @@ SCHEMA = (
 #: The days of a fold, counted from 1970, with their forecasts.
 DAY_SCHEMA = "train_start date, ticker string, fold_start date, day array<int>, confidence array<double>, correct array<int>"
 #: Tickers that a task handles at a time.
-PIECE = 256
+PIECE = 512
 
 
 def _p_up(means: np.ndarray, stds: np.ndarray) -> np.ndarray:
@@ -134,7 +134,8 @@ def _per_fold(bars: DataFrame, versions: DataFrame, result, schema: str) -> Data
                     rows.append(dict.fromkeys(columns) | names[i] | {"fold_start": fold} | found)
             yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    found = ticker_series(bars).mapInPandas(run, schema)
+    series = bars.select("ticker").distinct().count() * len(starts)
+    found = deal_tickers(ticker_series(bars), fit_tasks(bars.sparkSession, series)).mapInPandas(run, schema)
     named = versions.select("model_version", F.col("train_start").alias("_start"), "train_end")
     return found.join(named, F.col("train_start").eqNullSafe(F.col("_start")))
 

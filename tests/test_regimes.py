@@ -229,3 +229,25 @@ def test_models_are_dealt_out_after_joins(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(places) == 24 and len({row.task for row in places}) > 1
+
+
+def test_walk_forward_fits_many_tickers_together(spark):
+    """The number of tasks follows the cores, not the shuffle partitions, so that a task has many series."""
+    bars = bars_df(spark, [row for i in range(24) for row in price_series(f"T{i}", 130, i)])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        found = walk_forward(bars, registered_versions(releases_df(spark, ("v1", "register", "2025-06-01", None, None))))
+        tasks = {row.task for row in found.select(F.spark_partition_id().alias("task")).distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert 1 <= len(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_fit_where_the_two_directions_share_no_state():
+    # Made-up returns for the test: two jumps that only a state without a way in explains.
+    x = np.random.default_rng(5).normal(0, 0.01, 200)
+    x[[60, 120]] = 1.0
+    first = {"means": [0.001, -0.001, 1.0], "stds": [0.01, 0.01, 0.01], "trans": [[0.9, 0.1, 0], [0.1, 0.9, 0], [0, 0, 1]], "start": [0.5, 0.5, 0]}
+    m = hmm.fit(x, first)
+    assert all(np.isfinite(m[name]).all() for name in hmm.PARAMETERS)
