@@ -41,8 +41,8 @@ def refresh_features(store: TableStore, table: str, inserted: DataFrame, run_id:
     """Compute the features of all tickers with inserted bars anew, as a late bar changes those of the bars after it."""
     changed = inserted.select("ticker").distinct()
     if not changed.isEmpty():
-        bars = store.read_near(table, PRICE_SCHEMA, changed, "ticker").join(changed, "ticker", "left_semi")
-        store.upsert(FEATURE_TABLE, rolling_features(bars), f"{run_id}-features")
+        bars = store.read_near(table, PRICE_SCHEMA, changed, "ticker").join(F.broadcast(changed), "ticker", "left_semi")
+        store.upsert(FEATURE_TABLE, rolling_features(bars), f"{run_id}-features", whole=changed)
 
 
 def _ingest(store: TableStore, table: str, rows: DataFrame, run_id: str) -> None:
