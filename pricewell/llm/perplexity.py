@@ -7,7 +7,8 @@ shards by a hash of the pair, and every document's pairs are joined to them ther
 
 The join moves packed pairs instead of rows.  A shard knows 12 of a pair's 36
 bits, so 24 bits and the number of the document within its block of 256 make
-four bytes a word.  A shard's trusted pairs sort before the pairs to score, so a
+four bytes a word.  A row has the pairs of several blocks, as it costs as much
+space itself as a dozen of pairs.  A shard's trusted pairs sort before the pairs to score, so a
 task counts the first and scores the second as they pass; it holds the distinct
 pairs of one shard, which are 2**24 at most.
 
@@ -40,6 +41,8 @@ CLASSES = 1 << CLASS_BITS
 KEY_BITS = 24
 SHARDS = 1 << (2 * CLASS_BITS - KEY_BITS)
 BLOCK_ROWS = 256
+#: Blocks whose pairs share a row; fewer if their texts are long.
+JOINED = 8
 HELD = 4_000_000
 QUANTILE = 0.995
 TOXIC_QUANTILE = 0.99
@@ -264,38 +267,52 @@ class ToxicWords:
 #: What is known of each document before its pairs are scored.
 HEAD = {"doc_id": "long", "lang": "string", "n_words": "long", "toxic_seen": "double", "toxic_as_trusted": "double", "toxic_as_toxic": "double"}
 HEAD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in HEAD.items())
-REQUEST = f"shard int, row long, pairs binary, {HEAD_SCHEMA}"
+REQUEST = f"shard int, row long, sizes binary, pairs binary, {HEAD_SCHEMA}"
 
 
 def _no_head(n: int) -> list[pa.Array]:
     return [pa.nulls(n, {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[kind]) for kind in HEAD.values()]
 
 
+def _pack_blocks(row: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row per shard with the pairs of successive blocks, the first of which starts at ``row``, and how many each has."""
+    shard, packed = (np.concatenate(part) for part in zip(*held, strict=True))
+    place = np.repeat(np.arange(len(held)), [len(part) for part, _ in held])
+    sizes = np.bincount(shard.astype(np.int64) * JOINED + place, minlength=SHARDS * JOINED).reshape(SHARDS, JOINED)
+    total = sizes.sum(axis=1)
+    shards, data = _by_shard(total, packed[np.argsort(shard, kind="stable")], 4)
+    _, sizes = _by_shard((total > 0) * JOINED, sizes[shards].astype(np.uint32), 4)
+    columns = [pa.array(shards, pa.int32()), pa.array(np.full(len(shards), row)), sizes, data, *_no_head(len(shards))]
+    return pa.RecordBatch.from_arrays(columns, names=["shard", "row", "sizes", "pairs", *HEAD])
+
+
 def pairs_to_score(docs: DataFrame, toxic_words: ToxicWords) -> DataFrame:
-    """Packed word pairs by shard and block, and one row per document that names it.
+    """Packed word pairs by shard and blocks, and one row per document that names it.
 
     Rows are told apart by partition and place, so ``docs`` should be a written
     table: a task that runs again must find the same rows.
     """
 
     def run(batches):
-        row = TaskContext.get().partitionId() << 40
+        row, held = TaskContext.get().partitionId() << 40, []
         for block in blocks(batches):
             for start in range(0, block.num_rows, BLOCK_ROWS):
                 batch = block.slice(start, BLOCK_ROWS)
                 doc, before, word = word_pairs(utf8(batch.column("text")))
                 key = _scatter(before, word)
-                shard = (key >> _KEY_SHIFT).astype(np.uint16)
-                packed = (key & _KEY | doc.astype(np.uint64) << _KEY_SHIFT).astype(np.uint32)[np.argsort(shard, kind="stable")]
-                shards, data = _by_shard(np.bincount(shard, minlength=SHARDS), packed, 4)
-                names = ["shard", "row", "pairs", *HEAD]
-                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(np.full(len(shards), row)), data, *_no_head(len(shards))], names=names)
+                held.append(((key >> _KEY_SHIFT).astype(np.uint16), (key & _KEY | doc.astype(np.uint64) << _KEY_SHIFT).astype(np.uint32)))
                 rows = row + np.arange(batch.num_rows)
                 n_words = np.bincount(doc, minlength=batch.num_rows)
                 named = [batch.column("doc_id"), batch.column("lang").cast(pa.string()), pa.array(n_words, pa.int64())]
                 named += map(pa.array, toxic_words.measure(doc, word, batch.num_rows))
-                yield pa.RecordBatch.from_arrays([pa.array(rows % SHARDS, pa.int32()), pa.array(rows), pa.nulls(len(rows), pa.binary()), *named], names=names)
+                columns = [pa.array(rows % SHARDS, pa.int32()), pa.array(rows), *[pa.nulls(len(rows), pa.binary())] * 2, *named]
+                yield pa.RecordBatch.from_arrays(columns, names=["shard", "row", "sizes", "pairs", *HEAD])
                 row += BLOCK_ROWS
+                if len(held) == JOINED or sum(len(part) for part, _ in held) >= HELD // 4:
+                    yield _pack_blocks(row - len(held) * BLOCK_ROWS, held)
+                    held = []
+        if held:
+            yield _pack_blocks(row - len(held) * BLOCK_ROWS, held)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, REQUEST)
 
@@ -363,7 +380,9 @@ def score(docs: DataFrame, trusted: DataFrame, toxic: DataFrame, folder: str) ->
                 row = heads.column("row").to_numpy()
                 named = map(heads.column, HEAD)
                 yield pa.RecordBatch.from_arrays([pa.array(row // BLOCK_ROWS), pa.array(row), *named, pa.nulls(len(row), pa.binary())], names=PARTS)
+                batch = batch.filter(batch.column("n_words").is_null())
             ends, data = _binary(batch.column("pairs"))
+            size_ends, sizes = _binary(batch.column("sizes"))
             rows, shards = (batch.column(name).to_numpy() for name in ("row", "shard"))
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(shards)], strict=True):
@@ -376,12 +395,14 @@ def score(docs: DataFrame, trusted: DataFrame, toxic: DataFrame, folder: str) ->
                 packed = np.frombuffer(data[ends[first] : ends[end]].tobytes(), np.uint32).astype(np.int64)
                 if not len(packed):
                     continue
-                block = np.repeat(np.arange(end - first), np.diff(ends[first : end + 1]) // 4)
+                in_blocks = np.frombuffer(sizes[size_ends[first] : size_ends[end]].tobytes(), np.uint32)
+                block = np.repeat(np.arange(len(in_blocks)), in_blocks)
                 pair, own = np.unique(block << 32 | packed, return_counts=True)
                 key = pair & int(_KEY)
                 before, word = (part.astype(np.int64) for part in _gather(np.uint64(shard) << _KEY_SHIFT | key.astype(np.uint64)))
                 count = tally.count(key)
-                row = rows[first:end][pair >> 32] + (pair >> KEY_BITS & 255)
+                block = pair >> 32
+                row = rows[first:end][block // JOINED] + block % JOINED * BLOCK_ROWS + (pair >> KEY_BITS & 255)
                 parts.append((row, own * model.log_probability(before, word, count), own * model.log_probability(before, word, count, own)))
                 size += len(row)
                 if size >= HELD:

@@ -4,7 +4,9 @@ import math
 import random
 from collections import Counter
 
-from pricewell.llm.perplexity import CLASSES, classify, word_pairs
+import numpy as np
+
+from pricewell.llm.perplexity import CLASSES, ToxicWords, classify, pairs_to_score, word_pairs
 
 
 def test_gibberish_is_told_from_held_out_text(spark):
@@ -80,3 +82,11 @@ def test_perplexity_equals_counting_by_hand(spark):
     assert len(got) == 600
     for i, text in enumerate(texts):
         assert got[i].n_words == len(text.split()) and math.isclose(got[i].perplexity, perplexity(i), rel_tol=1e-9)
+
+
+def test_pairs_of_many_documents_share_a_row(spark):
+    """Rows with few pairs would take more space than the pairs themselves."""
+    docs = spark.range(0, 1500, 1, 1).selectExpr("id AS doc_id", "'en' AS lang", "concat_ws(' ', id, id % 7, id % 11, id % 5) AS text")
+    packed = pairs_to_score(docs, ToxicWords(np.ones(CLASSES), np.ones(CLASSES))).where("pairs IS NOT NULL").checkpoint()
+    assert packed.selectExpr("sum(length(pairs))").first()[0] == 4 * 4 * 1500
+    assert packed.count() == packed.select("shard").distinct().count()
