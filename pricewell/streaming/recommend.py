@@ -32,11 +32,12 @@ def run_recommendation_stream(
     bars: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
+    files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream into a Parquet folder; ``available_now`` processes what has landed, then stops."""
     writer = (
-        recommendation_stream(spark, source_dir, bars)
+        recommendation_stream(spark, source_dir, bars, files_per_batch)
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
